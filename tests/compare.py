@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -28,6 +29,11 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] in "[{":
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
