@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from engagelake.functions.columns import (
     ABSENT_FIELD_DEFAULTS,
@@ -38,6 +39,13 @@ CONFORMED_COLUMNS = (
     "extracted_at",
 )
 
+CONFORMED_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.DoubleType() if c == "watched_percent" else T.StringType())
+        for c in CONFORMED_COLUMNS
+    ]
+)
+
 SILVER_COLUMNS = (
     "surrogate_key",
     "media_id",

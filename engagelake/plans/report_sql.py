@@ -312,3 +312,13 @@ ENGAGEMENT_REPORT_SQL = SELECTION_KPIS_SQL.replace(
     "FROM report_selections s LEFT JOIN",
     "FROM (SELECT * FROM report_selections WHERE selection_id = (SELECT min(selection_id) FROM report_selections)) s LEFT JOIN",
 )
+
+DAILY_PLAYS_SQL = STAR_CTES + """
+SELECT CAST(event_ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS plays
+FROM silver WHERE event_ts IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_MEDIA_PLAYS_SQL = STAR_CTES + """
+SELECT media_id, date_trunc('hour', event_ts) AS window_start, CAST(count(*) AS BIGINT) AS plays
+FROM silver WHERE event_ts IS NOT NULL AND media_id IS NOT NULL GROUP BY 1, 2
+"""
