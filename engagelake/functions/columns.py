@@ -33,10 +33,11 @@ PLAY_COUNT = 1
 PLAY_RATE = 1.0
 TOTAL_WATCH_TIME = 45
 
-# Dotted IPv4 text with four decimal octets of 0-255; group 1 is the first three.
+# Dotted IPv4 text with four decimal octets of 0-255, nothing after (not even a
+# newline); group 1 is the first three.
 IPV4_PATTERN = (
     r"^((?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3})"
-    r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
+    r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\z"
 )
 
 

@@ -21,6 +21,13 @@ from engagelake.plans.storage import replace_table
 from engagelake.sources.landing import field_presence, landing_quarantine, landing_scan
 
 
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` and read it back with the schema it was
+    written with, so an empty layer reads back as an empty table."""
+    replace_table(df, path, partition_by=partition_by)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class LayerPaths:
     root: str
@@ -33,25 +40,22 @@ def _stamp(run_ts: Column | None) -> Column:
     return run_ts if run_ts is not None else F.current_timestamp()
 
 
-def refine(spark: SparkSession, bronze_path: str, paths: LayerPaths, present: dict[str, bool] | None, run_ts: Column | None) -> DataFrame:
+def refine(spark: SparkSession, bronze: DataFrame, paths: LayerPaths, present: dict[str, bool] | None, run_ts: Column | None) -> DataFrame:
     """Silver and gold from a written bronze table; returns the fact as written."""
-    bronze = spark.read.parquet(bronze_path)
     flags = {k: F.lit(v) for k, v in present.items()} if present is not None else None
-    replace_table(silver_events(conform_events(bronze, flags), _stamp(run_ts)), paths.silver)
-    silver = spark.read.parquet(paths.silver)
+    silver = _write_and_read(spark, silver_events(conform_events(bronze, flags), _stamp(run_ts)), paths.silver)
     replace_table(dim_media(silver), paths.dim_media)
     replace_table(dim_visitor(silver), paths.dim_visitor)
     fact = fact_media_engagement(silver).withColumn("event_day", F.to_date("date"))
-    replace_table(fact, paths.fact_media_engagement, partition_by=["event_day"])
-    return spark.read.parquet(paths.fact_media_engagement).select(*FACT_COLUMNS)
+    return _write_and_read(spark, fact, paths.fact_media_engagement, ["event_day"]).select(*FACT_COLUMNS)
 
 
 def medallion_rebuild(spark: SparkSession, landed: DataFrame, root: str, run_ts: Column | None = None) -> DataFrame:
     """Bronze = landed rows plus ``bronze_ingested_at``; then silver, dimensions
     and the fact. An empty input yields empty tables with the same columns."""
     paths = LayerPaths(root)
-    replace_table(landed.withColumn("bronze_ingested_at", _stamp(run_ts)), paths.bronze)
-    return refine(spark, paths.bronze, paths, None, run_ts)
+    bronze = _write_and_read(spark, landed.withColumn("bronze_ingested_at", _stamp(run_ts)), paths.bronze)
+    return refine(spark, bronze, paths, None, run_ts)
 
 
 def medallion_from_files(spark: SparkSession, files: DataFrame, root: str, run_ts: Column | None = None) -> DataFrame:
@@ -63,7 +67,6 @@ def medallion_from_files(spark: SparkSession, files: DataFrame, root: str, run_t
     """
     paths = LayerPaths(root)
     replace_table(landing_quarantine(files), paths.quarantine)
-    replace_table(landing_scan(files).withColumn("bronze_ingested_at", _stamp(run_ts)), paths.bronze)
-    bronze = spark.read.parquet(paths.bronze)
+    bronze = _write_and_read(spark, landing_scan(files).withColumn("bronze_ingested_at", _stamp(run_ts)), paths.bronze)
     present = field_presence(bronze, tuple(src for src, _ in CONFORM_FIELDS))
-    return refine(spark, paths.bronze, paths, present, run_ts)
+    return refine(spark, bronze, paths, present, run_ts)
