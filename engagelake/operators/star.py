@@ -29,35 +29,60 @@ def first_event_order() -> Column:
     return F.struct(F.col("event_ts").isNull(), F.col("event_ts"), F.col("surrogate_key"))
 
 
-def dim_media(silver: DataFrame) -> DataFrame:
-    """One row per media id (NULL is one id) with its earliest event's title and time.
+MEDIA_KEY = "_media_key"
+VISITOR_KEY = "_visitor_key"
+
+
+def lookup_key(column: str, name: str) -> Column:
+    """A never-NULL join key wrapping a nullable id: ``struct(NULL)`` equals
+    ``struct(NULL)``, so the NULL id matches its dimension row with a plain
+    equi-join, and Catalyst can drop the join when no dimension column is used."""
+    return F.struct(F.col(column)).alias(name)
+
+
+def media_lookup(silver: DataFrame) -> DataFrame:
+    """``dim_media`` keyed by ``lookup_key``, for enrichment joins.
 
-    ``min_by`` aggregates partially before the shuffle, so a media id holding a
-    large share of events costs one partial row per map task.
+    One row per media id (NULL is one id) with its earliest event's title and
+    time. ``min_by`` aggregates partially before the shuffle, so a media id
+    holding a large share of events costs one partial row per map task.
     """
-    rep = silver.groupBy("media_id").agg(
+    rep = silver.groupBy(lookup_key("media_id", MEDIA_KEY)).agg(
         F.min_by(F.struct("title", "event_ts"), first_event_order()).alias("_rep")
     )
     return rep.select(
-        "media_id",
+        MEDIA_KEY,
+        F.col(f"{MEDIA_KEY}.media_id").alias("media_id"),
         F.col("_rep.title").alias("title"),
         F.lit(CHANNEL).alias("channel"),
         F.col("_rep.event_ts").alias("created_at"),
     )
 
 
-def dim_visitor(silver: DataFrame) -> DataFrame:
-    """One row per exact visitor id (NULL is one id) with its earliest event's IP and country."""
-    rep = silver.groupBy("visitor_id").agg(
+def visitor_lookup(silver: DataFrame) -> DataFrame:
+    """``dim_visitor`` keyed by ``lookup_key``: one row per exact visitor id (NULL
+    is one id) with its earliest event's IP and country."""
+    rep = silver.groupBy(lookup_key("visitor_id", VISITOR_KEY)).agg(
         F.min_by(F.struct("ip_address", "country"), first_event_order()).alias("_rep")
     )
     return rep.select(
-        "visitor_id",
+        VISITOR_KEY,
+        F.col(f"{VISITOR_KEY}.visitor_id").alias("visitor_id"),
         F.col("_rep.ip_address").alias("ip_address"),
         F.col("_rep.country").alias("country"),
     )
 
 
+def dim_media(silver: DataFrame) -> DataFrame:
+    """One row per media id with its title, channel and first-seen time."""
+    return media_lookup(silver).drop(MEDIA_KEY)
+
+
+def dim_visitor(silver: DataFrame) -> DataFrame:
+    """One row per visitor id with the IP address and country of its earliest event."""
+    return visitor_lookup(silver).drop(VISITOR_KEY)
+
+
 def fact_media_engagement(silver: DataFrame) -> DataFrame:
     """One row per silver event with fixed placeholder measures."""
     return silver.select(
@@ -72,28 +97,19 @@ def fact_media_engagement(silver: DataFrame) -> DataFrame:
     )
 
 
-def _left_lookup(left: DataFrame, dim: DataFrame, key: str, suffix: str) -> DataFrame:
-    """Left join on a key where NULL matches the dimension's NULL-key row.
-
-    Clashing dimension columns get ``suffix``. No broadcast hint: the visitor
-    dimension grows with the data, so AQE chooses from runtime sizes and splits a
-    skewed key's partition (the NULL or a heavy visitor) on the fact side.
-    """
-    right_key = f"_{key}{suffix}"
-    renamed = dim.withColumnRenamed(key, right_key)
-    for c in dim.columns:
-        if c != key and c in left.columns:
-            renamed = renamed.withColumnRenamed(c, f"{c}{suffix}")
-    joined = left.join(renamed, left[key].eqNullSafe(renamed[right_key]), "left")
-    return joined.drop(right_key)
-
-
 def enriched_engagement(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> DataFrame:
     """Fact rows with title, channel and created_at of the media and IP and country
-    of the visitor. Row count equals the fact's, since each dimension has one row
-    per key."""
-    out = _left_lookup(fact, media, "media_id", "_media")
-    out = _left_lookup(out, visitors, "visitor_id", "_visitor")
+    of the visitor; ``media`` and ``visitors`` are the keyed lookups.
+
+    Row count equals the fact's, since each lookup has one row per key. No
+    broadcast hint: the visitor dimension grows with the data, so Spark's size
+    check and AQE choose the strategy from runtime sizes, and AQE splits a
+    skewed key's partition (the NULL or a heavy visitor) on the fact side. A
+    report that uses no column of a dimension never joins it.
+    """
+    keyed = fact.select("*", lookup_key("media_id", MEDIA_KEY), lookup_key("visitor_id", VISITOR_KEY))
+    out = keyed.join(media.drop("media_id"), MEDIA_KEY, "left")
+    out = out.join(visitors.drop("visitor_id"), VISITOR_KEY, "left")
     return out.select(*ENRICHED_COLUMNS)
 
 

@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from engagelake.operators.conform import conform_events, silver_events
-from engagelake.operators.star import dim_media, dim_visitor, enriched_engagement, fact_media_engagement
+from engagelake.operators.star import (
+    MEDIA_KEY,
+    VISITOR_KEY,
+    enriched_engagement,
+    fact_media_engagement,
+    media_lookup,
+    visitor_lookup,
+)
 from engagelake.session import configure
 from engagelake.sources.tables import landed_events
 
@@ -21,17 +28,25 @@ from engagelake.sources.tables import landed_events
 @dataclass(frozen=True)
 class Star:
     silver: DataFrame
-    dim_media: DataFrame
-    dim_visitor: DataFrame
+    media_lookup: DataFrame
+    visitor_lookup: DataFrame
     fact: DataFrame
 
+    @property
+    def dim_media(self) -> DataFrame:
+        return self.media_lookup.drop(MEDIA_KEY)
+
+    @property
+    def dim_visitor(self) -> DataFrame:
+        return self.visitor_lookup.drop(VISITOR_KEY)
+
     @property
     def enriched(self) -> DataFrame:
-        return enriched_engagement(self.fact, self.dim_media, self.dim_visitor)
+        return enriched_engagement(self.fact, self.media_lookup, self.visitor_lookup)
 
 
 def star_from_silver(silver: DataFrame) -> Star:
-    return Star(silver, dim_media(silver), dim_visitor(silver), fact_media_engagement(silver))
+    return Star(silver, media_lookup(silver), visitor_lookup(silver), fact_media_engagement(silver))
 
 
 def build_star(landed: DataFrame, processed_at: Column | None = None) -> Star:
