@@ -21,13 +21,25 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return spark.createDataFrame([], schema)
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write.
+
+    Without this, every task writes one file per partition value it holds,
+    which at scale means tasks x values small files. The rebalance hint hashes
+    rows by the partition columns and lets AQE split a large partition value
+    into several advisory-size tasks and merge small ones, so files stay few
+    and evenly sized even when one value holds most rows.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options: str) -> None:
     """Overwrite only the partitions present in ``df``; the others stay.
 
     Writing the same rows again replaces them rather than adding a copy, which
     makes a retried or restarted write idempotent.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.partitionBy(*partition_by).format(fmt).save(path)
@@ -35,6 +47,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace a table's rows and schema as a whole."""
+    if partition_by:
+        df = clustered(df, partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
