@@ -76,3 +76,13 @@ def visitor_country_conflicts(silver: DataFrame, visitors: DataFrame) -> DataFra
     multi = per.filter(F.size("countries") >= 2)
     kept = visitors.select("visitor_id", F.col("country").alias("kept_country"))
     return multi.join(kept, "visitor_id", "left").select("visitor_id", "countries", "kept_country")
+
+
+def media_title_changes(silver: DataFrame, media: DataFrame) -> DataFrame:
+    """Media ids whose silver rows carry two or more exact titles (renamed media),
+    with those titles in code-point order and the title the dimension keeps."""
+    rows = silver.filter(F.col("media_id").isNotNull() & F.col("title").isNotNull())
+    per = rows.groupBy("media_id").agg(F.array_sort(F.collect_set("title")).alias("titles"))
+    multi = per.filter(F.size("titles") >= 2)
+    kept = media.select("media_id", F.col("title").alias("kept_title"))
+    return multi.join(kept, "media_id", "left").select("media_id", "titles", "kept_title")

@@ -223,6 +223,16 @@ def video_daily_trend(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def media_daily_trend(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Plays and distinct visitors per media id and UTC day, so videos sharing a
+    title can be followed apart over time."""
+    dated = rows.filter(F.col("media_id").isNotNull() & F.col("date").isNotNull()).withColumn("day", utc_day("date"))
+    return dated.groupBy(*keys, "media_id", "day").agg(
+        total("play_count").alias("plays"),
+        F.count_distinct("visitor_id").alias("unique_visitors"),
+    )
+
+
 def date_bounds(enriched: DataFrame) -> DataFrame:
     """First and last UTC day with a known date; both NULL when none has one."""
     return enriched.agg(utc_day(F.min("date")).alias("first_day"), utc_day(F.max("date")).alias("last_day"))

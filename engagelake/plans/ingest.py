@@ -210,3 +210,29 @@ def replay_feed(pages: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFr
     fetches = kept.select("run_id", "media_id", "ended_cleanly").distinct().join(starts, "run_id")
     initial = M.current_marks(pages, history)
     return M.replay_runs(timed, fetches, initial)
+
+
+def run_summary(feed: PageFeed) -> DataFrame:
+    """Per fetch run: its start, pages recorded and kept, fetches and those that
+    ended cleanly, events decoded, new events landed and events with an
+    unreadable time. Every count aggregates per run before the joins."""
+    pages = feed.validated.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.countDistinct("media_id").alias("fetches")
+    )
+    kept = feed.kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("kept_pages"))
+    clean = (
+        feed.kept.filter(F.col("ended_cleanly"))
+        .select("run_id", "media_id")
+        .distinct()
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("clean_fetches"))
+    )
+    events = feed.timed.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_time").isNull()).alias("bad_times")
+    )
+    new = feed.new_events.groupBy("run_id").agg(F.count(F.lit(1)).alias("new_events"))
+    out = feed.starts.join(pages, "run_id", "left")
+    for part in (kept, clean, events, new):
+        out = out.join(part, "run_id", "left")
+    counts = ["pages", "kept_pages", "fetches", "clean_fetches", "events", "new_events", "bad_times"]
+    return out.select("run_id", "run_start", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

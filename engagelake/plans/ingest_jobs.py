@@ -103,3 +103,8 @@ def run_replay(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "run_replay")
     append(commits.select("run_id", "media_id", "mark", F.current_timestamp().alias("committed_at")), os.path.join(out, "marks"))
     return landed.select("response_id", "position", "run_id", "media_id", "event_time")
+
+
+def ingest_run_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """What each recorded fetch run served, kept and would land."""
+    return I.run_summary(_feed(spark, tables))

@@ -222,3 +222,22 @@ FROM (SELECT file_path, unnest(list_distinct(json_keys(raw_event))) AS field FRO
 WHERE field NOT IN ('target_media_id', 'media_name', 'visitor_key', 'ip', 'country', 'received_at', 'percent_viewed')
 GROUP BY field
 """
+
+INGEST_RUN_SUMMARY_SQL = PAGE_CTES + """
+SELECT s.run_id, s.run_start,
+       CAST(coalesce(p.pages, 0) AS BIGINT) AS pages,
+       CAST(coalesce(k.kept_pages, 0) AS BIGINT) AS kept_pages,
+       CAST(coalesce(p.fetches, 0) AS BIGINT) AS fetches,
+       CAST(coalesce(c.clean_fetches, 0) AS BIGINT) AS clean_fetches,
+       CAST(coalesce(e.events, 0) AS BIGINT) AS events,
+       CAST(coalesce(n.new_events, 0) AS BIGINT) AS new_events,
+       CAST(coalesce(e.bad_times, 0) AS BIGINT) AS bad_times
+FROM starts s
+LEFT JOIN (SELECT run_id, count(*) AS pages, count(DISTINCT media_id) AS fetches FROM validated GROUP BY 1) p USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS kept_pages FROM kept GROUP BY 1) k USING (run_id)
+LEFT JOIN (SELECT run_id, count(DISTINCT media_id) AS clean_fetches FROM kept WHERE ended_cleanly GROUP BY 1) c
+  USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS events, count(*) FILTER (WHERE event_time IS NULL) AS bad_times
+           FROM timed GROUP BY 1) e USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS new_events FROM fresh GROUP BY 1) n USING (run_id)
+"""

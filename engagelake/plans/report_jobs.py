@@ -76,6 +76,10 @@ def video_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
     return R.video_daily_trend(_default(spark, tables))
 
 
+def media_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return R.media_daily_trend(_default(spark, tables))
+
+
 def approx_unique_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return R.approx_unique_visitors(_default(spark, tables))
 

@@ -322,3 +322,17 @@ HOURLY_MEDIA_PLAYS_SQL = STAR_CTES + """
 SELECT media_id, date_trunc('hour', event_ts) AS window_start, CAST(count(*) AS BIGINT) AS plays
 FROM silver WHERE event_ts IS NOT NULL AND media_id IS NOT NULL GROUP BY 1, 2
 """
+
+MEDIA_DAILY_TREND_SQL = STAR_CTES + f"""
+SELECT media_id, {DAY} AS day, CAST(sum(play_count) AS BIGINT) AS plays,
+       CAST(count(DISTINCT visitor_id) AS BIGINT) AS unique_visitors
+FROM sel WHERE media_id IS NOT NULL GROUP BY 1, 2
+"""
+
+MEDIA_TITLE_CHANGES_SQL = STAR_CTES + """
+SELECT c.media_id, c.titles, m.title AS kept_title
+FROM (SELECT media_id, list_sort(list(DISTINCT title)) AS titles
+      FROM silver WHERE media_id IS NOT NULL AND title IS NOT NULL
+      GROUP BY media_id HAVING count(DISTINCT title) >= 2) c
+LEFT JOIN dim_media m ON c.media_id = m.media_id
+"""

@@ -62,6 +62,11 @@ def visitor_country_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return audits.visitor_country_conflicts(star.silver, star.dim_visitor)
 
 
+def media_title_changes(spark: SparkSession, tables: str) -> DataFrame:
+    star = star_from_tables(spark, tables)
+    return audits.media_title_changes(star.silver, star.dim_media)
+
+
 def late_event_audit(spark: SparkSession, tables: str) -> DataFrame:
     configure(spark)
     return audits.late_event_audit(landed_events(spark, tables))
