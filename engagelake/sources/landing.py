@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelake.functions.columns import json_array_text, json_is_object
+from engagelake.plans.storage import path_exists
 
 LANDED_TEXT_FIELDS = (
     "target_media_id",
@@ -155,15 +156,26 @@ def unknown_field_report(events: DataFrame, read_fields: tuple[str, ...]) -> Dat
     )
 
 
+FILES_SCHEMA = "file_path string, load_date string, content string"
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` whole, as (file_path, load_date, content).
 
     ``file_path`` is relative to ``root``; ``load_date`` comes from a
     ``load_date=`` folder in the path and is NULL outside one. Whole-file reads
-    suit multi-line arrays, which cannot be split.
+    suit multi-line arrays, which cannot be split. A missing or empty folder
+    gives an empty frame; any other read error is raised.
     """
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
-    return files_from_text(raw, root)
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], FILES_SCHEMA)
+    try:
+        raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    except Exception as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], FILES_SCHEMA)
+        raise
+    return files_from_text(raw.select("value", "_metadata"), root)
 
 
 def files_from_text(raw: DataFrame, root: str) -> DataFrame:

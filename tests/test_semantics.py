@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -324,3 +325,26 @@ def test_medallion_rebuild_empty_input(spark, scratch):
     assert fact.columns == ["surrogate_key", "media_id", "visitor_id", "date", "play_count", "play_rate",
                             "total_watch_time", "watched_percent"]
     assert spark.read.parquet(f"{scratch}/dim_visitor").columns == ["visitor_id", "ip_address", "country"]
+
+
+def test_landing_folder_reads_like_the_table(spark, scratch):
+    # Made-up landing files written to a folder, one of them truncated.
+    files = {
+        "landing/load_date=2024-01-02/a.json": json.dumps([{"event_key": "e1", "percent_viewed": 5}]),
+        "landing/manual_upload/b.jsonl": '{"event_key": "e2"}\n{"event_key": \n',
+        "landing/load_date=2024-01-03/c.json": '[{"event_key": "e3"',
+    }
+    for rel, text in files.items():
+        full = f"{scratch}/{rel}"
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as f:
+            f.write(text)
+    read = L.read_landing_folder(spark, f"{scratch}/landing")
+    table = _files(spark, [(k.removeprefix("landing/"), None, v) for k, v in files.items()])
+    table = table.withColumn("load_date", F.regexp_extract("file_path", r"load_date=([^/]+)/", 1))
+    table = table.withColumn("load_date", F.when(F.col("load_date") != "", F.col("load_date")))
+    assert sorted(tuple(r) for r in L.landing_scan(read).collect()) == sorted(tuple(r) for r in L.landing_scan(table).collect())
+    assert L.landing_quarantine(read).count() == 2
+    empty = L.read_landing_folder(spark, f"{scratch}/nothing-here")
+    assert L.landing_scan(empty).count() == 0
+    assert L.landing_scan(empty).columns == list(L.LANDING_SCAN_COLUMNS)
