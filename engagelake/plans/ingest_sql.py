@@ -241,3 +241,41 @@ LEFT JOIN (SELECT run_id, count(*) AS events, count(*) FILTER (WHERE event_time
            FROM timed GROUP BY 1) e USING (run_id)
 LEFT JOIN (SELECT run_id, count(*) AS new_events FROM fresh GROUP BY 1) n USING (run_id)
 """
+
+# Medallion from landing files: silver and fact built from the scanned events;
+# a field whose key occurs in no event takes its default.
+MEDALLION_FROM_FILES_SQL = LANDING_CTES + """
+, present AS (
+  SELECT bool_or(list_contains(json_keys(raw_event), 'target_media_id')) AS has_media,
+         bool_or(list_contains(json_keys(raw_event), 'media_name')) AS has_title,
+         bool_or(list_contains(json_keys(raw_event), 'visitor_key')) AS has_visitor,
+         bool_or(list_contains(json_keys(raw_event), 'ip')) AS has_ip,
+         bool_or(list_contains(json_keys(raw_event), 'country')) AS has_country,
+         bool_or(list_contains(json_keys(raw_event), 'percent_viewed')) AS has_percent
+  FROM scan
+), conformed AS (
+  SELECT CASE WHEN coalesce(p.has_media, FALSE) THEN s.target_media_id ELSE 'unknown_media' END AS media_id,
+         CASE WHEN coalesce(p.has_title, FALSE) THEN s.media_name ELSE 'Untitled Video' END AS title,
+         CASE WHEN coalesce(p.has_visitor, FALSE) THEN s.visitor_key ELSE 'anonymous_visitor' END AS visitor_id,
+         CASE WHEN coalesce(p.has_ip, FALSE) THEN s.ip ELSE '127.0.0.1' END AS ip_address,
+         CASE WHEN coalesce(p.has_country, FALSE) THEN s.country ELSE 'US' END AS country,
+         s.received_at AS captured_timestamp,
+         CASE WHEN coalesce(p.has_percent, FALSE)
+              THEN (CASE WHEN isfinite(s.percent_viewed) THEN s.percent_viewed END) ELSE 100.0 END AS watched_percent,
+         s.extracted_at
+  FROM scan s CROSS JOIN present p
+), keyed AS (
+  SELECT *, md5(concat_ws('||', media_id, visitor_id, captured_timestamp)) AS surrogate_key FROM conformed
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY surrogate_key
+           ORDER BY TRY_CAST(extracted_at AS TIMESTAMPTZ) DESC NULLS LAST, watched_percent DESC NULLS LAST,
+                    title ASC NULLS LAST, ip_address ASC NULLS LAST, country ASC NULLS LAST) AS rn
+  FROM keyed
+)
+SELECT surrogate_key, media_id, visitor_id,
+       TRY_CAST(captured_timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS date,
+       CAST(1 AS BIGINT) AS play_count, CAST(1.0 AS DOUBLE) AS play_rate, CAST(45 AS BIGINT) AS total_watch_time,
+       watched_percent
+FROM ranked WHERE rn = 1
+"""

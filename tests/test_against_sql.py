@@ -67,6 +67,7 @@ CASES = [
     (landing_jobs.landing_quarantine, ingest_sql.LANDING_QUARANTINE_SQL),
     (landing_jobs.bronze_file_audit, ingest_sql.BRONZE_FILE_AUDIT_SQL),
     (landing_jobs.unknown_field_report, ingest_sql.UNKNOWN_FIELD_REPORT_SQL),
+    (landing_jobs.medallion_from_files, ingest_sql.MEDALLION_FROM_FILES_SQL),
 ]
 
 
