@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagelake.operators.conform import conform_events, silver_events
 from engagelake.operators.star import (
+    FACT_COLUMNS,
     MEDIA_KEY,
     VISITOR_KEY,
     enriched_engagement,
     fact_media_engagement,
+    lookup_key,
     media_lookup,
     visitor_lookup,
 )
@@ -56,3 +61,33 @@ def build_star(landed: DataFrame, processed_at: Column | None = None) -> Star:
 def star_from_tables(spark: SparkSession, tables: str) -> Star:
     configure(spark)
     return build_star(landed_events(spark, tables))
+
+
+def star_from_layers(spark: SparkSession, root: str) -> Star:
+    """The star as written by a medallion run under ``root``.
+
+    This is how reports run in production: the layers are built once, and every
+    dashboard query reads the narrow gold tables, with day filters pruning the
+    fact's ``event_day`` partitions, instead of refining raw events again.
+    """
+    configure(spark)
+    silver = spark.read.parquet(os.path.join(root, "silver"))
+    media = spark.read.parquet(os.path.join(root, "dim_media"))
+    visitors = spark.read.parquet(os.path.join(root, "dim_visitor"))
+    fact = spark.read.parquet(os.path.join(root, "fact_media_engagement"))
+    return Star(
+        silver,
+        media.select(lookup_key("media_id", MEDIA_KEY), "*"),
+        visitors.select(lookup_key("visitor_id", VISITOR_KEY), "*"),
+        fact,
+    )
+
+
+def day_range(star: Star, first_day: str, last_day: str) -> DataFrame:
+    """Enriched rows of an inclusive day range; on written layers the bounds
+    reach the fact scan as partition filters."""
+    fact = star.fact
+    if "event_day" in fact.columns:
+        fact = fact.filter(F.col("event_day").between(first_day, last_day))
+    fact = fact.filter(F.to_date("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    return enriched_engagement(fact.select(*FACT_COLUMNS), star.media_lookup, star.visitor_lookup)

@@ -102,3 +102,20 @@ def test_date_filter_reaches_the_fact_scan(spark, scratch, data_root):
     plan = _plan(table.filter(F.col("event_day") == "2025-03-10").select("surrogate_key"))
     assert "PartitionFilters: [isnotnull(event_day" in plan
     assert fact.count() > 0
+
+
+def test_reports_over_written_layers_equal_reports_over_raw(spark, scratch, data_root):
+    from engagelake.plans.medallion import medallion_rebuild
+    from engagelake.plans.star import day_range, star_from_layers
+
+    landed = landed_events(spark, os.path.join(data_root, "sf0.001"))
+    medallion_rebuild(spark, landed, scratch)
+    layers = star_from_layers(spark, scratch)
+    raw = build_star(landed)
+    for metric in (R.kpis, R.video_performance, R.top_countries, R.daily_trend):
+        got = rows_of_spark(metric(R.default_selection(layers.enriched)))
+        assert diff(got, rows_of_spark(metric(R.default_selection(raw.enriched)))) == ([], [])
+    ranged = day_range(layers, "2025-03-10", "2025-03-16")
+    assert "PartitionFilters: [isnotnull(event_day" in _plan(ranged)
+    want = R.default_selection(raw.enriched).filter(F.to_date("date").between("2025-03-10", "2025-03-16"))
+    assert diff(rows_of_spark(R.kpis(ranged)), rows_of_spark(R.kpis(want))) == ([], [])
