@@ -30,7 +30,8 @@ def redelivery_report(landed: DataFrame) -> DataFrame:
     and rows that exactly repeat another row of the table.
 
     Keys: one aggregate per key gathers its first load date and its (few)
-    distinct load dates, so only one shuffle by key is needed.
+    distinct load dates, so only one shuffle by key is needed. Repeats: see
+    ``exact_repeats``.
     """
     key = surrogate_key("target_media_id", "visitor_key", "received_at")
     per_key = landed.select(key.alias("k"), "load_date").groupBy("k").agg(
@@ -44,10 +45,7 @@ def redelivery_report(landed: DataFrame) -> DataFrame:
             F.count_if(F.col("load_date") > F.col("first")).cast("long").alias("redelivered_keys"),
         )
     )
-    copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("n"))
-    row_counts = copies.groupBy("load_date").agg(
-        F.sum("n").cast("long").alias("rows"), F.sum(F.col("n") - 1).cast("long").alias("repeated_rows")
-    )
+    row_counts = exact_repeats(landed)
     out = row_counts.join(key_counts, "load_date", "left")
     return out.select(
         "load_date",
@@ -58,6 +56,32 @@ def redelivery_report(landed: DataFrame) -> DataFrame:
     )
 
 
+def exact_repeats(landed: DataFrame) -> DataFrame:
+    """Per load date: rows, and rows minus distinct rows (every column equal,
+    NULLs equal).
+
+    Grouping whole rows would shuffle the raw table at full width. Instead rows
+    are first counted per (load date, 64-bit hash of the row): a hash seen once
+    is certainly a unique row. Only hash groups with two or more rows, that is
+    true repeats or rare collisions, are compared column by column, so the wide
+    shuffle carries just those rows and the count stays exact.
+    """
+    h = F.xxhash64(*[F.col(c) for c in landed.columns]).alias("_h")
+    hashed = landed.select("load_date", h)
+    per_hash = hashed.groupBy("load_date", "_h").agg(F.count(F.lit(1)).alias("n"))
+    candidates = per_hash.filter(F.col("n") >= 2).select("load_date", "_h")
+    rows = per_hash.groupBy("load_date").agg(F.sum("n").cast("long").alias("rows"))
+    suspects = landed.select("*", h).join(candidates, ["load_date", "_h"], "left_semi")
+    distinct = (
+        suspects.groupBy(*landed.columns)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("load_date")
+        .agg(F.sum(F.col("n") - 1).cast("long").alias("repeated_rows"))
+    )
+    out = rows.join(distinct, "load_date", "left")
+    return out.select("load_date", "rows", F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"))
+
+
 def shared_titles(media: DataFrame) -> DataFrame:
     """Exact titles held by two or more media ids, with those ids in code-point order."""
     titled = media.filter(F.col("title").isNotNull() & F.col("media_id").isNotNull())

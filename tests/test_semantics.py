@@ -348,3 +348,15 @@ def test_landing_folder_reads_like_the_table(spark, scratch):
     empty = L.read_landing_folder(spark, f"{scratch}/nothing-here")
     assert L.landing_scan(empty).count() == 0
     assert L.landing_scan(empty).columns == list(L.LANDING_SCAN_COLUMNS)
+
+
+def test_exact_repeats_count_only_identical_rows(spark):
+    from engagelake.operators.audits import exact_repeats
+
+    # Made-up rows: two exact copies, a near copy with a NULL, a NULL-only twin pair.
+    base = ("m1", "A", "v1", "1.1.1.1", "US", "2024-01-01T10:00:00Z", "10", "2024-01-02T02:00:00Z", "2024-01-02")
+    near = ("m1", "A", "v1", None, "US", "2024-01-01T10:00:00Z", "10", "2024-01-02T02:00:00Z", "2024-01-02")
+    nulls = (None, None, None, None, None, None, None, "2024-01-03T02:00:00Z", "2024-01-03")
+    df = spark.createDataFrame([base, base, near, nulls, nulls, nulls], LANDED_SCHEMA)
+    got = {r.load_date: (r.rows, r.repeated_rows) for r in exact_repeats(df).collect()}
+    assert got == {"2024-01-02": (3, 1), "2024-01-03": (3, 2)}
