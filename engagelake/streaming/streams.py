@@ -45,6 +45,21 @@ def _start(df: DataFrame, handler, paths: StreamPaths, trigger_once: bool, mode:
     return writer.start()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk rather than in the JVM heap.
+
+    The play-count streams remember every key they have seen, which grows with
+    the data. A provider the session already names explicitly is left alone
+    (a checkpoint must keep the provider it was created with).
+    """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; raise its error if it failed."""
     query.awaitTermination()
@@ -139,6 +154,7 @@ def daily_plays_stream(
     spark: SparkSession, paths: StreamPaths, schema: StructType, max_files_per_trigger: int | None = None, trigger_once: bool = True
 ) -> StreamingQuery:
     """Plays (distinct surrogate keys) per UTC event day, updated per batch."""
+    use_disk_state(spark)
     counts = _plays_stream(spark, paths.source, schema, max_files_per_trigger).groupBy(
         utc_day("event_ts").alias("day")
     ).agg(F.count(F.lit(1)).alias("plays"))
@@ -153,6 +169,7 @@ def hourly_media_plays_stream(
     spark: SparkSession, paths: StreamPaths, schema: StructType, max_files_per_trigger: int | None = None, trigger_once: bool = True
 ) -> StreamingQuery:
     """Plays per media id per UTC hour window, updated per batch."""
+    use_disk_state(spark)
     plays = _plays_stream(spark, paths.source, schema, max_files_per_trigger).filter(F.col("media_id").isNotNull())
     counts = plays.groupBy("media_id", F.window("event_ts", "1 hour").getField("start").alias("window_start")).agg(
         F.count(F.lit(1)).alias("plays")
