@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,12 +71,16 @@ def engagement_report(spark: SparkSession, tables: str, selection_id: int | None
 
     Writes daily trend, histogram, video performance, top countries, loyalty
     split and the CSV export under a run folder; returns the KPI row. The
-    selection's rows are computed once and persisted for all seven outputs.
+    selection's rows are computed once and written to the shared folder, so the
+    seven outputs read them back instead of recomputing the star, and a lost
+    executor costs a re-read rather than the whole lineage.
     """
     star = star_from_tables(spark, tables)
     sels = chosen_selection(report_selections(spark, tables), selection_id)
-    rows = R.selection_rows(star.enriched, sels).persist(StorageLevel.MEMORY_AND_DISK)
     root = run_folder(spark, "engagement_report")
+    selected = R.selection_rows(star.enriched, sels)
+    selected.write.mode("overwrite").parquet(os.path.join(root, "rows"))
+    rows = spark.read.schema(selected.schema).parquet(os.path.join(root, "rows"))
     keys = ["selection_id"]
     outputs = {
         "daily_trend": R.daily_trend(rows, keys),
@@ -91,5 +94,4 @@ def engagement_report(spark: SparkSession, tables: str, selection_id: int | None
     write_csv(rows, os.path.join(root, "records_csv"))
     kpis = R.selection_kpis(rows, sels)
     kpis.write.mode("overwrite").parquet(os.path.join(root, "kpis"))
-    rows.unpersist()
-    return spark.read.parquet(os.path.join(root, "kpis"))
+    return spark.read.schema(kpis.schema).parquet(os.path.join(root, "kpis"))

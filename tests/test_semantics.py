@@ -360,3 +360,11 @@ def test_exact_repeats_count_only_identical_rows(spark):
     df = spark.createDataFrame([base, base, near, nulls, nulls, nulls], LANDED_SCHEMA)
     got = {r.load_date: (r.rows, r.repeated_rows) for r in exact_repeats(df).collect()}
     assert got == {"2024-01-02": (3, 1), "2024-01-03": (3, 2)}
+
+
+def test_engagement_report_unknown_selection_gives_no_row(spark, data_root):
+    from engagelake.plans.report_export import engagement_report
+
+    out = engagement_report(spark, os.path.join(data_root, "sf0.001"), selection_id=-1)
+    assert out.count() == 0
+    assert out.columns == ["selection_id", "total_plays", "unique_visitors", "avg_watched_pct", "active_videos"]
