@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagelake.plans.storage import write_then_read
 from engagelake.sources import rest
 from engagelake.sources.api_pages import media_titles
 
@@ -32,10 +33,7 @@ def live_api_fetch(
     pages = rest.fetch_pages(media_ids, transport, concurrency, limit=limit)
     key = F.xxhash64(F.lit(run_id), F.col("media_id"), F.col("page"))
     pages = pages.select(key.alias("response_id"), F.lit(run_id).cast("long").alias("run_id"), "*")
-    pages.write.mode("overwrite").parquet(os.path.join(out_root, "pages"))
-    rest.fetch_titles(media_ids, transport, concurrency, limit=limit).write.mode("overwrite").parquet(
-        os.path.join(out_root, "lookups")
-    )
-    fetched = spark.read.parquet(os.path.join(out_root, "pages"))
-    titles = media_titles(spark.read.parquet(os.path.join(out_root, "lookups")))
+    fetched = write_then_read(spark, pages, os.path.join(out_root, "pages"))
+    lookups = rest.fetch_titles(media_ids, transport, concurrency, limit=limit)
+    titles = media_titles(write_then_read(spark, lookups, os.path.join(out_root, "lookups")))
     return fetched.join(titles, "media_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from engagelake.operators import marks as M
 from engagelake.plans import ingest as I
-from engagelake.plans.storage import append
+from engagelake.plans.storage import append, read_parquet_or_empty
 from engagelake.session import configure, run_folder
 from engagelake.sources import api_pages as P
 from engagelake.sources.tables import api_pages, ingest_marks, media_lookups
@@ -74,7 +74,7 @@ def commit_marks(spark: SparkSession, tables: str) -> DataFrame:
     configure(spark)
     out = run_folder(spark, "commit_marks")
     I.incremental_ingest(spark, api_pages(spark, tables), media_lookups(spark, tables), ingest_marks(spark, tables), out)
-    return spark.read.schema(I.MARKS_SCHEMA).parquet(os.path.join(out, "marks"))
+    return read_parquet_or_empty(spark, os.path.join(out, "marks"), I.MARKS_SCHEMA)
 
 
 def ingest_restart(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,15 +17,11 @@ from pyspark.sql import functions as F
 
 from engagelake.operators.conform import CONFORM_FIELDS, conform_events, silver_events
 from engagelake.operators.star import FACT_COLUMNS, dim_media, dim_visitor, fact_media_engagement
-from engagelake.plans.storage import replace_table
+from engagelake.plans.storage import replace_table, write_then_read
 from engagelake.sources.landing import field_presence, landing_quarantine, landing_scan
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` and read it back with the schema it was
-    written with, so an empty layer reads back as an empty table."""
-    replace_table(df, path, partition_by=partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+_write_and_read = write_then_read
 
 
 @dataclass(frozen=True)

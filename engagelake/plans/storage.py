@@ -57,3 +57,11 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
 
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
+
+
+def write_then_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and read it back with the schema
+    it was written with, so an empty table reads back empty instead of failing.
+    The read cuts the lineage: later stages restart from the written files."""
+    replace_table(df, path, partition_by=partition_by)
+    return spark.read.schema(df.schema).parquet(path)

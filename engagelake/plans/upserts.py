@@ -25,7 +25,7 @@ from engagelake.operators.conform import (
     with_event_ts,
 )
 from engagelake.operators.star import first_event_order
-from engagelake.plans.storage import replace_table
+from engagelake.plans.storage import write_then_read
 from engagelake.session import configure, run_folder
 from engagelake.sources.tables import landed_events
 
@@ -48,16 +48,15 @@ def silver_upsert(spark: SparkSession, tables: str, cutoff: str = DEFAULT_CUTOFF
     configure(spark)
     landed = landed_events(spark, tables)
     root = run_folder(spark, "silver_upsert")
-    replace_table(silver_events(conform_events(_before(landed, cutoff))), os.path.join(root, "v1"))
-    existing = spark.read.parquet(os.path.join(root, "v1"))
+    existing = write_then_read(spark, silver_events(conform_events(_before(landed, cutoff))), os.path.join(root, "v1"))
     merged = merge_silver(existing, conform_events(_after(landed, cutoff)))
-    replace_table(merged, os.path.join(root, "v2"))
-    return public_silver(spark.read.parquet(os.path.join(root, "v2")), with_processed_at=False)
+    return public_silver(write_then_read(spark, merged, os.path.join(root, "v2")), with_processed_at=False)
 
 
 def visitor_representatives(silver: DataFrame, newer: Column | None = None) -> DataFrame:
-    """Visitor dimension with the order key of each representative row kept
-    (``rep_ts``, ``rep_key``), so later merges can compare against it."""
+    """Visitor dimension that keeps the order key of each representative row
+    (its ``event_ts`` and ``surrogate_key``), so later merges can compare
+    against it. ``newer`` breaks ties between versions of the same row."""
     rank = newer if newer is not None else F.lit(0)
     order = F.struct(first_event_order(), rank)
     rep = silver.groupBy("visitor_id").agg(
@@ -93,13 +92,10 @@ def dim_visitor_upsert(spark: SparkSession, tables: str, cutoff: str = DEFAULT_C
     configure(spark)
     landed = landed_events(spark, tables)
     root = run_folder(spark, "dim_visitor_upsert")
-    replace_table(silver_events(conform_events(_before(landed, cutoff))), os.path.join(root, "silver"))
-    old_silver = spark.read.parquet(os.path.join(root, "silver"))
-    replace_table(visitor_representatives(old_silver), os.path.join(root, "dim_v1"))
-    dim = spark.read.parquet(os.path.join(root, "dim_v1"))
+    old_silver = write_then_read(spark, silver_events(conform_events(_before(landed, cutoff))), os.path.join(root, "silver"))
+    dim = write_then_read(spark, visitor_representatives(old_silver), os.path.join(root, "dim_v1"))
     merged = merge_visitors(dim, old_silver, conform_events(_after(landed, cutoff)))
-    replace_table(merged, os.path.join(root, "dim_v2"))
-    return spark.read.parquet(os.path.join(root, "dim_v2")).select("visitor_id", "ip_address", "country")
+    return write_then_read(spark, merged, os.path.join(root, "dim_v2")).select("visitor_id", "ip_address", "country")
 
 
 def silver_replay_by_load_date(landed: DataFrame) -> DataFrame:
