@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the page-ingestion and landing-file jobs.
+"""Independent SQL (DuckDB dialect) for the page-ingestion and landing-file jobs.
 
 Over the raw tables registered as views under their own names. Times are read
 as instants and shown as naive UTC timestamps.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver, gold and report jobs.
+"""Independent SQL (DuckDB dialect) for the silver, gold and report jobs.
 
 Each constant states in plain SQL what the matching job returns, over the raw
 tables registered as views under their own names. Tests run both and compare.

@@ -1,4 +1,4 @@
-"""Every job compared with its reference SQL over the sf0.01 tables."""
+"""Every job compared with its independent SQL over the sf0.01 tables."""
 
 from __future__ import annotations
 

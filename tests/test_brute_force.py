@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions."""
+"""Queries without independent SQL, checked against plain-Python versions."""
 
 from __future__ import annotations
 
