@@ -368,3 +368,23 @@ def test_engagement_report_unknown_selection_gives_no_row(spark, data_root):
     out = engagement_report(spark, os.path.join(data_root, "sf0.001"), selection_id=-1)
     assert out.count() == 0
     assert out.columns == ["selection_id", "total_plays", "unique_visitors", "avg_watched_pct", "active_videos"]
+
+
+def test_csv_export_round_trip(spark, scratch):
+    from engagelake.plans.report_export import DETAIL_SCHEMA, read_csv, write_csv
+
+    # Made-up detail rows with quotes, spaces, an empty string, a newline and NULLs.
+    ts = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
+    rows = [
+        ("m1", "v1", ts, 1, 1.0, 45, 12.5, 'Say "hi"', "On-Site Embedded Channel", ts, "1.2.3.4", " US "),
+        ("m2", None, None, 1, 1.0, 45, None, "", "On-Site Embedded Channel", None, None, ""),
+        ("m3", "v3", ts, 1, 1.0, 45, 0.0, "two\nlines, and a comma", "On-Site Embedded Channel", ts, "::1", "DE"),
+    ]
+    df = spark.createDataFrame(rows, DETAIL_SCHEMA)
+    write_csv(df, f"{scratch}/csv")
+    header = [open(os.path.join(f"{scratch}/csv", f), encoding="utf-8").readline().strip()
+              for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]
+    assert set(header) <= {",".join(DETAIL_SCHEMA.fieldNames())}
+    got = sorted(tuple(r) for r in read_csv(spark, f"{scratch}/csv").collect())
+    want = sorted(tuple(None if v == "" else v for v in r) for r in rows)
+    assert got == want
