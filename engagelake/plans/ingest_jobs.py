@@ -21,41 +21,50 @@ def _feed(spark: SparkSession, tables: str) -> I.PageFeed:
 
 
 def page_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Classify every recorded response page as usable or rejected, with the first failing test."""
     configure(spark)
     return P.page_validation(api_pages(spark, tables)).select("response_id", "valid", "reason", "elements")
 
 
 def pagination_cutoff(spark: SparkSession, tables: str) -> DataFrame:
+    """The pages a sequential reader used per fetch, and whether each fetch ended cleanly."""
     return _feed(spark, tables).kept.select("response_id", "run_id", "media_id", "page", "ended_cleanly")
 
 
 def decode_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per viewing event of the kept pages, with the event's own JSON."""
     return _feed(spark, tables).timed.select(*P.DECODED_COLUMNS)
 
 
 def media_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """The title each media lookup resolves to, or the unknown-title placeholder."""
     configure(spark)
     return P.media_titles(media_lookups(spark, tables))
 
 
 def event_time_resolution(spark: SparkSession, tables: str) -> DataFrame:
+    """Each decoded event's time text (received, else created, else the epoch) read as an instant."""
     return _feed(spark, tables).timed.select("response_id", "position", "time_text", "event_time")
 
 
 def current_marks(spark: SparkSession, tables: str) -> DataFrame:
+    """The high-water mark each media id starts from, out of the checkpoint history."""
     return _feed(spark, tables).marks
 
 
 def new_events_since_mark(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded events strictly newer than their media id's mark."""
     return _feed(spark, tables).new_events.select("response_id", "position", "media_id", "event_time")
 
 
 def ingest_error_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What ingestion rejects: invalid stop pages and events whose time cannot be read."""
     feed = _feed(spark, tables)
     return I.ingest_errors(feed.validated, feed.timed)
 
 
 def ingest_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per media id: its mark, the newest event the API serves, and how many events are new."""
     feed = _feed(spark, tables)
     return M.ingest_freshness(api_pages(spark, tables), feed.marks, feed.timed, feed.new_events)
 

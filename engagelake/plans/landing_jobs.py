@@ -17,26 +17,32 @@ def _files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def landing_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landing file read into one row per event, keeping file, position and load date."""
     return L.landing_scan(_files(spark, tables))
 
 
 def landing_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """The landing text that cannot be parsed, set apart so it never reaches the fact."""
     return L.landing_quarantine(_files(spark, tables))
 
 
 def bronze_file_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing file: its format, the events read and the units quarantined."""
     return L.bronze_file_audit(_files(spark, tables))
 
 
 def unknown_field_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Top-level event fields that silver never reads, with how many events and files carry them."""
     read_fields = tuple(src for src, _ in CONFORM_FIELDS)
     return L.unknown_field_report(L.landing_scan(_files(spark, tables)), read_fields)
 
 
 def medallion_rebuild(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild bronze, silver and the gold star from all landed events; returns the fact rows."""
     configure(spark)
     return MD.medallion_rebuild(spark, landed_events(spark, tables), run_folder(spark, "medallion_rebuild"))
 
 
 def medallion_from_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The full refinement starting from the landing files themselves; returns the fact rows."""
     return MD.medallion_from_files(spark, _files(spark, tables), run_folder(spark, "medallion_from_files"))

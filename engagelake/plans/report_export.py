@@ -59,6 +59,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def filtered_records_csv(spark: SparkSession, tables: str, selection_id: int | None = None) -> DataFrame:
+    """Export one saved selection's detail rows as CSV with a header, and read the files back."""
     star = star_from_tables(spark, tables)
     sels = chosen_selection(report_selections(spark, tables), selection_id)
     path = os.path.join(run_folder(spark, "filtered_records_csv"), "records")

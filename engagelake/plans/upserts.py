@@ -130,5 +130,6 @@ def silver_replay_by_load_date(landed: DataFrame) -> DataFrame:
 
 
 def silver_replay_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Apply each load date in turn to silver and count inserted, replaced and unchanged keys."""
     configure(spark)
     return silver_replay_by_load_date(landed_events(spark, tables))
