@@ -82,22 +82,26 @@ def mask_ipv4(ip: str | Column) -> Column:
     return F.when(ip.rlike(IPV4_PATTERN), F.regexp_replace(ip, IPV4_PATTERN, "$10"))
 
 
-def json_array_text(doc: str | Column) -> Column:
-    """Elements of a JSON array document as their own JSON text.
+# Strict JSON: no single-quoted strings and no NaN or Infinity literals.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    NULL unless the whole text is one JSON array: Spark's parser stops at the
-    closing bracket, so trailing text is rejected by checking the last character.
-    """
+
+def _as_member(doc: Column) -> Column:
+    """The text as the value of a one-member object. The parser must then find
+    the closing brace right after the first JSON value, so any trailing text
+    makes the whole wrapper invalid."""
+    return F.concat(F.lit('{"x":'), doc, F.lit("}"))
+
+
+def json_array_text(doc: str | Column) -> Column:
+    """Elements of a JSON array document as their own JSON text; NULL unless the
+    whole text is exactly one strict JSON array."""
     doc = col_or_null(doc)
-    arr = F.from_json(doc, "array<string>")
-    return F.when(F.rtrim(doc).endswith(F.lit("]")) & F.ltrim(doc).startswith(F.lit("[")), arr)
+    return F.from_json(_as_member(doc), "x array<string>", STRICT_JSON).getField("x")
 
 
 def json_is_object(doc: str | Column) -> Column:
-    """True when the text is one complete JSON object."""
+    """True when the whole text is exactly one strict JSON object."""
     doc = col_or_null(doc)
-    return (
-        F.json_object_keys(doc).isNotNull()
-        & F.rtrim(doc).endswith(F.lit("}"))
-        & F.ltrim(doc).startswith(F.lit("{"))
-    )
+    parsed = F.from_json(_as_member(doc), "x string", STRICT_JSON).getField("x")
+    return F.coalesce(F.ltrim(doc).startswith(F.lit("{")) & parsed.isNotNull(), F.lit(False))

@@ -388,3 +388,17 @@ def test_csv_export_round_trip(spark, scratch):
     got = sorted(tuple(r) for r in read_csv(spark, f"{scratch}/csv").collect())
     want = sorted(tuple(None if v == "" else v for v in r) for r in rows)
     assert got == want
+
+
+def test_json_checks_are_strict(spark):
+    from engagelake.functions.columns import json_array_text, json_is_object
+
+    # Made-up texts: trailing content, single quotes, NaN and a truncated array are not JSON arrays.
+    texts = ["[1, 2]", ' [ {"a": 1} ] ', "[1,2] junk", "[1,2] [3]", "['a']", "[NaN]", "[1,", "", None, "{}"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r.t, r.n, r.o) for r in df.select("t", F.size(json_array_text("t")).alias("n"), json_is_object("t").alias("o")).collect()]
+    arrays = {t: n for t, n, _ in got}
+    assert arrays["[1, 2]"] == 2 and arrays[' [ {"a": 1} ] '] == 1
+    assert all(arrays[t] in (None, -1) for t in ["[1,2] junk", "[1,2] [3]", "['a']", "[NaN]", "[1,", "", None, "{}"])
+    objects = {t: o for t, _, o in got}
+    assert objects["{}"] is True and objects["[1, 2]"] is False and objects[None] is False
