@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.functions.columns import EPOCH_TEXT, UNKNOWN_TITLE, iso_instant, json_array_text
+from engagelake.functions.columns import EPOCH_TEXT, UNKNOWN_TITLE, iso_instant, json_array_text, json_is_object
 
 PAGE_SIZE = 100
 JSON_CONTENT_TYPE = "application/json"
@@ -131,6 +131,7 @@ def media_titles(lookups: DataFrame) -> DataFrame:
     ok = (
         (F.col("status") == 200)
         & F.coalesce(F.col("content_type").contains(JSON_CONTENT_TYPE), F.lit(False))
+        & json_is_object(F.col("body"))
         & F.coalesce(is_text, F.lit(False))
     )
     title = F.when(ok, F.try_variant_get(doc, "$.name", "string")).otherwise(F.lit(UNKNOWN_TITLE))
