@@ -187,8 +187,17 @@ def visitors_by_country(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def top_countries(rows: DataFrame, keys: Sequence[str] = (), k: int = TOP_COUNTRIES) -> DataFrame:
-    """The ``k`` countries with most distinct visitors; ties by country code point."""
-    ranked = _ranked(visitors_by_country(rows, keys), keys, [F.desc("unique_visitors"), F.asc("country")])
+    """The ``k`` countries with most distinct visitors; ties by country code point.
+
+    Without grouping keys this is a distributed top-k (each task keeps its best
+    ``k``, then the survivors are merged), so positions are numbered over ``k``
+    rows only. Per selection, the ranking window runs within each selection.
+    """
+    order = [F.desc("unique_visitors"), F.asc("country")]
+    per_country = visitors_by_country(rows, keys)
+    if not keys:
+        per_country = per_country.orderBy(*order).limit(k)
+    ranked = _ranked(per_country, keys, order)
     return ranked.filter(F.col("position") <= k).select(*keys, "position", "country", "unique_visitors")
 
 
