@@ -242,6 +242,25 @@ def media_daily_trend(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+# Watch-depth milestones, in percent watched.
+DEPTH_MILESTONES = (25, 50, 75, 100)
+
+
+def media_completion(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per media id: plays, plays with a known watched percent, plays reaching
+    25, 50 and 75 percent, completed plays (100 percent or more), and the
+    completion rate among plays with a known percent (NULL when there are none)."""
+    wp = F.col("watched_percent")
+    per = rows.filter(F.col("media_id").isNotNull()).groupBy(*keys, "media_id").agg(
+        total("play_count").alias("plays"),
+        F.count(wp).alias("with_percent"),
+        *[F.count_if(wp >= m).cast("long").alias(f"reached_{m}") for m in DEPTH_MILESTONES[:-1]],
+        F.count_if(wp >= DEPTH_MILESTONES[-1]).cast("long").alias("completed"),
+    )
+    rate = F.when(F.col("with_percent") > 0, F.col("completed") / F.col("with_percent"))
+    return per.withColumn("completion_rate", rate.cast("double"))
+
+
 def date_bounds(enriched: DataFrame) -> DataFrame:
     """First and last UTC day with a known date; both NULL when none has one."""
     return enriched.agg(utc_day(F.min("date")).alias("first_day"), utc_day(F.max("date")).alias("last_day"))

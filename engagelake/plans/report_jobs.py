@@ -95,6 +95,11 @@ def media_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
     return R.media_daily_trend(_default(spark, tables))
 
 
+def media_completion(spark: SparkSession, tables: str) -> DataFrame:
+    """Watch-depth milestones per media id of the default selection."""
+    return R.media_completion(_default(spark, tables))
+
+
 def approx_unique_visitors(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog estimate of the default selection's unique visitors."""
     return R.approx_unique_visitors(_default(spark, tables))

@@ -336,3 +336,15 @@ FROM (SELECT media_id, list_sort(list(DISTINCT title)) AS titles
       GROUP BY media_id HAVING count(DISTINCT title) >= 2) c
 LEFT JOIN dim_media m ON c.media_id = m.media_id
 """
+
+MEDIA_COMPLETION_SQL = STAR_CTES + """
+SELECT media_id, CAST(sum(play_count) AS BIGINT) AS plays, CAST(count(watched_percent) AS BIGINT) AS with_percent,
+       CAST(count(*) FILTER (WHERE watched_percent >= 25) AS BIGINT) AS reached_25,
+       CAST(count(*) FILTER (WHERE watched_percent >= 50) AS BIGINT) AS reached_50,
+       CAST(count(*) FILTER (WHERE watched_percent >= 75) AS BIGINT) AS reached_75,
+       CAST(count(*) FILTER (WHERE watched_percent >= 100) AS BIGINT) AS completed,
+       CASE WHEN count(watched_percent) > 0
+            THEN CAST(count(*) FILTER (WHERE watched_percent >= 100) AS DOUBLE) / count(watched_percent) END
+         AS completion_rate
+FROM sel WHERE media_id IS NOT NULL GROUP BY media_id
+"""

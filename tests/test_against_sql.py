@@ -39,6 +39,7 @@ CASES = [
     (report_jobs.visitor_frequency, report_sql.VISITOR_FREQUENCY_SQL),
     (report_jobs.video_daily_trend, report_sql.VIDEO_DAILY_TREND_SQL),
     (report_jobs.media_daily_trend, report_sql.MEDIA_DAILY_TREND_SQL),
+    (report_jobs.media_completion, report_sql.MEDIA_COMPLETION_SQL),
     (star_jobs.media_title_changes, report_sql.MEDIA_TITLE_CHANGES_SQL),
     (ingest_jobs.ingest_run_summary, ingest_sql.INGEST_RUN_SUMMARY_SQL),
     (report_jobs.selection_kpis, report_sql.SELECTION_KPIS_SQL),
