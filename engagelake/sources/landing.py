@@ -11,6 +11,8 @@ decoded in parallel on the executors without a shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,12 +180,19 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     return files_from_text(raw.select("value", "_metadata"), root)
 
 
+URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def files_from_text(raw: DataFrame, root: str) -> DataFrame:
-    """(file_path, load_date, content) from a whole-text read with file metadata."""
-    full = F.col("_metadata.file_path")
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(full, r"^file:(//)?", "")
-    rel = F.when(rel.startswith(prefix), F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
+    """(file_path, load_date, content) from a whole-text read with file metadata.
+
+    The metadata path is a URI: its scheme and authority are dropped and its
+    percent-escapes decoded on both sides, so a root given as ``/data/x``,
+    ``file:/data/x`` or ``hdfs://nn/data/x`` yields the same relative paths.
+    """
+    full = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, ""))
+    prefix = re.sub(URI_PREFIX, "", root).rstrip("/") + "/"
+    rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
     out = raw.select(rel.alias("file_path"), F.col("value").alias("content"))
     load_date = F.regexp_extract("file_path", LOAD_DATE_PATTERN, 1)
     return out.select("file_path", F.when(load_date != "", load_date).alias("load_date"), "content")

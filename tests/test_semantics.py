@@ -345,6 +345,8 @@ def test_landing_folder_reads_like_the_table(spark, scratch):
     table = table.withColumn("load_date", F.when(F.col("load_date") != "", F.col("load_date")))
     assert sorted(tuple(r) for r in L.landing_scan(read).collect()) == sorted(tuple(r) for r in L.landing_scan(table).collect())
     assert L.landing_quarantine(read).count() == 2
+    as_uri = L.read_landing_folder(spark, f"file://{scratch}/landing")
+    assert sorted(r.file_path for r in as_uri.collect()) == sorted(r.file_path for r in read.collect())
     empty = L.read_landing_folder(spark, f"{scratch}/nothing-here")
     assert L.landing_scan(empty).count() == 0
     assert L.landing_scan(empty).columns == list(L.LANDING_SCAN_COLUMNS)
