@@ -90,7 +90,13 @@ def selection_rows(enriched: DataFrame, selections: DataFrame) -> DataFrame:
             (any_c if c_any else F.col("country")).alias("_c"),
         )
 
-    patterns = F.array(pattern(False, False), pattern(True, False), pattern(False, True), pattern(True, True))
+    # Only the patterns some selection uses; the selections table is small, and
+    # reading its (at most four) distinct patterns saves probing rows that no
+    # selection could match, such as all four for a single saved selection.
+    used = sorted({(r["_t_any"], r["_c_any"]) for r in sel.select("_t_any", "_c_any").distinct().collect()})
+    if not used:
+        return enriched.filter(F.lit(False)).withColumn("selection_id", F.lit(None).cast("long"))
+    patterns = F.array(*[pattern(t, c) for t, c in used])
     offered = enriched.withColumn("_p", F.explode(patterns)).select("*", "_p.*").drop("_p")
     joined = offered.join(sel, ["_t_any", "_t", "_c_any", "_c"], "inner")
     day = utc_day("date")
