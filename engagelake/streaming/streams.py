@@ -8,8 +8,9 @@ test drives it; ``None`` keeps it running on the default trigger.
 
 Lateness: landed events can arrive months after they happened (backfills), so
 the play counts deduplicate keys exactly with state kept for every key seen
-rather than with a watermark that would drop very late rows. Use a RocksDB
-state store for large key sets.
+rather than with a watermark that would drop very late rows. That state grows
+with the data, so those streams keep it in RocksDB on local disk unless the
+session already names a state store provider.
 """
 
 from __future__ import annotations
