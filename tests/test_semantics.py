@@ -404,3 +404,28 @@ def test_json_checks_are_strict(spark):
     assert all(arrays[t] in (None, -1) for t in ["[1,2] junk", "[1,2] [3]", "['a']", "[NaN]", "[1,", "", None, "{}"])
     objects = {t: o for t, _, o in got}
     assert objects["{}"] is True and objects["[1, 2]"] is False and objects[None] is False
+
+
+def test_restart_after_crash_between_landing_and_log_lands_once(spark, scratch):
+    from engagelake.plans import ingest as I
+
+    js = "application/json"
+    pages = spark.createDataFrame(
+        [
+            _page(1, 1, "a", 1, 200, js, [_ev(1), _ev(2)]),
+            _page(2, 1, "b", 1, 200, js, [_ev(3)]),
+        ],
+        PAGE_SCHEMA,
+    )
+    lookups = spark.createDataFrame([], "media_id string, status int, content_type string, body string")
+    history = spark.createDataFrame([], "run_id long, media_id string, mark timestamp, committed_at timestamp")
+    landed = I.page_feed(pages, lookups, history).landed
+    # Simulated crash: fetch "a" reached the landing zone but never the fetch log.
+    I.land_events(landed.filter("target_media_id = 'a'"), f"{scratch}/landing")
+    I.land_fetches_once(spark, landed, scratch)
+    I.land_fetches_once(spark, landed, scratch)
+    got = sorted((r.response_id, r.position) for r in I.read_landing(spark, f"{scratch}/landing").collect())
+    assert got == [(1, 1), (1, 2), (2, 1)]
+    marks = I.commit_new_marks(spark, landed, f"{scratch}/marks")
+    marks = I.commit_new_marks(spark, landed, f"{scratch}/marks")
+    assert sorted((r.run_id, r.media_id) for r in marks.collect()) == [(1, "a"), (1, "b")]
