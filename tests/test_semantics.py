@@ -429,3 +429,26 @@ def test_restart_after_crash_between_landing_and_log_lands_once(spark, scratch):
     marks = I.commit_new_marks(spark, landed, f"{scratch}/marks")
     marks = I.commit_new_marks(spark, landed, f"{scratch}/marks")
     assert sorted((r.run_id, r.media_id) for r in marks.collect()) == [(1, "a"), (1, "b")]
+
+
+def test_error_report_lists_stop_pages_and_bad_times_only(spark):
+    from engagelake.plans import ingest as I
+
+    js = "application/json"
+    full = [_ev(i) for i in range(100)]
+    full[5] = {"event_key": "bad", "received_at": "not-a-date"}
+    pages = spark.createDataFrame(
+        [
+            _page(1, 1, "m", 1, 200, js, full),
+            _page(2, 1, "m", 2, 503, js, None),
+            _page(3, 1, "m", 3, 200, "text/html", "<html></html>"),
+            _page(4, 1, "n", 1, 200, js, "[{"),
+        ],
+        PAGE_SCHEMA,
+    )
+    lookups = spark.createDataFrame([], "media_id string, status int, content_type string, body string")
+    history = spark.createDataFrame([], "run_id long, media_id string, mark timestamp, committed_at timestamp")
+    feed = I.page_feed(pages, lookups, history)
+    got = sorted((r.response_id, r.position, r.reason) for r in I.ingest_errors(feed.validated, feed.timed).collect())
+    # Page 3 comes after the stop page 2, so it is not reported.
+    assert got == [(1, 6, "bad_time"), (2, None, "status"), (4, None, "unparseable")]
