@@ -452,3 +452,21 @@ def test_error_report_lists_stop_pages_and_bad_times_only(spark):
     got = sorted((r.response_id, r.position, r.reason) for r in I.ingest_errors(feed.validated, feed.timed).collect())
     # Page 3 comes after the stop page 2, so it is not reported.
     assert got == [(1, 6, "bad_time"), (2, None, "status"), (4, None, "unparseable")]
+
+
+def test_late_event_audit_uses_utc_days(spark):
+    from engagelake.operators.audits import late_event_audit
+
+    def row(received, load):
+        return ("m", "A", "v", "1.1.1.1", "US", received, "1", f"{load}T02:00:00Z", load)
+
+    df = spark.createDataFrame(
+        [
+            row("2024-01-01T22:00:00-05:00", "2024-01-04"),  # UTC day 01-02: lag 2, late
+            row("2024-01-01T22:00:00Z", "2024-01-02"),  # lag 1
+            row("not-a-date", "2024-01-02"),  # counted in rows only
+        ],
+        LANDED_SCHEMA,
+    )
+    got = {r.load_date: (r.rows, r.late_rows, r.max_lag_days) for r in late_event_audit(df).collect()}
+    assert got == {"2024-01-04": (1, 1, 2), "2024-01-02": (2, 0, 1)}
