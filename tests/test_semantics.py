@@ -470,3 +470,24 @@ def test_late_event_audit_uses_utc_days(spark):
     )
     got = {r.load_date: (r.rows, r.late_rows, r.max_lag_days) for r in late_event_audit(df).collect()}
     assert got == {"2024-01-04": (1, 1, 2), "2024-01-02": (2, 0, 1)}
+
+
+def test_visitor_merge_takes_a_newer_version_of_the_representative_row(spark):
+    from engagelake.operators.conform import conform_events, silver_events
+    from engagelake.operators.star import dim_visitor
+    from engagelake.plans.upserts import merge_visitors, visitor_representatives
+
+    def row(country, percent, load, time="2024-01-01T10:00:00Z"):
+        return ("m1", "A", "v1", "1.1.1.1", country, time, percent, f"{load}T02:00:00Z", load)
+
+    # Made-up deliveries: the earliest event of v1 is redelivered later with a
+    # higher percent and another country; a later event of v1 arrives too.
+    before = [row("US", "10", "2024-01-02"), row("DE", "50", "2024-01-02", "2024-01-05T00:00:00Z")]
+    after = [row("FR", "90", "2024-01-06"), row("GB", "20", "2024-01-06", "2024-01-07T00:00:00Z")]
+    old_silver = silver_events(conform_events(spark.createDataFrame(before, LANDED_SCHEMA)))
+    dim = visitor_representatives(old_silver)
+    merged = merge_visitors(dim, old_silver, conform_events(spark.createDataFrame(after, LANDED_SCHEMA)))
+    full = dim_visitor(silver_events(conform_events(spark.createDataFrame(before + after, LANDED_SCHEMA))))
+    assert [tuple(r) for r in merged.select("visitor_id", "ip_address", "country").collect()] == [
+        tuple(r) for r in full.collect()
+    ] == [("v1", "1.1.1.1", "FR")]
