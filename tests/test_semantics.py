@@ -491,3 +491,15 @@ def test_visitor_merge_takes_a_newer_version_of_the_representative_row(spark):
     assert [tuple(r) for r in merged.select("visitor_id", "ip_address", "country").collect()] == [
         tuple(r) for r in full.collect()
     ] == [("v1", "1.1.1.1", "FR")]
+
+
+def test_shared_titles_compare_exactly(spark):
+    from engagelake.operators.audits import shared_titles
+
+    media = spark.createDataFrame(
+        [("b", "Recap", "c", None), ("a", "Recap", "c", None), ("c", "recap", "c", None), (None, "Recap", "c", None),
+         ("d", "Solo", "c", None), ("e", None, "c", None), ("f", None, "c", None)],
+        "media_id string, title string, channel string, created_at timestamp",
+    )
+    got = [(r.title, r.media_count, r.media_ids) for r in shared_titles(media).collect()]
+    assert got == [("Recap", 2, ["a", "b"])]
