@@ -503,3 +503,18 @@ def test_shared_titles_compare_exactly(spark):
     )
     got = [(r.title, r.media_count, r.media_ids) for r in shared_titles(media).collect()]
     assert got == [("Recap", 2, ["a", "b"])]
+
+
+def test_data_presence_on_golden_rows(spark, golden):
+    sels = spark.createDataFrame(
+        [
+            (1, None, None, None, None),
+            (2, dt.date(2024, 1, 1), None, "Intro", "US"),  # one bound: no date rule
+            (3, None, None, "Nothing", None),
+            (4, None, None, "Demo", "FR"),  # only the NULL visitor's row
+        ],
+        "selection_id long, start_day date, end_day date, title string, country string",
+    )
+    rows = R.selection_rows(golden.enriched, sels)
+    got = {r.selection_id: (r.has_rows, r.has_dated_rows, r.has_viewers) for r in R.data_presence(rows, sels).collect()}
+    assert got == {1: (True, True, True), 2: (True, True, True), 3: (False, False, False), 4: (True, True, False)}
