@@ -518,3 +518,13 @@ def test_data_presence_on_golden_rows(spark, golden):
     rows = R.selection_rows(golden.enriched, sels)
     got = {r.selection_id: (r.has_rows, r.has_dated_rows, r.has_viewers) for r in R.data_presence(rows, sels).collect()}
     assert got == {1: (True, True, True), 2: (True, True, True), 3: (False, False, False), 4: (True, True, False)}
+
+
+def test_top_countries_cut_at_twenty_with_ties_by_code(spark):
+    codes = [f"C{i:02d}" for i in range(25)]
+    rows = [(f"v{i}", c, dt.datetime(2024, 1, 1)) for i, c in enumerate(codes)] + [("w", "C24", dt.datetime(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "visitor_id string, country string, date timestamp")
+    got = [tuple(r) for r in R.top_countries(df).orderBy("position").collect()]
+    assert got[0] == (1, "C24", 2)
+    assert [c for _, c, _ in got] == ["C24"] + codes[:19]
+    assert len(got) == 20
