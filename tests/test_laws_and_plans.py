@@ -119,3 +119,14 @@ def test_reports_over_written_layers_equal_reports_over_raw(spark, scratch, data
     assert "PartitionFilters: [isnotnull(event_day" in _plan(ranged)
     want = R.default_selection(raw.enriched).filter(F.to_date("date").between("2025-03-10", "2025-03-16"))
     assert diff(rows_of_spark(R.kpis(ranged)), rows_of_spark(R.kpis(want))) == ([], [])
+
+
+def test_masked_addresses_never_keep_a_last_octet(spark, data_root):
+    from engagelake.plans import star_jobs
+
+    sf = os.path.join(data_root, "sf0.001")
+    masked = star_jobs.masked_visitors(spark, sf)
+    plain = star_jobs.dim_visitor(spark, sf)
+    assert masked.count() == plain.count()
+    values = [r.ip_address for r in masked.collect()]
+    assert all(v is None or (v.endswith(".0") and v.count(".") == 3) for v in values)
