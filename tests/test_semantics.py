@@ -528,3 +528,12 @@ def test_top_countries_cut_at_twenty_with_ties_by_code(spark):
     assert got[0] == (1, "C24", 2)
     assert [c for _, c, _ in got] == ["C24"] + codes[:19]
     assert len(got) == 20
+
+
+def test_watched_percent_is_read_leniently_without_clamping(spark):
+    from engagelake.operators.conform import conform_events
+
+    texts = ["23.21", "n/a", "", "-1", "110.5", "NaN", "Infinity", None, "100"]
+    rows = [("m", "A", f"v{i}", "ip", "US", "2024-01-01T00:00:00Z", t, "2024-01-02T00:00:00Z", "2024-01-02") for i, t in enumerate(texts)]
+    got = [r.watched_percent for r in conform_events(spark.createDataFrame(rows, LANDED_SCHEMA)).orderBy("visitor_id").collect()]
+    assert got == [23.21, None, None, -1.0, 110.5, None, None, None, 100.0]
