@@ -537,3 +537,13 @@ def test_watched_percent_is_read_leniently_without_clamping(spark):
     rows = [("m", "A", f"v{i}", "ip", "US", "2024-01-01T00:00:00Z", t, "2024-01-02T00:00:00Z", "2024-01-02") for i, t in enumerate(texts)]
     got = [r.watched_percent for r in conform_events(spark.createDataFrame(rows, LANDED_SCHEMA)).orderBy("visitor_id").collect()]
     assert got == [23.21, None, None, -1.0, 110.5, None, None, None, 100.0]
+
+
+def test_date_bounds_null_without_dated_rows_and_frequency_law(golden):
+    undated = golden.enriched.filter(F.col("date").isNull())
+    assert tuple(R.date_bounds(undated).first()) == (None, None)
+    assert tuple(R.date_bounds(golden.enriched).first()) == (dt.date(2024, 1, 1), dt.date(2024, 1, 3))
+    rows = R.default_selection(golden.enriched)
+    freq = {r.plays: r.visitors for r in R.visitor_frequency(rows).collect()}
+    assert freq == {2: 1, 1: 2}
+    assert sum(freq.values()) == R.kpis(rows).first().unique_visitors
