@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelake.llm import jaccard_join, packing, robust_outliers, token_counts
+from engagelake.llm import jaccard_join, packing, repeated_passages, robust_outliers, token_counts
 from engagelake.llm.tables import documents
 from engagelake.llm.token_counts import tokenizer_path
 
@@ -27,3 +27,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, over five-word shingles at 80 percent."""
     return jaccard_join.similar_documents(documents(spark, root))
+
+
+def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What each document keeps once every repeated passage of 35 words is gone."""
+    return repeated_passages.remove_repeated_passages(documents(spark, root)).drop("kept")

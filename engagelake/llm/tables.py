@@ -45,24 +45,26 @@ def text_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def per_block(
-    df: DataFrame, text: str, keep: Iterable[str], schema: str, work: Callable[[np.ndarray, np.ndarray], dict[str, object]]
+    df: DataFrame, text: str, keep: Iterable[str], schema: str, work: Callable[..., dict[str, object]], aside: Iterable[str] = ()
 ) -> DataFrame:
     """Run ``work`` over blocks of whole texts and return its columns.
 
     ``work`` gets a block's bytes and offsets. It returns arrays by column name.
     With a column ``row`` (the text's index in the block) the ``keep`` columns are
     repeated for each output row; without it there is one output row a text.
+    Columns named ``aside`` are further arguments: a value for each text.
     """
-    keep = list(keep)
+    keep, aside = list(keep), list(aside)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = batch.select(keep)
-            for first, data, offsets in blocks(batch.column(len(keep))):
-                out = dict(work(data, offsets))
+            for first, data, offsets in blocks(batch.column(batch.num_columns - 1)):
+                more = [batch.column(len(keep) + i).slice(first, len(offsets) - 1) for i in range(len(aside))]
+                out = dict(work(data, offsets, *more))
                 rows = out.pop("row", None)
                 rows = pa.array(np.asarray(rows) + first) if rows is not None else pa.array(np.arange(first, first + len(offsets) - 1))
                 own = {name: kept.column(i).take(rows) for i, name in enumerate(keep)}
                 yield pa.RecordBatch.from_pydict(own | {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in out.items()})
 
-    return df.select(*keep, F.col(text).cast("binary").alias("__text")).mapInArrow(run, schema)
+    return df.select(*keep, *[F.col(c).alias(f"__{c}") for c in aside], F.col(text).cast("binary").alias("__text")).mapInArrow(run, schema)
