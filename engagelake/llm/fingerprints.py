@@ -76,9 +76,9 @@ def _spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, np.flatnonzero(inside & fresh[1:]) + 1
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text (its index in the block) of every word."""
-    starts, ends = _spans(~SEPARATOR[data], offsets)
+    starts, ends = _spans(~separator[data], offsets)
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
@@ -123,9 +123,14 @@ def windows(words: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray
     if len(words) < size:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     starts = np.flatnonzero(texts[: len(texts) - size + 1] == texts[size - 1 :])
+    return starts, sequence_fingerprints(words, starts, starts + size)
+
+
+def sequence_fingerprints(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint of each run of words [start, end), from the words' own; starts and ends ascend."""
     with np.errstate(over="ignore"):
-        first, last = _sums(words, None, starts, starts + size)
-        return starts, mix(_unscaled(last - first, starts) + np.uint64(size))
+        first, last = _sums(words, None, starts, ends)
+        return mix(_unscaled(last - first, starts) + (ends - starts).astype(np.uint64))
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

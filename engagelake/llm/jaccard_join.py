@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.llm.components import connected_components
 from engagelake.llm.fingerprints import blocks, mix, signed, span_fingerprints, windows, word_spans
+from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
 SKETCH = 1 << 22
@@ -99,39 +99,6 @@ def gram_sets(docs: DataFrame, size: int, percent: int, long: np.ndarray) -> Dat
     return per_block(keyed, "text", ["doc_id", "hash"], "doc_id long, hash long, n long, set long, lists array<long>", describe)
 
 
-def merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows (gram, set, n) sorted by gram and n: members of lists with two sets or more, and each list's first."""
-    held: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None  # the last row, not yet sent, of a list still alone
-    gram, first = None, (0, 0)
-    for batch in batches:
-        g, s, n = (batch.column(i).to_numpy() for i in range(3))
-        if held is not None:
-            g, s, n = (np.concatenate([x, y]) for x, y in zip(held, (g, s, n), strict=True))
-        if not len(g):
-            continue
-        new = np.ones(len(g), bool)
-        new[1:] = (g[1:] != g[:-1]) | (s[1:] != s[:-1])
-        g, s, n = g[new], s[new], n[new]
-        head = np.ones(len(g), bool)
-        head[1:] = g[1:] != g[:-1]
-        running = gram is not None and g[0] == gram
-        at = np.maximum.accumulate(np.where(head, np.arange(len(g)), 0))
-        hub, hub_n = s[at], n[at]
-        if running:
-            hub, hub_n = np.where(g == gram, first[0], hub), np.where(g == gram, first[1], hub_n)
-        alone = head.copy()
-        alone[:-1] &= head[1:]
-        held = None
-        if running:
-            alone[g == gram] = False
-        if alone[-1]:
-            held, gram = (g[-1:], s[-1:], n[-1:]), None
-        else:
-            gram, first = g[-1], (hub[-1], hub_n[-1])
-        keep = ~alone
-        yield pa.RecordBatch.from_pydict({k: pa.array(v[keep]) for k, v in {"gram": g, "set": s, "n": n, "hub": hub, "hub_n": hub_n}.items()})
-
-
 def _enough(count: Column, a: Column, b: Column, percent: int) -> Column:
     """Whether two sets of sizes a and b that meet in ``count`` short lists can still reach the overlap.
 
@@ -139,12 +106,11 @@ def _enough(count: Column, a: Column, b: Column, percent: int) -> Column:
     """
     needed = F.ceil(percent * (a + b) / (100.0 + percent) - 1e-9)
     beyond = F.greatest(F.ceil(percent * a / 100.0), F.ceil(percent * b / 100.0)) - 1
-    return (count >= needed - beyond) & (100 * F.least(a, b) >= percent * F.greatest(a, b))
+    return count >= needed - beyond
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets really overlap enough."""
-    pairs = saved(pairs, "candidate_pairs")
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select(F.col("b").alias("set"))).distinct()
     holders = sets.join(wanted, "set").groupBy("set").agg(F.min(F.struct(F.col("doc_id").alias("id"), "hash")).alias("key"))
     holders = broadcast_if_small(saved(holders, "set_holders"))
@@ -186,25 +152,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     sets = saved(gram_sets(docs, size, percent, long_lists(docs, size)), "gram_sets")
     rows = sets.select(F.explode("lists").alias("gram"), "set", "n")
-    lists = saved(
-        rows.repartition("gram").sortWithinPartitions("gram", "n", "set").mapInArrow(merge_lists, "gram long, set long, n long, hub long, hub_n long"),
-        "shared_lists",
+    lists = inverted_lists(rows.select("gram", "set", F.col("n").alias("about")))
+    groups = linked_groups(
+        lists,
+        close=lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b),
+        enough=lambda met, a, b: _enough(met, a, b, percent),
+        verify=lambda pairs: _verified(pairs, docs, sets, size, percent),
     )
-    near = lists.where("set <> hub").groupBy(F.col("set").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("met"), F.first("n").alias("n"), F.first("hub_n").alias("m"))
-    links = saved(_verified(near.where(_enough(F.col("met"), F.col("n"), F.col("m"), percent)).select("a", "b"), docs, sets, size, percent), "near_links")
-    groups = saved(connected_components(links), "near_groups")
-
-    member = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set")).drop("component")
-    hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-    member = saved(member.join(hub, "hub", "left").withColumn("outside", F.col("group") != F.coalesce("hub_group", "hub")).drop("hub_group", "hub", "hub_n"), "list_members")
-    x, y = member.where("outside").alias("x"), member.alias("y")
-    met = x.join(y, "gram").where("x.group <> y.group and (not y.outside or x.set < y.set)")
-    met = met.where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-    pair = met.select(*[f(f"x.{c}", f"y.{c}").alias(name) for c, f, name in (("set", F.least, "a"), ("set", F.greatest, "b"), ("n", F.least, "n"), ("n", F.greatest, "m"))])
-    apart = pair.groupBy("a", "b").agg(F.count("*").alias("met"), F.first("n").alias("n"), F.first("m").alias("m"))
-    apart = apart.where(_enough(F.col("met"), F.col("n"), F.col("m"), percent)).select("a", "b")
-    groups = connected_components(links.union(_verified(apart, docs, sets, size, percent)))
-
     worded = sets.where("n > 0").join(groups.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "n", F.coalesce("component", "set").alias("group"))
     smallest = worded.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     empty = sets.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))

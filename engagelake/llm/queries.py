@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelake.llm import jaccard_join, packing, repeated_passages, robust_outliers, token_counts
+from engagelake.llm import fuzzy_lines, jaccard_join, packing, repeated_passages, robust_outliers, token_counts
 from engagelake.llm.tables import documents
 from engagelake.llm.token_counts import tokenizer_path
 
@@ -32,3 +32,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
     """What each document keeps once every repeated passage of 35 words is gone."""
     return repeated_passages.remove_repeated_passages(documents(spark, root)).drop("kept")
+
+
+def lines_kept_once(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses to copies elsewhere, and a digest of the text it keeps."""
+    kept = fuzzy_lines.drop_repeated_lines(documents(spark, root))
+    return kept.select("doc_id", "n_lines", "n_removed", fuzzy_lines.text_digest().alias("kept_sha256"))
