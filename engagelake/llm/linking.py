@@ -1,8 +1,8 @@
 """Groups of linked items, found through the lists they share, without meeting pair by pair.
 
 An item can be in many inverted lists, and a list can hold a large share of all
-items. So the members of a list are first compared with just its first one. Most
-of a large group of near copies is linked by that. Only then are the items compared
+items. So the members of a list, in order, are first compared with just its first one
+and the one before. Most of a large group of near copies is linked by that. Only then are the items compared
 that share a list and are still in different groups, and at least one of such a
 pair is outside the group of the list's first item. Together these comparisons
 miss no link between groups.
@@ -22,9 +22,9 @@ from engagelake.llm.tables import saved
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows (gram, set, about) sorted by gram: members of lists with two sets or more, and each list's first."""
+    """From rows (gram, set, about) sorted by gram: members of lists with two sets or more, with each list's first and the member before."""
     held: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None  # the last row, not yet sent, of a list still alone
-    gram, first = None, (0, 0)
+    gram, first, before = None, (0, 0), (0, 0)
     for batch in batches:
         g, s, n = (batch.column(i).to_numpy() for i in range(3))
         if held is not None:
@@ -39,7 +39,9 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running = gram is not None and g[0] == gram
         at = np.maximum.accumulate(np.where(head, np.arange(len(g)), 0))
         hub, hub_n = s[at], n[at]
+        prev, prev_n = np.where(head, s, np.roll(s, 1)), np.where(head, n, np.roll(n, 1))
         if running:
+            prev[0], prev_n[0] = before
             hub, hub_n = np.where(g == gram, first[0], hub), np.where(g == gram, first[1], hub_n)
         alone = head.copy()
         alone[:-1] &= head[1:]
@@ -49,20 +51,24 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if alone[-1]:
             held, gram = (g[-1:], s[-1:], n[-1:]), None
         else:
-            gram, first = g[-1], (hub[-1], hub_n[-1])
+            gram, first, before = g[-1], (hub[-1], hub_n[-1]), (s[-1], n[-1])
         keep = ~alone
-        yield pa.RecordBatch.from_pydict({k: pa.array(v[keep]) for k, v in {"gram": g, "set": s, "about": n, "hub": hub, "hub_about": hub_n}.items()})
+        columns = {"gram": g, "set": s, "about": n, "hub": hub, "hub_about": hub_n, "previous": prev, "previous_about": prev_n}
+        yield pa.RecordBatch.from_pydict({k: pa.array(v[keep]) for k, v in columns.items()})
+
+
+LISTS = "gram long, set long, about long, hub long, hub_about long, previous long, previous_about long"
 
 
 def inverted_lists(rows: DataFrame) -> DataFrame:
     """Lists with two different items or more, from rows (gram, set, about), all long.
 
     ``about`` is a number that helps to compare items. Each member also carries
-    the first item of its list. A task reads its lists as a sorted stream, so the
+    the first item of its list and the one before it. A task reads its lists as a sorted stream, so the
     length of a list doesn't matter to its memory.
     """
     ordered = rows.repartition("gram").sortWithinPartitions("gram", "about", "set")
-    return saved(ordered.mapInArrow(_merge, "gram long, set long, about long, hub long, hub_about long"), "shared_lists")
+    return saved(ordered.mapInArrow(_merge, LISTS), "shared_lists")
 
 
 def linked_groups(
@@ -82,8 +88,8 @@ def linked_groups(
         counted = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.first("n").alias("n"), F.first("m").alias("m"))
         return saved(counted.where(enough(F.col("met"), F.col("n"), F.col("m"))).select("a", "b"), "likely_links")
 
-    first = lists.where((F.col("set") != F.col("hub")) & close(F.col("about"), F.col("hub_about")))
-    links = saved(verify(likely(first.selectExpr("set a", "hub b", "about n", "hub_about m"))), "links_to_first")
+    few = lists.selectExpr("set a", "hub b", "about n", "hub_about m").union(lists.where("previous <> hub").selectExpr("set a", "previous b", "about n", "previous_about m"))
+    links = saved(verify(likely(few.where((F.col("a") != F.col("b")) & close(F.col("n"), F.col("m"))))), "first_links")
     groups = saved(connected_components(links), "first_groups")
 
     member = lists.join(groups.selectExpr("node set", "component"), "set", "left").join(groups.selectExpr("node hub", "component hub_group"), "hub", "left")
