@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelake.llm import fuzzy_lines, jaccard_join, packing, repeated_passages, robust_outliers, token_counts
+from engagelake.llm import (
+    decontamination,
+    fuzzy_lines,
+    jaccard_join,
+    packing,
+    personal_data,
+    repeated_passages,
+    robust_outliers,
+    token_counts,
+    url_rules,
+)
 from engagelake.llm.tables import documents
 from engagelake.llm.token_counts import tokenizer_path
 
+URL_RULES = "SELECT * FROM VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') AS rules(host, path, verdict)"
+
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind each verdict."""
@@ -38,3 +52,18 @@ def lines_kept_once(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses to copies elsewhere, and a digest of the text it keeps."""
     kept = fuzzy_lines.drop_repeated_lines(documents(spark, root))
     return kept.select("doc_id", "n_lines", "n_removed", fuzzy_lines.text_digest().alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages the host and path rules allow or block."""
+    return url_rules.judge_urls(spark.read.parquet(os.path.join(root, "pages.parquet")), spark.sql(URL_RULES))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.contained_items(documents(spark, root), spark.read.parquet(os.path.join(root, "benchmark.parquet")))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.find_personal_data(documents(spark, root))
