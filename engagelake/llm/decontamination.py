@@ -32,7 +32,7 @@ def _shingles(words: str, size: int) -> Column:
 def contained_items(docs: DataFrame, items: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Pairs of a document and an item of which it holds ``percent`` percent of the shingles or more.
 
-    Returns doc_id, item_id, n_shared and n_shingles (the item's). Texts are read
+    Returns the text's ``key``, doc_id, item_id, n_shared and n_shingles (the item's). Texts are read
     whole and compared in lower case. Null and empty texts hold nothing and are in
     nothing. An item shorter than a shingle is only found in a document of just
     its words. Repeated rows count once.
@@ -50,5 +50,11 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = SHINGLE, perc
     texts = docs.select(text_key().alias("key"), "text").join(met, "key").dropDuplicates(["key"])
     texts = texts.select("key", "items", _words("text").alias("words")).select("key", "items", _shingles("words", size).alias("held"))
     both = texts.select("key", "held", F.explode("items").alias("item")).join(broadcast_if_small(named), "item")
-    counted = both.select(F.col("key.id").alias("doc_id"), "item_id", F.size(F.array_intersect("shingles", "held")).alias("n_shared"), F.size("shingles").alias("n_shingles"))
+    counted = both.select("key", F.col("key.id").alias("doc_id"), "item_id", F.size(F.array_intersect("shingles", "held")).alias("n_shared"), F.size("shingles").alias("n_shingles"))
     return counted.where(f"100 * n_shared >= {percent} * n_shingles")
+
+
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns."""
+    leaked = broadcast_if_small(saved(contained_items(docs, items).select(F.col("key").alias("__key")).distinct(), "leaked_documents"))
+    return docs.withColumn("__key", text_key()).join(leaked, "__key", "left_anti").drop("__key")

@@ -44,6 +44,12 @@ SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
 
+#: Lower-case ASCII, and what stands between words of letters.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+NO_LETTER = np.array([c < 0x80 and not chr(c).isalpha() for c in range(256)])
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of consecutive rows with about ``limit`` bytes together.
 
@@ -88,6 +94,13 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint and text of each word without case, digits or punctuation (ASCII)."""
+    data = LOWER[data]
+    starts, ends, text = word_spans(data, offsets, NO_LETTER)
+    return span_fingerprints(data, starts, ends), text
+
+
 def _sums(values: np.ndarray, codes: np.ndarray | None, *cuts: np.ndarray) -> list[np.ndarray]:
     """Sums of values[i] * base**i before each position of the sorted ``cuts``, in steps of bounded memory."""
     out = [np.zeros(len(x), np.uint64) for x in cuts]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.llm.fingerprints import line_spans, sequence_fingerprints, span_fingerprints, word_spans
+from engagelake.llm.fingerprints import LOWER, NO_LETTER, line_spans, sequence_fingerprints, span_fingerprints, word_spans
 from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
@@ -25,18 +25,14 @@ BITS = 3
 BLOCKS = (13, 13, 13, 13, 12)
 PERCENT = 90
 
-_PLAIN = np.arange(256, dtype=np.uint8)
-_PLAIN[0x41:0x5B] += 0x20
-_BETWEEN = np.array([c < 0x80 and not chr(c).isalpha() for c in range(256)])
-
 
 def _describe(least_words: int):
     """Number, fingerprint and SimHash of each line with enough words."""
 
     def work(data: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
         line_start, _, _ = line_spans(data, offsets)
-        plain = _PLAIN[data]
-        starts, ends, text = word_spans(plain, offsets, _BETWEEN)
+        plain = LOWER[data]
+        starts, ends, text = word_spans(plain, offsets, NO_LETTER)
         words = span_fingerprints(plain, starts, ends)
         newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
         line = np.searchsorted(line_start, starts, side="right")
@@ -131,6 +127,13 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, percent
     return marked.mapInArrow(cut, schema)
 
 
-def text_digest(text: str = "text"):
-    """Lower-case SHA-256 of a text; null counts as empty."""
-    return F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+def with_lines_once(docs: DataFrame) -> DataFrame:
+    """Documents without the lines that another one keeps; those left without any word go.
+
+    All columns stay; ``n_chars``, if there is one, counts the text that is left.
+    """
+    kept = drop_repeated_lines(docs).where(r"n_removed = 0 or rlike(text, '[^\\x20\\x09-\\x0D]')")
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
+    return kept.select(docs.columns)

@@ -17,18 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.llm.fingerprints import blocks, mix, signed, span_fingerprints, windows, word_spans
+from engagelake.llm.fingerprints import LOWER, blocks, mix, signed, span_fingerprints, windows, word_spans
 from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
 SKETCH = 1 << 22
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
     """The sorted distinct n-grams of each text; a shorter text is one n-gram of all its words."""
-    data = _LOWER[data]
+    data = LOWER[data]
     starts, ends, text = word_spans(data, offsets)
     words = span_fingerprints(data, starts, ends)
     at, grams = windows(words, text, size)
@@ -136,6 +134,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
     return both.mapInArrow(probe, "a long, b long")
 
 
+def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The ``group`` of each text with words, by its id and hash, and its number of n-grams ``n``; null for texts without."""
+    sets = saved(gram_sets(docs, size, percent, long_lists(docs, size)), "gram_sets")
+    rows = sets.select(F.explode("lists").alias("gram"), "set", "n")
+    lists = inverted_lists(rows.select("gram", "set", F.col("n").alias("about")))
+    groups = linked_groups(
+        lists,
+        close=lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b),
+        enough=lambda met, a, b: _enough(met, a, b, percent),
+        verify=lambda pairs: _verified(pairs, docs, sets, size, percent),
+    )
+    named = sets.select("doc_id", "hash", "n", "set").join(groups.selectExpr("node set", "component"), "set", "left")
+    return named.select("doc_id", "hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "set")).alias("group"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more over word n-grams.
 
@@ -150,16 +163,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     to the smallest set of their lists, and then only documents that are still
     apart are compared.
     """
-    sets = saved(gram_sets(docs, size, percent, long_lists(docs, size)), "gram_sets")
-    rows = sets.select(F.explode("lists").alias("gram"), "set", "n")
-    lists = inverted_lists(rows.select("gram", "set", F.col("n").alias("about")))
-    groups = linked_groups(
-        lists,
-        close=lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b),
-        enough=lambda met, a, b: _enough(met, a, b, percent),
-        verify=lambda pairs: _verified(pairs, docs, sets, size, percent),
-    )
-    worded = sets.where("n > 0").join(groups.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "n", F.coalesce("component", "set").alias("group"))
-    smallest = worded.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    empty = sets.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
-    return worded.join(smallest, "group").select("doc_id", "n", "component_id").union(empty).withColumnRenamed("n", "n_shingles")
+    groups = saved(document_groups(docs, size, percent), "document_groups")
+    smallest = groups.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    worded = groups.where("n > 0").join(smallest, "group").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return worded.union(groups.where("n = 0").select("doc_id", "n", "doc_id"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies, with all its columns.
+
+    Of repeated rows one stays. Texts without words are no copies and all stay.
+    """
+    groups = saved(document_groups(docs).where("n > 0").select(F.struct(F.col("doc_id").alias("id"), "hash").alias("__key"), "group"), "document_groups")
+    kept = groups.groupBy("group").agg(F.min("__key").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(kept, "group").groupBy("__key", "kept").agg(F.count("*").alias("n"))
+    copies = saved(copies.select("__key", (F.col("__key") != F.col("kept")).alias("gone"), "n").where("gone or n > 1"), "copies")
+    keyed = docs.withColumn("__key", text_key())
+    single = keyed.join(broadcast_if_small(copies.select("__key")), "__key", "left_anti")
+    repeated = keyed.join(broadcast_if_small(copies.where("not gone").select("__key")), "__key", "left_semi").dropDuplicates(["__key"])
+    return single.union(repeated).drop("__key")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagelake.llm import (
     decontamination,
@@ -15,6 +16,7 @@ from engagelake.llm import (
     repeated_passages,
     robust_outliers,
     token_counts,
+    toxicity,
     url_rules,
 )
 from engagelake.llm.tables import documents
@@ -51,7 +53,7 @@ def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
 def lines_kept_once(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses to copies elsewhere, and a digest of the text it keeps."""
     kept = fuzzy_lines.drop_repeated_lines(documents(spark, root))
-    return kept.select("doc_id", "n_lines", "n_removed", fuzzy_lines.text_digest().alias("kept_sha256"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +63,27 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold which benchmark items."""
-    return decontamination.contained_items(documents(spark, root), spark.read.parquet(os.path.join(root, "benchmark.parquet")))
+    return decontamination.contained_items(documents(spark, root), spark.read.parquet(os.path.join(root, "benchmark.parquet"))).drop("key")
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds personal data."""
     return personal_data.find_personal_data(documents(spark, root))
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept from the classifier, to measure it by."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.Classifier:
+    """A classifier that learns from the labelled documents that are not held out."""
+    labels = spark.read.parquet(os.path.join(root, "labels.parquet")).where(~held_out())
+    return toxicity.train(*toxicity.labelled_sample(docs, labels))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is, and whether that is too much for its language."""
+    docs = documents(spark, root).select("doc_id", "lang", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, root))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "rejected")

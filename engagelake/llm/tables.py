@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from engagelake.llm.fingerprints import blocks
 from engagelake.plans.storage import write_then_read
@@ -45,7 +46,7 @@ def text_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def per_block(
-    df: DataFrame, text: str, keep: Iterable[str], schema: str, work: Callable[..., dict[str, object]], aside: Iterable[str] = ()
+    df: DataFrame, text: str, keep: Iterable[str], schema: str | StructType, work: Callable[..., dict[str, object]], aside: Iterable[str] = ()
 ) -> DataFrame:
     """Run ``work`` over blocks of whole texts and return its columns.
 
