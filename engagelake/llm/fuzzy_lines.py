@@ -84,7 +84,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int
     distinct = saved(lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")), "distinct_lines")
     rows = distinct.select(F.explode(F.expr(_block_keys("simhash"))).alias("gram"), F.col("print").alias("set"), F.col("simhash").alias("about"))
     groups = linked_groups(
-        inverted_lists(rows),
+        inverted_lists(rows, order="about"),
         close=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= BITS,
         enough=lambda met, a, b: met > 0,
         verify=lambda pairs: _verified(pairs, docs, distinct, percent),

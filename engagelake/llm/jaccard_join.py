@@ -21,7 +21,7 @@ from engagelake.llm.fingerprints import LOWER, blocks, mix, signed, span_fingerp
 from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
-SKETCH = 1 << 22
+SKETCH = 1 << 26
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -53,13 +53,15 @@ def long_lists(docs: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SKETCH, np.int32)
+        seen, met = np.zeros(SKETCH, np.uint8), 0
         for batch in batches:
             for _, data, offsets in blocks(batch.column(0)):
                 for grams in _grams(data, offsets, size):
-                    seen[grams & np.uint64(SKETCH - 1)] += 1
-        load = seen.sum() / SKETCH
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.flatnonzero(seen > 4 + load + 6 * load**0.5))})
+                    at = grams & np.uint64(SKETCH - 1)
+                    seen[at] += seen[at] < 255
+                    met += len(grams)
+        load = met / SKETCH
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.flatnonzero(seen > 2 + load + 4 * load**0.5))})
 
     found = docs.select(F.col("text").cast("binary")).mapInArrow(count, "bucket long").distinct().toArrow()
     long = np.zeros(SKETCH, bool)
@@ -68,7 +70,8 @@ def long_lists(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _order(grams: np.ndarray, long: np.ndarray) -> np.ndarray:
-    late = long[grams & np.uint64(SKETCH - 1)]
+    at = grams & np.uint64(SKETCH - 1)
+    late = (long[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
     return np.concatenate([grams[~late], grams[late]])
 
 
@@ -80,7 +83,6 @@ def gram_sets(docs: DataFrame, size: int, percent: int, long: np.ndarray) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(long)
 
     def describe(data: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
-        late = np.unpackbits(shared.value).astype(bool)
         sets = _grams(data, offsets, size)
         keys = [_set_key(x) for x in sets]
         lists: list[np.ndarray | None] = []
@@ -89,7 +91,7 @@ def gram_sets(docs: DataFrame, size: int, percent: int, long: np.ndarray) -> Dat
             fresh = key not in met and len(grams) > 0
             met.add(key)
             least = -(-percent * len(grams) // 100)  # no similar document shares fewer
-            lists.append(_order(grams, late)[: len(grams) - least + 1].view(np.int64) if fresh else None)
+            lists.append(_order(grams, shared.value)[: len(grams) - least + 1].view(np.int64) if fresh else None)
         sizes = np.array([len(x) for x in sets], np.int64)
         return {"n": sizes, "set": np.array(keys, np.int64), "lists": pa.array(lists, pa.list_(pa.int64()))}
 

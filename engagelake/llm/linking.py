@@ -57,17 +57,20 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({k: pa.array(v[keep]) for k, v in columns.items()})
 
 
+#: To how many others an item is compared at first.
+FIRST_LINKS = 6
 LISTS = "gram long, set long, about long, hub long, hub_about long, previous long, previous_about long"
 
 
-def inverted_lists(rows: DataFrame) -> DataFrame:
+def inverted_lists(rows: DataFrame, order: str = "set") -> DataFrame:
     """Lists with two different items or more, from rows (gram, set, about), all long.
 
-    ``about`` is a number that helps to compare items. Each member also carries
+    ``about`` is a number that helps to compare items; ordered by it, neighbours in a
+    list are alike in it. Each member also carries
     the first item of its list and the one before it. A task reads its lists as a sorted stream, so the
     length of a list doesn't matter to its memory.
     """
-    ordered = rows.repartition("gram").sortWithinPartitions("gram", "about", "set")
+    ordered = rows.repartition("gram").sortWithinPartitions("gram", order, "set")
     return saved(ordered.mapInArrow(_merge, LISTS), "shared_lists")
 
 
@@ -84,12 +87,17 @@ def linked_groups(
     ``verify`` keeps the true links of a table of pairs (a, b).
     """
 
-    def likely(pairs: DataFrame) -> DataFrame:
+    def likely(pairs: DataFrame, most: int | None = None) -> DataFrame:
         counted = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.first("n").alias("n"), F.first("m").alias("m"))
-        return saved(counted.where(enough(F.col("met"), F.col("n"), F.col("m"))).select("a", "b"), "likely_links")
+        # First comparisons know only some of the lists that a pair shares.
+        counted = counted.where(enough(F.col("met") * (4 if most else 1), F.col("n"), F.col("m")))
+        if most:  # the first comparisons only save later ones; the least items are the same for most of a group
+            least = F.slice(F.array_sort(F.collect_list("b")), 1, most)
+            counted = counted.groupBy("a").agg(least.alias("b")).select("a", F.explode("b").alias("b"))
+        return saved(counted.select("a", "b"), "likely_links")
 
     few = lists.selectExpr("set a", "hub b", "about n", "hub_about m").union(lists.where("previous <> hub").selectExpr("set a", "previous b", "about n", "previous_about m"))
-    links = saved(verify(likely(few.where((F.col("a") != F.col("b")) & close(F.col("n"), F.col("m"))))), "first_links")
+    links = saved(verify(likely(few.where((F.col("a") != F.col("b")) & close(F.col("n"), F.col("m"))), FIRST_LINKS)), "first_links")
     groups = saved(connected_components(links), "first_groups")
 
     member = lists.join(groups.selectExpr("node set", "component"), "set", "left").join(groups.selectExpr("node hub", "component hub_group"), "hub", "left")
@@ -100,4 +108,4 @@ def linked_groups(
     pair = {"a": (F.least, "set"), "b": (F.greatest, "set"), "n": (F.least, "about"), "m": (F.greatest, "about")}
     met = x.join(y, apart & close(F.col("x.about"), F.col("y.about")))
     pairs = likely(met.select(*[f(f"x.{c}", f"y.{c}").alias(name) for name, (f, c) in pair.items()]))
-    return connected_components(links.union(verify(pairs)))
+    return connected_components(groups.selectExpr("node a", "component b").union(verify(pairs)))
