@@ -40,6 +40,9 @@ IPV4_PATTERN = (
     r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\z"
 )
 
+FULL_DATE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[T\s]|$)"
+DECIMAL_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
 
 def col_or_null(name: str | Column) -> Column:
     return F.col(name) if isinstance(name, str) else name
@@ -49,14 +52,16 @@ def iso_instant(text: str | Column) -> Column:
     """ISO-8601 text to a timestamp; honours Z, numeric offsets and fractions.
 
     Empty or unreadable text gives NULL instead of an error (ANSI mode raises on
-    a plain cast).
+    a plain cast), and so does a time without a full date.
     """
-    return col_or_null(text).try_cast("timestamp")
+    text = col_or_null(text)
+    return F.when(text.cast("string").rlike(FULL_DATE), text.try_cast("timestamp"))
 
 
 def lenient_double(text: str | Column) -> Column:
     """Decimal text to a double; NULL for empty, non-numeric, NaN or infinite text."""
-    d = col_or_null(text).try_cast("double")
+    text = col_or_null(text)
+    d = F.when(text.cast("string").rlike(DECIMAL_NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
@@ -87,10 +92,11 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _as_member(doc: Column) -> Column:
-    """The text as the value of a one-member object. The parser must then find
-    the closing brace right after the first JSON value, so any trailing text
-    makes the whole wrapper invalid."""
-    return F.concat(F.lit('{"x":'), doc, F.lit("}"))
+    """The text as the value of a one-member object; NULL unless it is also the
+    one element of an array. Text after the first JSON value can close or extend
+    one of the two wrappers, but never both."""
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    return F.when(alone, F.concat(F.lit('{"x":'), doc, F.lit("}")))
 
 
 def json_array_text(doc: str | Column) -> Column:

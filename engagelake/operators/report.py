@@ -21,10 +21,6 @@ HISTOGRAM_LOW = 0.0
 HISTOGRAM_HIGH = 100.0
 TOP_COUNTRIES = 20
 
-# Exact decimal type for sums behind means, so a mean does not depend on how rows
-# are partitioned or ordered.
-MEAN_DECIMAL = "decimal(38,6)"
-
 DETAIL_COLUMNS = (
     "media_id",
     "visitor_id",
@@ -41,12 +37,6 @@ DETAIL_COLUMNS = (
 )
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values, NULL when there are none."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(MEAN_DECIMAL)).cast("double") / F.count(c)
-
-
 def total(c: str) -> Column:
     """Sum that is 0 rather than NULL over no rows."""
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
@@ -120,7 +110,7 @@ def kpis(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*keys).agg(
         total("play_count").alias("total_plays"),
         F.count_distinct("visitor_id").alias("unique_visitors"),
-        exact_mean("watched_percent").alias("avg_watched_pct"),
+        F.avg("watched_percent").alias("avg_watched_pct"),
         F.count_distinct("media_id").alias("active_videos"),
     )
 
@@ -167,7 +157,7 @@ def video_performance(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     per = rows.filter(F.col("title").isNotNull()).groupBy(*keys, "title").agg(
         total("play_count").alias("plays"),
         F.count_distinct("visitor_id").alias("unique_visitors"),
-        exact_mean("watched_percent").alias("avg_watched_pct"),
+        F.avg("watched_percent").alias("avg_watched_pct"),
     )
     ranked = _ranked(per, keys, [F.desc("plays"), F.asc("title")])
     return ranked.select(*keys, "position", "title", "plays", "unique_visitors", "avg_watched_pct")
@@ -178,7 +168,7 @@ def media_performance(rows: DataFrame, media: DataFrame, keys: Sequence[str] = (
     per = rows.filter(F.col("media_id").isNotNull()).groupBy(*keys, "media_id").agg(
         total("play_count").alias("plays"),
         F.count_distinct("visitor_id").alias("unique_visitors"),
-        exact_mean("watched_percent").alias("avg_watched_pct"),
+        F.avg("watched_percent").alias("avg_watched_pct"),
     )
     titled = per.join(media.select("media_id", "title"), "media_id", "left")
     ranked = _ranked(titled, keys, [F.desc("plays"), F.asc("media_id")])
@@ -335,22 +325,27 @@ def data_presence(sel_rows: DataFrame, selections: DataFrame) -> DataFrame:
     return out.select("selection_id", "has_rows", "has_dated_rows", "has_viewers")
 
 
-def approx_unique_visitors(rows: DataFrame, keys: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors; 1% relative standard error."""
-    return rows.groupBy(*keys).agg(F.approx_count_distinct("visitor_id", rsd).cast("double").alias("est_unique_visitors"))
+def estimated_visitors() -> Column:
+    """Distinct visitors from a sketch of 2**14 registers: about 1% standard error, and near exact for small groups."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", 14)).cast("double")
+
+
+def approx_unique_visitors(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """HyperLogLog estimate of distinct visitors."""
+    return rows.groupBy(*keys).agg(estimated_visitors().alias("est_unique_visitors"))
 
 
-def approx_daily_visitors(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_visitors(rows: DataFrame) -> DataFrame:
     dated = rows.filter(F.col("date").isNotNull()).withColumn("day", utc_day("date"))
     return dated.groupBy("day").agg(
         total("play_count").alias("plays"),
-        F.approx_count_distinct("visitor_id", rsd).cast("double").alias("est_unique_visitors"),
+        estimated_visitors().alias("est_unique_visitors"),
     )
 
 
-def approx_visitors_by_country(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_visitors_by_country(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("country").isNotNull()).groupBy("country").agg(
-        F.approx_count_distinct("visitor_id", rsd).cast("double").alias("est_unique_visitors")
+        estimated_visitors().alias("est_unique_visitors")
     )
 
 

@@ -2,8 +2,7 @@
 
 Each constant states in plain SQL what the matching job returns, over the raw
 tables registered as views under their own names. Tests run both and compare.
-Times are read as instants and shown as naive UTC timestamps; means are taken
-from an exact decimal sum so both engines agree to the last bit.
+Times are read as instants and shown as naive UTC timestamps.
 """
 
 from __future__ import annotations
@@ -50,7 +49,7 @@ WITH conformed AS (
 )
 """
 
-MEAN = "CAST(SUM(CAST(watched_percent AS DECIMAL(38,6))) AS DOUBLE) / COUNT(watched_percent)"
+MEAN = "AVG(watched_percent)"
 DAY = "CAST(date AS DATE)"
 
 CONFORM_EVENTS_SQL = STAR_CTES + """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.functions.columns import EPOCH_TEXT, UNKNOWN_TITLE, iso_instant, json_array_text, json_is_object
+from engagelake.functions.columns import EPOCH_TEXT, STRICT_JSON, UNKNOWN_TITLE, iso_instant, json_array_text, json_is_object
 
 PAGE_SIZE = 100
 JSON_CONTENT_TYPE = "application/json"
@@ -90,7 +90,7 @@ def decode_pages(kept: DataFrame) -> DataFrame:
         "requested_at",
         F.posexplode(json_array_text("body")).alias("_pos", "raw_event"),
     )
-    parsed = elems.withColumn("_e", F.from_json("raw_event", EVENT_SCHEMA))
+    parsed = elems.withColumn("_e", F.from_json("raw_event", EVENT_SCHEMA, STRICT_JSON))
     return parsed.select(
         "response_id",
         (F.col("_pos") + 1).cast("int").alias("position"),

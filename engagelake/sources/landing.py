@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelake.functions.columns import json_array_text, json_is_object
+from engagelake.functions.columns import STRICT_JSON, json_array_text, json_is_object
 from engagelake.plans.storage import path_exists
 
 LANDED_TEXT_FIELDS = (
@@ -67,7 +67,7 @@ def _lines(content: Column) -> Column:
 
 
 def _event_columns(raw: Column) -> list[Column]:
-    parsed = F.from_json(raw, _EVENT_SCHEMA)
+    parsed = F.from_json(raw, _EVENT_SCHEMA, STRICT_JSON)
     return [parsed.getField(f).alias(f) for f in LANDED_TEXT_FIELDS] + [
         parsed.getField("percent_viewed").alias("percent_viewed"),
         parsed.getField("extracted_at").alias("extracted_at"),
@@ -190,7 +190,8 @@ def files_from_text(raw: DataFrame, root: str) -> DataFrame:
     percent-escapes decoded on both sides, so a root given as ``/data/x``,
     ``file:/data/x`` or ``hdfs://nn/data/x`` yields the same relative paths.
     """
-    full = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, ""))
+    plain = F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, "")
+    full = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))  # a plus in a path is no space
     prefix = re.sub(URI_PREFIX, "", root).rstrip("/") + "/"
     rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
     out = raw.select(rel.alias("file_path"), F.col("value").alias("content"))

@@ -125,8 +125,8 @@ class _Paced:
             resp = fn()
             if resp.status not in RETRY_STATUSES or attempt >= self.limit.max_retries:
                 return resp
-            delay = resp.retry_after if resp.retry_after is not None else self.limit.backoff * (2**attempt)
-            time.sleep(min(delay, self.limit.max_backoff))
+            delay = resp.retry_after if resp.retry_after is not None else min(self.limit.backoff * 2**attempt, self.limit.max_backoff)
+            time.sleep(delay)
             attempt += 1
 
 

@@ -29,6 +29,10 @@ from engagelake.sources import api_pages as P
 from engagelake.sources.landing import files_from_text, landing_quarantine, landing_scan
 from engagelake.streaming.sinks import latest_per_key, read_batches, write_batch
 
+# A file stream ignores files this much older than the newest it has seen. A
+# century before any of them, no file is too old to arrive.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -84,7 +88,7 @@ def bronze_stream_append(
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -109,7 +113,7 @@ def read_bronze(spark: SparkSession, output: str, schema: StructType) -> DataFra
 
 
 def _landed_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -238,7 +242,7 @@ def page_ingest_stream(
     batch id. A replayed batch reads only earlier batches' marks, so it lands
     the same rows again and replaces them.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(paths.source)
