@@ -4,6 +4,8 @@ Lines are compared by their words, without case, digits or punctuation. Each get
 SimHash: similar lines differ in few of its 64 bits. Cut into five blocks, two
 hashes that differ in at most three bits agree on two whole blocks at least, so
 joining on pairs of blocks finds them all. An edit distance settles each candidate.
+A changed word moves more bits in a short line than in a long one, so short lines
+are mostly matched when they differ in case, digits or punctuation alone.
 """
 
 from __future__ import annotations
