@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from engagelake.plans import ingest_jobs, landing_jobs, report_export, report_jobs, star_jobs, upserts
+from engagelake.plans import ingest_jobs, insight_jobs, landing_jobs, refresh, report_export, report_jobs, star_jobs, upserts
 
-MODULES = (report_jobs, report_export, star_jobs, landing_jobs, ingest_jobs, upserts)
+MODULES = (report_jobs, report_export, star_jobs, landing_jobs, ingest_jobs, upserts, insight_jobs, refresh)
 
 
 def jobs() -> dict:

@@ -111,3 +111,12 @@ def json_is_object(doc: str | Column) -> Column:
     doc = col_or_null(doc)
     parsed = F.from_json(_as_member(doc), "x string", STRICT_JSON).getField("x")
     return F.coalesce(F.ltrim(doc).startswith(F.lit("{")) & parsed.isNotNull(), F.lit(False))
+
+
+def is_json(doc: str | Column) -> Column:
+    """True when the whole text is exactly one strict JSON value of any kind."""
+    doc = col_or_null(doc)
+    member = _as_member(doc)
+    parsed = F.from_json(member, "x string", STRICT_JSON).getField("x")
+    null = F.regexp_replace(doc, r"\s", "") == F.lit("null")
+    return F.coalesce((F.size(F.json_object_keys(member)) == 1) & (parsed.isNotNull() | null), F.lit(False))

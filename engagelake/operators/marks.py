@@ -58,9 +58,9 @@ def new_events_since_mark(timed: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def attach_titles(events: DataFrame, titles: DataFrame) -> DataFrame:
-    """Title per event's media id; the placeholder when a media id has no lookup."""
-    t = titles.select("media_id", F.col("title").alias("_title"))
-    joined = events.join(t, "media_id", "left")
+    """Title per event's media id, and per run where ``titles`` has runs; the placeholder without a lookup."""
+    keys = [c for c in ("run_id", "media_id") if c in titles.columns]
+    joined = events.join(titles.select(*keys, F.col("title").alias("_title")), keys, "left")
     return joined.withColumn("media_name", F.coalesce(F.col("_title"), F.lit(UNKNOWN_TITLE))).drop("_title")
 
 
@@ -114,7 +114,7 @@ def ingest_freshness(media_ids: DataFrame, marks: DataFrame, timed: DataFrame, n
     )
 
 
-def replay_runs(timed: DataFrame, fetches: DataFrame, initial: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay_runs(timed: DataFrame, fetches: DataFrame, initial: DataFrame, lookback_days: int = 0) -> tuple[DataFrame, DataFrame]:
     """Apply fetch runs in start order, each using the marks earlier runs committed.
 
     A mark only ever moves to the greatest landed time of a cleanly ended fetch,
@@ -125,7 +125,9 @@ def replay_runs(timed: DataFrame, fetches: DataFrame, initial: DataFrame) -> tup
 
     ``timed`` holds decoded events with ``run_id``, ``media_id``, ``event_time``;
     ``fetches`` has ``run_id``, ``media_id``, ``ended_cleanly``, ``run_start``;
-    ``initial`` has ``media_id``, ``mark``. Returns (landed events, commits).
+    ``initial`` has ``media_id``, ``mark``. Returns (landed events, commits). Events
+    up to ``lookback_days`` older than the mark land too (again, if they had before),
+    so late ones aren't lost; a mark never moves back.
     """
     latest = timed.filter(F.col("event_time").isNotNull()).groupBy("run_id", "media_id").agg(
         F.max("event_time").alias("_max_t")
@@ -136,10 +138,11 @@ def replay_runs(timed: DataFrame, fetches: DataFrame, initial: DataFrame) -> tup
     w = Window.partitionBy("media_id").orderBy("run_start", "run_id").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.max(F.when(F.col("ended_cleanly"), F.col("_max_t"))).over(w)
     per_fetch = per_fetch.withColumn("mark_in_force", F.coalesce(F.greatest(F.col("_init"), earlier), epoch()))
-    in_force = per_fetch.select("run_id", "media_id", "mark_in_force")
+    after = F.greatest(epoch(), F.col("mark_in_force") - F.make_dt_interval(F.lit(lookback_days)))
+    in_force = per_fetch.select("run_id", "media_id", after.alias("_after"))
     landed = timed.join(in_force, ["run_id", "media_id"], "inner").filter(
-        F.col("event_time").isNotNull() & (F.col("event_time") > F.col("mark_in_force"))
-    )
+        F.col("event_time").isNotNull() & (F.col("event_time") > F.col("_after"))
+    ).drop("_after")
     commits = per_fetch.filter(
         F.col("ended_cleanly") & F.col("_max_t").isNotNull() & (F.col("_max_t") > F.col("mark_in_force"))
     ).select("run_id", "media_id", F.col("_max_t").alias("mark"), "run_start")

@@ -190,7 +190,7 @@ WITH files AS (
 ), quarantine AS (
   SELECT file_path, CAST(NULL AS INTEGER) AS position, load_date, content AS corrupt_record
   FROM docs d JOIN wrapped w USING (file_path) WHERE trim(content) <> ''
-    AND NOT coalesce(d.doc_type = 'ARRAY' OR w.has_events, FALSE)
+    AND NOT json_valid(content)
   UNION ALL SELECT * FROM bad_lines
 )
 """
@@ -206,6 +206,7 @@ SELECT f.file_path,
             WHEN d.doc_type = 'ARRAY' THEN (CASE WHEN json_array_length(f.content) = 0 THEN 'empty' ELSE 'array' END)
             WHEN d.doc_type = 'ARRAY' THEN 'array'
             WHEN w.has_events THEN 'wrapped'
+            WHEN json_valid(f.content) THEN 'other'
             ELSE 'corrupt' END AS format,
        CAST(coalesce(e.n, 0) AS BIGINT) AS events,
        CAST(coalesce(q.n, 0) AS BIGINT) AS quarantined

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from engagelake.operators.conform import CONFORM_FIELDS, conform_events, silver_events
 from engagelake.operators.star import FACT_COLUMNS, dim_media, dim_visitor, fact_media_engagement
-from engagelake.plans.storage import replace_table, write_then_read
+from engagelake.plans.storage import remove_own, replace_table, write_then_read
+from engagelake.session import run_folder
 from engagelake.sources.landing import field_presence, landing_quarantine, landing_scan
 
 
@@ -66,3 +67,20 @@ def medallion_from_files(spark: SparkSession, files: DataFrame, root: str, run_t
     bronze = _write_and_read(spark, landing_scan(files).withColumn("bronze_ingested_at", _stamp(run_ts)), paths.bronze)
     present = field_presence(bronze, tuple(src for src, _ in CONFORM_FIELDS))
     return refine(spark, bronze, paths, present, run_ts)
+
+
+def erase_visitors(spark: SparkSession, root: str, keys: list[str], run_ts: Column | None = None) -> None:
+    """Remove visitors from every layer under ``root``, as if their events had never landed.
+
+    Keys match without regard to the case of A to Z; rows without a key stay. The
+    bronze rows that remain are copied aside before they replace the stored ones,
+    and silver and gold are refined from them again. The copy is then deleted.
+    """
+    paths = LayerPaths(root)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    fold = str.maketrans(upper, lower)
+    erased = F.translate("visitor_key", upper, lower).isin([k.translate(fold) for k in keys])
+    aside = run_folder(spark, "erasure")
+    kept = write_then_read(spark, spark.read.parquet(paths.bronze).where(~F.coalesce(erased, F.lit(False))), aside)
+    refine(spark, write_then_read(spark, kept, paths.bronze), paths, None, run_ts)
+    remove_own(spark, aside)

@@ -30,6 +30,13 @@ from engagelake.session import configure
 from engagelake.sources.tables import landed_events
 
 
+#: The fact as written, partitioned by day.
+FACT_LAYER = (
+    "surrogate_key string, media_id string, visitor_id string, date timestamp, play_count long, play_rate double, "
+    "total_watch_time long, watched_percent double, event_day date"
+)
+
+
 @dataclass(frozen=True)
 class Star:
     silver: DataFrame
@@ -74,7 +81,7 @@ def star_from_layers(spark: SparkSession, root: str) -> Star:
     silver = spark.read.parquet(os.path.join(root, "silver"))
     media = spark.read.parquet(os.path.join(root, "dim_media"))
     visitors = spark.read.parquet(os.path.join(root, "dim_visitor"))
-    fact = spark.read.parquet(os.path.join(root, "fact_media_engagement"))
+    fact = spark.read.schema(FACT_LAYER).parquet(os.path.join(root, "fact_media_engagement"))
     return Star(
         silver,
         media.select(lookup_key("media_id", MEDIA_KEY), "*"),
@@ -83,11 +90,16 @@ def star_from_layers(spark: SparkSession, root: str) -> Star:
     )
 
 
-def day_range(star: Star, first_day: str, last_day: str) -> DataFrame:
-    """Enriched rows of an inclusive day range; on written layers the bounds
-    reach the fact scan as partition filters."""
+def fact_in_days(star: Star, first_day: str, last_day: str) -> DataFrame:
+    """Fact rows of an inclusive day range; on written layers the bounds reach
+    the scan as partition filters."""
+    first, last = (F.lit(d).cast("date") for d in (first_day, last_day))
     fact = star.fact
     if "event_day" in fact.columns:
-        fact = fact.filter(F.col("event_day").between(first_day, last_day))
-    fact = fact.filter(F.to_date("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    return enriched_engagement(fact.select(*FACT_COLUMNS), star.media_lookup, star.visitor_lookup)
+        fact = fact.filter(F.col("event_day").between(first, last))
+    return fact.filter(F.to_date("date").between(first, last)).select(*FACT_COLUMNS)
+
+
+def day_range(star: Star, first_day: str, last_day: str) -> DataFrame:
+    """Enriched rows of an inclusive day range."""
+    return enriched_engagement(fact_in_days(star, first_day, last_day), star.media_lookup, star.visitor_lookup)

@@ -8,7 +8,7 @@ page) carry events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagelake.functions.columns import EPOCH_TEXT, STRICT_JSON, UNKNOWN_TITLE, iso_instant, json_array_text, json_is_object
@@ -122,9 +122,8 @@ def event_time_resolution(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("time_text", text).withColumn("event_time", iso_instant("time_text"))
 
 
-def media_titles(lookups: DataFrame) -> DataFrame:
-    """Title per looked-up media id: the body's top-level string ``name`` of a good
-    JSON response, else the unknown-title placeholder."""
+def lookup_title() -> Column:
+    """The title a media lookup gives: the top-level string ``name`` of a good JSON response, else NULL."""
     doc = F.try_parse_json(F.col("body"))
     name = F.try_variant_get(doc, "$.name", "variant")
     is_text = F.schema_of_variant(name) == F.lit("STRING")
@@ -134,8 +133,20 @@ def media_titles(lookups: DataFrame) -> DataFrame:
         & json_is_object(F.col("body"))
         & F.coalesce(is_text, F.lit(False))
     )
-    title = F.when(ok, F.try_variant_get(doc, "$.name", "string")).otherwise(F.lit(UNKNOWN_TITLE))
-    return lookups.select("media_id", title.alias("title"))
+    return F.when(ok, F.try_variant_get(doc, "$.name", "string"))
+
+
+def media_titles(lookups: DataFrame) -> DataFrame:
+    """Title per looked-up media id, or the unknown-title placeholder."""
+    return lookups.select("media_id", F.coalesce(lookup_title(), F.lit(UNKNOWN_TITLE)).alias("title"))
+
+
+def run_titles(lookups: DataFrame) -> DataFrame:
+    """Title per fetch run and media id: that of the run's last lookup to give one, or the placeholder."""
+    title = lookup_title()
+    last = F.max_by("title", F.when(F.col("title").isNotNull(), F.struct("looked_up_at", "lookup_id")))
+    per = lookups.withColumn("title", title).groupBy("run_id", "media_id").agg(last.alias("title"))
+    return per.select("run_id", "media_id", F.coalesce("title", F.lit(UNKNOWN_TITLE)).alias("title"))
 
 
 def run_starts(pages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelake.functions.columns import STRICT_JSON, json_array_text, json_is_object
+from engagelake.functions.columns import STRICT_JSON, is_json, json_array_text, json_is_object
 from engagelake.plans.storage import path_exists
 
 LANDED_TEXT_FIELDS = (
@@ -101,7 +101,7 @@ def landing_scan(files: DataFrame) -> DataFrame:
 def landing_quarantine(files: DataFrame) -> DataFrame:
     """Unparseable units: a whole document (position NULL) or one '.jsonl' line."""
     content = F.col("content")
-    bad_docs = files.filter(~_is_lines() & ~_blank(content) & _document_events(content).isNull()).select(
+    bad_docs = files.filter(~_is_lines() & ~_blank(content) & ~is_json(content)).select(
         "file_path", F.lit(None).cast("int").alias("position"), "load_date", content.alias("corrupt_record")
     )
     bad_lines = (
@@ -124,6 +124,7 @@ def bronze_file_audit(files: DataFrame) -> DataFrame:
         F.when(_blank(content), F.lit("empty"))
         .when(json_array_text(content).isNotNull(), F.when(F.size(elems) == 0, F.lit("empty")).otherwise(F.lit("array")))
         .when(elems.isNotNull(), F.lit("wrapped"))
+        .when(is_json(content), F.lit("other"))
         .otherwise(F.lit("corrupt"))
     )
     fmt = F.when(_is_lines(), F.lit("lines")).otherwise(doc_format)

@@ -10,6 +10,7 @@ RAW_TABLES = (
     "landed_events",
     "api_pages",
     "media_lookups",
+    "title_lookups",
     "ingest_marks",
     "landing_files",
     "report_selections",
@@ -33,6 +34,10 @@ def media_lookups(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "media_lookups")
 
 
+def title_lookups(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "title_lookups")
+
+
 def ingest_marks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ingest_marks")
 

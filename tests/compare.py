@@ -13,6 +13,7 @@ TABLES = (
     "landed_events",
     "api_pages",
     "media_lookups",
+    "title_lookups",
     "ingest_marks",
     "landing_files",
     "report_selections",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, rows_of_spark, rows_of_sql
 
-from engagelake.plans import ingest_jobs, ingest_sql, landing_jobs, report_export, report_jobs, report_sql
+from engagelake.plans import ingest_jobs, ingest_sql, insight_jobs, insight_sql, landing_jobs, refresh, report_export, report_jobs, report_sql
 from engagelake.plans import star_jobs, upserts
 
 CASES = [
@@ -68,6 +68,13 @@ CASES = [
     (landing_jobs.landing_quarantine, ingest_sql.LANDING_QUARANTINE_SQL),
     (landing_jobs.bronze_file_audit, ingest_sql.BRONZE_FILE_AUDIT_SQL),
     (landing_jobs.unknown_field_report, ingest_sql.UNKNOWN_FIELD_REPORT_SQL),
+    (insight_jobs.related_videos, insight_sql.RELATED_VIDEOS_SQL),
+    (insight_jobs.visitor_retention, insight_sql.VISITOR_RETENTION_SQL),
+    (insight_jobs.kpi_history, insight_sql.KPI_HISTORY_SQL),
+    (insight_jobs.dim_media_history, insight_sql.DIM_MEDIA_HISTORY_SQL),
+    (insight_jobs.report_day_range, insight_sql.REPORT_DAY_RANGE_SQL),
+    (insight_jobs.visitor_erasure, insight_sql.VISITOR_ERASURE_SQL),
+    (refresh.daily_refresh, insight_sql.DAILY_REFRESH_SQL),
     (landing_jobs.medallion_from_files, ingest_sql.MEDALLION_FROM_FILES_SQL),
 ]
 
