@@ -6,6 +6,9 @@ a document's T - 1 longest lists aside, merges the other, short ones to find who
 else is in any of them, and probes the long lists only for those candidates. Here
 a shuffle by n-gram sorts and merges the short lists of all documents at once,
 and binary search in a candidate's sorted n-grams probes the long ones.
+
+Each set also has a bitmap of parities. Two sets differ in at least as many n-grams
+as their bitmaps in bits, which rules most pairs of a large group out unprobed.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
 SKETCH = 1 << 26
+PARITIES = 512
+PARITY_FIELDS = [f"p{i}" for i in range(PARITIES // 64)]
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -69,16 +74,29 @@ def long_lists(docs: DataFrame, size: int) -> np.ndarray:
     return np.packbits(long)
 
 
-def _order(grams: np.ndarray, long: np.ndarray) -> np.ndarray:
+def _in_long_lists(grams: np.ndarray, long: np.ndarray) -> np.ndarray:
     at = grams & np.uint64(SKETCH - 1)
-    late = (long[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
-    return np.concatenate([grams[~late], grams[late]])
+    return (long[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
+
+
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """For each of PARITIES buckets, whether it holds an odd number of the n-grams; packed in 64-bit integers."""
+    counts = np.bincount(((grams >> np.uint64(32)) & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_overlap(x: str, y: str, percent: int) -> Column:
+    """Whether the bitmaps of rows x and y leave room for the overlap."""
+    differ = " + ".join(f"bit_count({x}.parities.{p} ^ {y}.parities.{p})" for p in PARITY_FIELDS)
+    return F.expr(f"({differ}) * {100 + percent}L <= ({x}.about + {y}.about) * {100 - percent}L")
 
 
 def gram_sets(docs: DataFrame, size: int, percent: int, long: np.ndarray) -> DataFrame:
-    """One row for each text: how many n-grams it has, a key of the set, and its short lists.
+    """One row for each text: how many n-grams it has, a key of the set, its short lists and its parities.
 
-    Texts of a block with the same set send their lists once.
+    Texts of a block with the same set send their lists once. ``rank`` is lowest for
+    sets with the largest share of n-grams in long lists: of a group of near copies,
+    those that were changed least, and so are like most others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(long)
 
@@ -86,17 +104,24 @@ def gram_sets(docs: DataFrame, size: int, percent: int, long: np.ndarray) -> Dat
         sets = _grams(data, offsets, size)
         keys = [_set_key(x) for x in sets]
         lists: list[np.ndarray | None] = []
+        ranks, parities = np.zeros(len(sets), np.int64), np.zeros((len(sets), len(PARITY_FIELDS)), np.int64)
         met: set[int] = set()
-        for key, grams in zip(keys, sets, strict=True):
-            fresh = key not in met and len(grams) > 0
+        for i, (key, grams) in enumerate(zip(keys, sets, strict=True)):
+            if key in met or not len(grams):
+                lists.append(None)
+                continue
             met.add(key)
+            late = _in_long_lists(grams, shared.value)
             least = -(-percent * len(grams) // 100)  # no similar document shares fewer
-            lists.append(_order(grams, shared.value)[: len(grams) - least + 1].view(np.int64) if fresh else None)
+            lists.append(np.concatenate([grams[~late], grams[late]])[: len(grams) - least + 1].view(np.int64))
+            ranks[i], parities[i] = -1000 * int(late.sum()) // len(grams), _parities(grams)
         sizes = np.array([len(x) for x in sets], np.int64)
-        return {"n": sizes, "set": np.array(keys, np.int64), "lists": pa.array(lists, pa.list_(pa.int64()))}
+        packed = pa.StructArray.from_arrays([pa.array(x) for x in parities.T.copy()], PARITY_FIELDS)
+        return {"n": sizes, "set": np.array(keys, np.int64), "lists": pa.array(lists, pa.list_(pa.int64())), "rank": ranks, "parities": packed}
 
     keyed = docs.withColumn("hash", F.xxhash64("text"))
-    return per_block(keyed, "text", ["doc_id", "hash"], "doc_id long, hash long, n long, set long, lists array<long>", describe)
+    schema = f"doc_id long, hash long, n long, set long, lists array<long>, rank long, parities struct<{', '.join(f'{p}: long' for p in PARITY_FIELDS)}>"
+    return per_block(keyed, "text", ["doc_id", "hash"], schema, describe)
 
 
 def _enough(count: Column, a: Column, b: Column, percent: int) -> Column:
@@ -139,13 +164,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
 def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The ``group`` of each text with words, by its id and hash, and its number of n-grams ``n``; null for texts without."""
     sets = saved(gram_sets(docs, size, percent, long_lists(docs, size)), "gram_sets")
-    rows = sets.select(F.explode("lists").alias("gram"), "set", "n")
-    lists = inverted_lists(rows.select("gram", "set", F.col("n").alias("about")))
+    rows = sets.select(F.explode("lists").alias("gram"), "set", F.col("n").alias("about"), "rank")
+    lists = inverted_lists(rows, order="rank")
     groups = linked_groups(
         lists,
         close=lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b),
         enough=lambda met, a, b: _enough(met, a, b, percent),
         verify=lambda pairs: _verified(pairs, docs, sets, size, percent),
+        details=sets.where("lists is not null").select("set", "parities").dropDuplicates(["set"]),
+        possible=lambda x, y: _may_overlap(x, y, percent),
     )
     named = sets.select("doc_id", "hash", "n", "set").join(groups.selectExpr("node set", "component"), "set", "left")
     return named.select("doc_id", "hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "set")).alias("group"))

@@ -65,8 +65,9 @@ LISTS = "gram long, set long, about long, hub long, hub_about long, previous lon
 def inverted_lists(rows: DataFrame, order: str = "set") -> DataFrame:
     """Lists with two different items or more, from rows (gram, set, about), all long.
 
-    ``about`` is a number that helps to compare items; ordered by it, neighbours in a
-    list are alike in it. Each member also carries
+    ``about`` is a number that helps to compare items. ``order`` names the column that
+    sorts each list, with one value for each item; good orders put an item first that
+    is like most others, or like items next to each other. Each member also carries
     the first item of its list and the one before it. A task reads its lists as a sorted stream, so the
     length of a list doesn't matter to its memory.
     """
@@ -79,21 +80,25 @@ def linked_groups(
     close: Callable[[Column, Column], Column],
     enough: Callable[[Column, Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
+    details: DataFrame | None = None,
+    possible: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
     """Connected groups of items, as ``node`` and ``component``; items without links are absent.
 
     ``close(a, b)`` rules a pair out by what is known about both; ``enough(met, a, b)``
     does so by the number of lists they share. Both must be symmetric in a and b.
-    ``verify`` keeps the true links of a table of pairs (a, b).
+    ``verify`` keeps the true links of a table of pairs (a, b). ``details`` may hold
+    more columns about each ``set``; ``possible(x, y)`` rules out pairs by the details
+    and ``about`` of the rows aliased x and y.
     """
 
     def likely(pairs: DataFrame, most: int | None = None) -> DataFrame:
         counted = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.first("n").alias("n"), F.first("m").alias("m"))
         # First comparisons know only some of the lists that a pair shares.
         counted = counted.where(enough(F.col("met") * (4 if most else 1), F.col("n"), F.col("m")))
-        if most:  # the first comparisons only save later ones; the least items are the same for most of a group
-            least = F.slice(F.array_sort(F.collect_list("b")), 1, most)
-            counted = counted.groupBy("a").agg(least.alias("b")).select("a", F.explode("b").alias("b"))
+        if most:  # the first comparisons only save later ones
+            best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("met")).alias("met"), "b"))), 1, most)
+            counted = counted.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
         return saved(counted.select("a", "b"), "likely_links")
 
     few = lists.selectExpr("set a", "hub b", "about n", "hub_about m").union(lists.where("previous <> hub").selectExpr("set a", "previous b", "about n", "previous_about m"))
@@ -103,9 +108,13 @@ def linked_groups(
     member = lists.join(groups.selectExpr("node set", "component"), "set", "left").join(groups.selectExpr("node hub", "component hub_group"), "hub", "left")
     member = member.select("gram", "set", "about", F.coalesce("component", "set").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"))
     member = saved(member.withColumn("outside", F.col("group") != F.col("hub_group")).drop("hub_group"), "list_members")
+    if details is not None:  # only lists that still join different groups need them
+        member = member.join(member.where("outside").select("gram").distinct(), "gram", "left_semi")
+        member = saved(member.join(details, "set"), "open_lists")
     x, y = member.where("outside").alias("x"), member.alias("y")
     apart = (F.col("x.gram") == F.col("y.gram")) & F.expr("x.group <> y.group and (not y.outside or x.set < y.set)")
     pair = {"a": (F.least, "set"), "b": (F.greatest, "set"), "n": (F.least, "about"), "m": (F.greatest, "about")}
-    met = x.join(y, apart & close(F.col("x.about"), F.col("y.about")))
+    apart = apart & close(F.col("x.about"), F.col("y.about"))
+    met = x.join(y, apart & possible("x", "y") if possible else apart)
     pairs = likely(met.select(*[f(f"x.{c}", f"y.{c}").alias(name) for name, (f, c) in pair.items()]))
     return connected_components(groups.selectExpr("node a", "component b").union(verify(pairs)))
