@@ -5,7 +5,8 @@ each task reads its media ids' pages in order with ``mapInPandas`` and stops a
 media id at its first bad, empty or short page, as a sequential reader would.
 Within a task requests are spaced by a minimum interval, and rate-limit or
 unavailable answers (429, 503) are retried with exponential backoff, honouring
-``Retry-After``. Responses are returned as rows, so validation, cutoff and
+``Retry-After``. So are timeouts and broken connections; a media id whose last row
+has status 0 got no answer in the end, and its later pages are missing. Responses are returned as rows, so validation, cutoff and
 decoding are the same Spark plans as for recorded pages.
 
 The transport is pluggable: ``HttpTransport`` talks to the API with a bearer
@@ -17,6 +18,7 @@ callers should write the result once and read it back rather than recompute.
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
 import time
@@ -34,7 +36,9 @@ from engagelake.sources.api_pages import JSON_CONTENT_TYPE, PAGE_SIZE
 PAGE_SCHEMA = "media_id string, page int, status int, content_type string, body string, requested_at timestamp"
 LOOKUP_SCHEMA = "media_id string, status int, content_type string, body string, looked_up_at timestamp"
 
-RETRY_STATUSES = (429, 503)
+#: The status of a request that timed out or lost its connection.
+NO_ANSWER = 0
+RETRY_STATUSES = (NO_ANSWER, 429, 503)
 
 
 @dataclass(frozen=True)
@@ -46,18 +50,39 @@ class Response:
 
 
 class HttpTransport:
-    """HTTPS client for the events and media endpoints, with timeouts."""
-
-    def __init__(self, base_url: str, token_env: str, api_version: str | None = None, timeout: float = 30.0):
+    """HTTPS client for the events and media endpoints, with timeouts.
+
+    ``media_path`` holds ``{media_id}``. ``api_version`` is sent in ``version_header``.
+    """
+
+    def __init__(
+        self,
+        base_url: str,
+        token_env: str,
+        api_version: str | None = None,
+        timeout: float = 30.0,
+        version_header: str = "X-Api-Version",
+        events_path: str = "/stats/events",
+        media_path: str = "/medias/{media_id}.json",
+    ):
         self.base_url = base_url.rstrip("/")
         self.token_env = token_env
         self.api_version = api_version
         self.timeout = timeout
+        self.version_header = version_header
+        self.events_path = events_path
+        self.media_path = media_path
 
     def _get(self, url: str) -> Response:
+        try:
+            return self._answer(url)
+        except (urllib.error.URLError, TimeoutError, ConnectionError, http.client.HTTPException):
+            return Response(NO_ANSWER, None, None)
+
+    def _answer(self, url: str) -> Response:
         headers = {"Authorization": f"Bearer {os.environ.get(self.token_env, '')}"}
         if self.api_version:
-            headers["X-Api-Version"] = self.api_version
+            headers[self.version_header] = self.api_version
         req = urllib.request.Request(url, headers=headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -70,10 +95,10 @@ class HttpTransport:
 
     def events_page(self, media_id: str, page: int, per_page: int) -> Response:
         q = urllib.parse.urlencode({"media_id": media_id, "page": page, "per_page": per_page})
-        return self._get(f"{self.base_url}/stats/events?{q}")
+        return self._get(f"{self.base_url}{self.events_path}?{q}")
 
     def media(self, media_id: str) -> Response:
-        return self._get(f"{self.base_url}/medias/{urllib.parse.quote(media_id)}.json")
+        return self._get(self.base_url + self.media_path.format(media_id=urllib.parse.quote(media_id)))
 
 
 class ReplayTransport:
