@@ -1,68 +1,94 @@
 """Keeping one copy of lines that many documents share, exactly or nearly.
 
-Lines are compared by their words, without case, digits or punctuation. Each gets a
-SimHash: similar lines differ in few of its 64 bits. Cut into five blocks, two
-hashes that differ in at most three bits agree on two whole blocks at least, so
-joining on pairs of blocks finds them all. An edit distance settles each candidate.
-A changed word moves more bits in a short line than in a long one, so short lines
-are mostly matched when they differ in case, digits or punctuation alone.
+Lines are compared by their words, without case, digits or punctuation. Similar
+lines share most of their runs of a few letters, so they are likely to agree on the
+smallest hashes of those runs (MinHash). Each line has many keys of two or five
+such hashes; lines that share a key are candidates, and an edit distance settles
+each. An edit spoils more of a short line's runs, so short lines have shorter runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.llm.fingerprints import LOWER, NO_LETTER, line_spans, sequence_fingerprints, span_fingerprints, word_spans
+from engagelake.llm.fingerprints import LOWER, NO_LETTER, line_spans, mix, sequence_fingerprints, span_fingerprints, word_spans
 from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
 LEAST_WORDS = 5
-BITS = 3
-BLOCKS = (13, 13, 13, 13, 12)
 PERCENT = 90
+KEYS = 28
+#: By length in characters (least, most): bytes in a run, and hashes in a key. Two similar lines always have one range in common.
+RUNS = ((10, 44, 2, 5), (40, 1 << 62, 8, 2))
+_ODD = mix(np.arange(1, 5 * KEYS + 1)).astype(np.uint32) | np.uint32(1)
+
+
+def _min_hash_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, hashes: int) -> np.ndarray:
+    """KEYS keys for each span, each made of the least values of a few hashes over its runs of ``size`` bytes."""
+    counts = np.maximum(ends - starts - size + 1, 1)
+    first = np.cumsum(counts) - counts
+    runs = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    runs = runs[np.repeat(starts - first, counts) + np.arange(counts.sum())] & np.uint64((1 << 8 * size) - 1)
+    runs = (mix(runs) >> np.uint64(32)).astype(np.uint32)
+    keys, hashed = np.empty((len(starts), KEYS), np.uint64), np.empty_like(runs)
+    for i in range(KEYS):
+        key = np.full(len(starts), size * KEYS + i, np.uint64)
+        for odd in _ODD[i * hashes : (i + 1) * hashes]:
+            np.multiply(runs, odd, out=hashed)
+            key = mix(key) + np.minimum.reduceat(hashed, first)
+        keys[:, i] = mix(key)
+    return keys
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """The keys of each wanted span as a list; the others have none."""
+    rows, keys = [np.zeros(0, np.int64)], [np.zeros((0, KEYS), np.uint64)]
+    for least, most, size, hashes in RUNS:
+        own = np.flatnonzero(wanted & (length >= least) & (length <= most))
+        if len(own):
+            rows.append(own)
+            keys.append(_min_hash_keys(data, starts[own], ends[own], size, hashes))
+    row = np.concatenate(rows)
+    values = np.concatenate(keys)[np.argsort(row, kind="stable")].ravel().view(np.int64)
+    ends = np.cumsum(np.bincount(row, minlength=len(starts)) * KEYS)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
 
 
 def _describe(least_words: int):
-    """Number, fingerprint and SimHash of each line with enough words."""
+    """Number, fingerprint, length and keys of each line with enough words; lines that a block repeats have keys once."""
 
     def work(data: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
         line_start, _, _ = line_spans(data, offsets)
-        plain = LOWER[data]
-        starts, ends, text = word_spans(plain, offsets, NO_LETTER)
-        words = span_fingerprints(plain, starts, ends)
+        plain = np.where(NO_LETTER[data], np.uint8(0x20), LOWER[data])
+        starts, ends, text = word_spans(plain, offsets)
         newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
         line = np.searchsorted(line_start, starts, side="right")
         first = np.flatnonzero(np.diff(line, prepend=-1))
-        last = np.append(first[1:], len(words))
+        last = np.append(first, len(starts))[1:]
         enough = last - first >= least_words
-        prints = sequence_fingerprints(words, first, last)[enough]
-        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)[enough] if len(first) else np.zeros((0, 64), np.int32)
-        simhash = np.packbits(2 * ones > (last - first)[enough, None], axis=1).view(np.int64).ravel()
-        row = text[first[enough]]
-        number = newlines[starts[first[enough]]] - newlines[offsets[row]]
-        return {"row": row, "line": number.astype(np.int32), "print": prints.view(np.int64), "simhash": simhash}
+        first, last = first[enough], last[enough]
+        prints = sequence_fingerprints(span_fingerprints(plain, starts, ends), first, last)
+
+        kept = plain != 0x20
+        kept[ends[ends < len(data)]] = True  # one space after each word
+        place, spaced = np.cumsum(kept) - 1, plain[kept]
+        begin, end = place[starts[first]], place[ends[last - 1] - 1] + 1
+        characters = np.concatenate([[0], np.cumsum(spaced & 0xC0 != 0x80)])
+        length = characters[end] - characters[begin]
+        fresh = np.zeros(len(prints), bool)
+        fresh[np.unique(prints, return_index=True)[1]] = True
+        number = newlines[starts[first]] - newlines[offsets[text[first]]]
+        keys = _keys(spaced, begin, end, length, fresh)
+        return {"row": text[first], "line": number.astype(np.int32), "print": prints.view(np.int64), "length": length, "keys": keys}
 
     return work
 
 
-def _block_keys(simhash: str) -> str:
-    """SQL for the keys under which a SimHash meets all others within BITS bits."""
-    starts = [sum(BLOCKS[:i]) for i in range(len(BLOCKS))]
-    masks = [((1 << size) - 1) << at for size, at in zip(BLOCKS, starts, strict=True)]
-    keys = []
-    for i, pair in enumerate(combinations(masks, len(BLOCKS) - BITS)):
-        mask = sum(pair)
-        keys.append(f"xxhash64({i}, {simhash} & {mask - (1 << 64) if mask >> 63 else mask}L)")
-    return f"array({', '.join(keys)})"
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of line fingerprints whose lines are alike by edit distance."""
     wanted = pairs.selectExpr("a print").union(pairs.selectExpr("b print")).distinct()
@@ -80,14 +106,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: i
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
     """Lines to leave out, as ``key`` of the text and packed line numbers."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    schema = "doc_id long, hash long, line int, print long, simhash long"
+    schema = "doc_id long, hash long, line int, print long, length long, keys array<long>"
     lines = saved(per_block(keyed, "text", ["doc_id", "hash"], schema, _describe(least_words)), "lines")
     place = F.struct(F.col("doc_id").alias("id"), "hash", "line")
-    distinct = saved(lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")), "distinct_lines")
-    rows = distinct.select(F.explode(F.expr(_block_keys("simhash"))).alias("gram"), F.col("print").alias("set"), F.col("simhash").alias("about"))
+    distinct = saved(lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")), "distinct_lines")
+    rows = lines.select(F.explode("keys").alias("gram"), F.col("print").alias("set"), F.col("length").alias("about"))
     groups = linked_groups(
         inverted_lists(rows, order="about"),
-        close=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= BITS,
+        close=lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b),
         enough=lambda met, a, b: met > 0,
         verify=lambda pairs: _verified(pairs, docs, distinct, percent),
     )
