@@ -1,6 +1,8 @@
 """Keeping one copy of lines that many documents share, exactly or nearly.
 
-Lines are compared by their words, without case, digits or punctuation. Similar
+Lines are compared by their words, without case, digits or punctuation; a line
+without letters is compared as it is, except for spaces. Equal lines of any length
+are copies. From ten characters on, lines can also be nearly equal. Similar
 lines share most of their runs of a few letters, so they are likely to agree on the
 smallest hashes of those runs (MinHash). Each line has many keys of two or five
 such hashes; lines that share a key are candidates, and an edit distance settles
@@ -16,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.llm.fingerprints import LOWER, NO_LETTER, line_spans, mix, sequence_fingerprints, span_fingerprints, word_spans
+from engagelake.llm.fingerprints import LOWER, NO_LETTER, SEPARATOR, line_spans, mix, sequence_fingerprints, span_fingerprints, word_spans
 from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
-LEAST_WORDS = 5
 PERCENT = 90
 KEYS = 28
 #: By length in characters (least, most): bytes in a run, and hashes in a key. Two similar lines always have one range in common.
@@ -59,34 +60,32 @@ def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: np.nda
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
 
 
-def _describe(least_words: int):
-    """Number, fingerprint, length and keys of each line with enough words; lines that a block repeats have keys once."""
-
-    def work(data: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
-        line_start, _, _ = line_spans(data, offsets)
-        plain = np.where(NO_LETTER[data], np.uint8(0x20), LOWER[data])
-        starts, ends, text = word_spans(plain, offsets)
-        newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
-        line = np.searchsorted(line_start, starts, side="right")
-        first = np.flatnonzero(np.diff(line, prepend=-1))
-        last = np.append(first, len(starts))[1:]
-        enough = last - first >= least_words
-        first, last = first[enough], last[enough]
-        prints = sequence_fingerprints(span_fingerprints(plain, starts, ends), first, last)
-
-        kept = plain != 0x20
-        kept[ends[ends < len(data)]] = True  # one space after each word
-        place, spaced = np.cumsum(kept) - 1, plain[kept]
-        begin, end = place[starts[first]], place[ends[last - 1] - 1] + 1
-        characters = np.concatenate([[0], np.cumsum(spaced & 0xC0 != 0x80)])
-        length = characters[end] - characters[begin]
-        fresh = np.zeros(len(prints), bool)
-        fresh[np.unique(prints, return_index=True)[1]] = True
-        number = newlines[starts[first]] - newlines[offsets[text[first]]]
-        keys = _keys(spaced, begin, end, length, fresh)
-        return {"row": text[first], "line": number.astype(np.int32), "print": prints.view(np.int64), "length": length, "keys": keys}
-
-    return work
+def _describe(data: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
+    """Number, fingerprint, length and keys of each line that is not blank; lines that a block repeats have keys once."""
+    line_start, _, _ = line_spans(data, offsets)
+    letter = ~NO_LETTER[data]
+    lettered = np.logical_or.reduceat(letter, line_start) if len(line_start) else np.zeros(0, bool)
+    dropped = ~letter
+    dropped[len(data) - int(np.diff(line_start, append=len(data)).sum()) :] &= np.repeat(lettered, np.diff(line_start, append=len(data)))
+    plain = np.where(dropped | SEPARATOR[data], np.uint8(0x20), LOWER[data])
+    starts, ends, text = word_spans(plain, offsets)
+    newlines = np.concatenate([[0], np.cumsum(data == 0x0A)])
+    line = np.searchsorted(line_start, starts, side="right") - 1
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    last = np.append(first, len(starts))[1:]
+    prints = sequence_fingerprints(span_fingerprints(plain, starts, ends), first, last)
+
+    kept = plain != 0x20
+    kept[ends[ends < len(data)]] = True  # one space after each word
+    place, spaced = np.cumsum(kept) - 1, plain[kept]
+    begin, end = place[starts[first]], place[ends[last - 1] - 1] + 1
+    characters = np.concatenate([[0], np.cumsum(spaced & 0xC0 != 0x80)])
+    length = characters[end] - characters[begin]
+    fresh = np.zeros(len(prints), bool)
+    fresh[np.unique(prints, return_index=True)[1]] = True
+    number = newlines[starts[first]] - newlines[offsets[text[first]]]
+    keys = _keys(spaced, begin, end, length, fresh & lettered[line[first]])
+    return {"row": text[first], "line": number.astype(np.int32), "print": prints.view(np.int64), "length": length, "keys": keys}
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
@@ -103,11 +102,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: i
     return both.withColumn("most", most).where("levenshtein(x, y, most) >= 0").select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Lines to leave out, as ``key`` of the text and packed line numbers."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
     schema = "doc_id long, hash long, line int, print long, length long, keys array<long>"
-    lines = saved(per_block(keyed, "text", ["doc_id", "hash"], schema, _describe(least_words)), "lines")
+    lines = saved(per_block(keyed, "text", ["doc_id", "hash"], schema, _describe), "lines")
     place = F.struct(F.col("doc_id").alias("id"), "hash", "line")
     distinct = saved(lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")), "distinct_lines")
     rows = lines.select(F.explode("keys").alias("gram"), F.col("print").alias("set"), F.col("length").alias("about"))
@@ -125,13 +124,13 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int
     return saved(gone.groupBy(F.struct("place.id", "place.hash").alias("key")).agg(F.collect_set("line").alias("gone")), "lines_to_drop")
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Keep one occurrence of each group of like lines in the whole corpus.
 
     Returns the columns of ``docs`` with the shorter ``text``, and n_lines and
     n_removed. The occurrence in the smallest doc_id stays, or in a row with a null
-    id if there is one. Lines of fewer than ``least_words`` words always stay. Two
-    lines are alike when ``percent`` percent of their letters need no edit. Null
+    id if there is one. Blank lines always stay. Two lines are alike when
+    ``percent`` percent of their letters need no edit. Null
     and empty texts come back as they are. Repeated rows count as one document
     and lose the same lines. Any other columns are carried along.
     """
@@ -149,7 +148,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, percent
             yield pa.RecordBatch.from_pydict(columns | {"n_lines": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
     own = docs.drop("n_lines", "n_removed")
-    gone = broadcast_if_small(repeated_lines(docs, least_words, percent)).withColumnRenamed("gone", "__gone").withColumnRenamed("key", "__key")
+    gone = broadcast_if_small(repeated_lines(docs, percent)).withColumnRenamed("gone", "__gone").withColumnRenamed("key", "__key")
     marked = own.withColumn("__key", text_key()).join(gone, "__key", "left").drop("__key")
     schema = own.schema.add("n_lines", "long").add("n_removed", "long")
     return marked.mapInArrow(cut, schema)
