@@ -1,10 +1,9 @@
 """Personal data in texts: fixed forms, then identifiers found by the labels before them.
 
 The fixed forms (email, IP address, payment card, phone) are seeds. The labels that
-precede them, such as ``phone:`` or ``card no =``, become patterns. Patterns and the
-values after them form a graph, and both are scored in turns: a pattern by the
-share of its values known to be personal, a value by its best pattern. What
-follows a trusted pattern is then personal data too, whatever its form.
+precede them, such as ``phone:`` or ``card no =``, become patterns. A pattern is
+trusted by the share of its values that are known to be personal. What follows a
+trusted pattern is then personal data too, whatever its form.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 LABEL = r"(?<![\p{L}\p{N}_])[\p{L}_][\p{L}\p{N}_]{1,30}+\x20?+[:=#]\x20?+\"?+"
 VALUE = r"[\p{L}\p{N}@+._%()/-]{4,}+"
-ROUNDS = 3
 TRUST = 0.8
 SUPPORT = 5
 
@@ -88,21 +86,17 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def trusted_labels(labelled: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
+def trusted_labels(labelled: DataFrame, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
     """Labels that nearly always precede personal data, with the ``kind`` they announce.
 
     ``labelled`` has a label, a value and the seed's ``kind`` or null, one row for each
-    place. A label needs ``support`` different seeds.
+    place. Of a label's different values, ``support`` and a share of ``trust`` must be
+    known; a value that only this label speaks for doesn't count as known.
     """
     edges = saved(labelled.groupBy("label", "value").agg(F.max("kind").alias("kind")), "label_values")
-    scores = edges.select("value", "kind").groupBy("value").agg(F.max("kind").alias("kind"))
-    scores = scores.select("value", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0).alias("score"), F.col("kind").isNotNull().alias("seed"))
-    for _ in range(rounds):
-        labels = edges.join(scores, "value").groupBy("label").agg(F.avg("score").alias("trust"), F.count_if("seed").alias("seeds"), F.mode("kind").alias("kind"))
-        labels = saved(labels.where(f"seeds >= {support}"), "label_scores")
-        best = edges.join(labels.select("label", "trust"), "label", "left").groupBy("value").agg(F.coalesce(F.max("trust"), F.lit(0.0)).alias("best"))
-        scores = saved(scores.join(best, "value").select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("score"), "seed"), "value_scores")
-    return labels.where(f"trust >= {trust}").select("label", "kind")
+    known = edges.where("kind is not null").groupBy("value").agg(F.max("kind").alias("known"))
+    judged = edges.join(known, "value", "left").groupBy("label").agg(F.count("*").alias("n"), F.count("known").alias("sure"), F.mode("known").alias("kind"))
+    return saved(judged.where(f"sure >= {support} and sure >= {trust} * n").select("label", "kind"), "trusted_labels")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
