@@ -1,9 +1,10 @@
 """Personal data in texts: fixed forms, then identifiers found by the labels before them.
 
 The fixed forms (email, IP address, payment card, phone) are seeds. The labels that
-precede them, such as ``phone:`` or ``card no =``, become patterns. A pattern is
-trusted by the share of its values that are known to be personal. What follows a
-trusted pattern is then personal data too, whatever its form.
+precede them, such as ``phone:`` or ``card no =``, and words such as ``my number is``
+become patterns. A pattern is trusted by the share of its values that are known to
+be personal. What follows a trusted pattern is then personal data too, whatever its
+form, and makes further patterns known, until no new one is found.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ FORMS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 LABEL = r"(?<![\p{L}\p{N}_])[\p{L}_][\p{L}\p{N}_]{1,30}+\x20?+[:=#]\x20?+\"?+"
-VALUE = r"[\p{L}\p{N}@+._%()/-]{4,}+"
+#: Words before a value; in running text only values with a digit or an @ count.
+WORDS = r"(?<![\p{L}\p{N}_])(?:\p{L}++\x20){2,3}"
+MARKED = r"(?=[\p{L}+._%()/-]*+[0-9@])"
+VALUE = rf"(?:{FORMS['phone']}|[\p{{L}}\p{{N}}@+._%()/-]{{3,}}[\p{{L}}\p{{N}}])"
 TRUST = 0.8
 SUPPORT = 5
 
@@ -91,12 +95,19 @@ def trusted_labels(labelled: DataFrame, trust: float = TRUST, support: int = SUP
 
     ``labelled`` has a label, a value and the seed's ``kind`` or null, one row for each
     place. Of a label's different values, ``support`` and a share of ``trust`` must be
-    known; a value that only this label speaks for doesn't count as known.
+    known: seeds, or values of other trusted labels. Trusted labels stay trusted, so this ends.
     """
     edges = saved(labelled.groupBy("label", "value").agg(F.max("kind").alias("kind")), "label_values")
-    known = edges.where("kind is not null").groupBy("value").agg(F.max("kind").alias("known"))
-    judged = edges.join(known, "value", "left").groupBy("label").agg(F.count("*").alias("n"), F.count("known").alias("sure"), F.mode("known").alias("kind"))
-    return saved(judged.where(f"sure >= {support} and sure >= {trust} * n").select("label", "kind"), "trusted_labels")
+    known, before = edges.where("kind is not null").groupBy("value").agg(F.max("kind").alias("known")), 0
+    while True:
+        judged = edges.join(known, "value", "left").groupBy("label").agg(F.count("*").alias("n"), F.count("known").alias("sure"), F.mode("known").alias("announced"))
+        labels = saved(judged.where(f"sure >= {support} and sure >= {trust} * n").select("label", "announced"), "trusted_labels")
+        found = labels.count()
+        if found == before:
+            return labels.withColumnRenamed("announced", "kind")
+        before = found
+        values = edges.join(broadcast_if_small(labels), "label", "left").groupBy("value").agg(F.coalesce(F.max("kind"), F.max("announced")).alias("known"))
+        known = saved(values.where("known is not null"), "known_values")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -112,16 +123,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         may = F.contains("text", F.lit(NEEDS[kind])) & (F.lit(True) if kind == "email" else digit)
         text = text.withColumn(kind, F.when(may, F.filter(_found(pattern, F.lit(i)), _valid(kind))).otherwise(none))
     labelled = F.when(F.rlike("text", F.lit("[:=#]")), _found(LABEL + VALUE, F.lit(-1))).otherwise(none)
-    table = text.withColumn("base", F.concat(*FORMS)).withColumn("labelled", labelled)
+    worded = F.when(F.rlike("text", F.lit("[0-9@]")), _found(WORDS + MARKED + VALUE, F.lit(-1))).otherwise(none)
+    table = text.withColumn("base", F.concat(*FORMS)).withColumn("labelled", F.concat(labelled, worded))
     table = saved(table.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in FORMS], "base", "labelled", F.monotonically_increasing_id().alias("row")), "personal_data")
 
     places = table.where(F.size("labelled") > 0).select("row", "base", F.explode("labelled").alias("place"))
-    label = F.regexp_extract("place.value", f"^({LABEL})", 1)
+    label = F.regexp_extract("place.value", f"^({LABEL}|{WORDS})", 1)
     value = F.substring("place.value", F.length("label") + 1, F.length("place.value"))
     places = places.withColumn("label", label).withColumn("start", F.col("place.start") + F.length("label")).withColumn("end", F.col("place.end"))
     touching = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    seed = F.get(touching, F.lit(0))
     name = F.regexp_replace(F.lower("label"), r"[\s\"]", "")
-    places = saved(places.select("row", name.alias("label"), value.alias("value"), "start", "end", F.get(touching, F.lit(0))["kind"].alias("kind")), "labelled_values")
+    places = saved(places.select("row", name.alias("label"), F.coalesce(seed["value"], value).alias("value"), "start", "end", seed["kind"].alias("kind")), "labelled_values")
     unseen = places.where("kind is null").drop("kind").join(trusted_labels(places), "label")
     more = unseen.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more"))
     full = table.join(broadcast_if_small(saved(more, "unseen_identifiers")), "row", "left")
