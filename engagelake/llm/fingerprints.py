@@ -131,6 +131,12 @@ def span_fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
         return mix(_unscaled(last - first, starts) + (ends - starts).astype(np.uint64))
 
 
+def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all spans one after another, and how many each has."""
+    sizes = ends - starts
+    return data[np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)], sizes
+
+
 def windows(words: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(index of the first word, fingerprint) of every window of ``size`` words within one text."""
     if len(words) < size:

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelake.llm import (
+    byte_pairs,
     decontamination,
     fuzzy_lines,
     jaccard_join,
     packing,
+    periodic_runs,
     personal_data,
     repeated_passages,
     robust_outliers,
+    spelling_variants,
     token_counts,
     toxicity,
     url_rules,
@@ -71,6 +74,21 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return personal_data.find_personal_data(documents(spark, root))
 
 
+def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has, with digests of their ids and of the text that these spell again."""
+    path = tokenizer_path("word_bpe_49k.json")
+    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(documents(spark, root), path), path)
+    digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("ids", "decoded")]
+    return coded.select("doc_id", "n_tokens", *digests)
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """How often and how long each document repeats itself, with digests of all runs and of the text without them."""
+    every = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    digests = [F.sha2(x.cast("binary"), 256).alias(f"{name}_sha256") for name, x in (("runs", every), ("collapsed", F.col("collapsed")))]
+    return periodic_runs.collapse_runs(docs).select("doc_id", "n_runs", "start", "length", "period", "exponent_milli", *digests)
+
+
 def held_out() -> Column:
     """Whether a document's label is kept from the classifier, to measure it by."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))

@@ -69,3 +69,42 @@ def _valid(kind, match):
 def personal_spans(text):
     found = [(m.start(), i, m.end(), k) for i, (k, p) in enumerate(FORMS.items()) for m in re.finditer(p, text or "") if _valid(k, m[0])]
     return ",".join(f"{k}:{a}:{b}" for a, _, b, k in sorted(found))
+
+
+def periodic_runs(words, least=12):
+    """(start, length, smallest period) of every run, by comparing the words at each distance."""
+    found = {}
+    for q in range(1, len(words) // 2 + 1):
+        i = q
+        while i < len(words):
+            j = i
+            while j < len(words) and words[j] == words[j - q]:
+                j += 1
+            if j - i + q >= max(least, 2 * q):
+                found.setdefault((i - q, j - i + q), q)
+            i = j + 1
+    return sorted((start, length, q) for (start, length), q in found.items())
+
+
+def variants(texts):
+    """(word, form, root, n, n_near, form_n) by comparing all words with all."""
+    uses = Counter(re.sub("[A-Z]", lambda m: m[0].lower(), w) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    uses = {w: n for w, n in uses.items() if len(w) >= 5 and n >= 3}
+    shorter = {w: {w[:i] + w[i + 1 :] for i in range(len(w))} for w in uses}
+
+    def near(a, b):
+        replaced = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+        return replaced or a in shorter[b] or b in shorter[a]
+
+    form, count = {}, {}
+    for w in uses:
+        close = [v for v in uses if v != w and near(v, w)]
+        best = min(close, key=lambda v: (-uses[v], v), default=None)
+        form[w], count[w] = (best if best and uses[best] >= 2 * uses[w] else None), len(close)
+    out = []
+    for w in uses:
+        root = w
+        while form[root]:
+            root = form[root]
+        out.append((w, form[w], root, uses[w], count[w], uses.get(form[w])))
+    return out
