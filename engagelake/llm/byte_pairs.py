@@ -1,9 +1,9 @@
 """Byte-pair encoding of texts into token ids, and back.
 
-A word starts as single characters. Two lists describe it: where its parts begin,
-and the rank of each pair of neighbours among the vocabulary's merges. The least
-rank is looked for again and again; the boundary it stands for is deleted, and only
-the ranks beside it are looked up anew. Words are short, so these scans are cheap.
+A word starts as single characters. Two lists describe it: its parts, and for each
+boundary between two parts the rank of their merge in the vocabulary. The least
+rank is looked for again and again; its boundary is deleted, and only the ranks of
+the boundaries beside it are looked up anew. Words are short, so these scans are cheap.
 Words beyond ``SHORT`` characters keep the same ranks in a heap instead.
 """
 
@@ -42,52 +42,50 @@ class Merges:
         self.end = model.get("end_of_word_suffix") or ""
         if not all({c, c + self.end} <= self.ids.keys() for c in ByteLevel.alphabet()):
             raise ValueError("the vocabulary lacks some of the 256 bytes")
-        pairs = (x.split(" ") if isinstance(x, str) else x for x in model["merges"])
-        self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
+        pairs = [x.split(" ") if isinstance(x, str) else x for x in model["merges"]]
+        self.merged = [self.ids[a + b] for a, b in pairs]
+        self.size = max(self.ids.values()) + 1
+        self.ranks = {self.ids[a] * self.size + self.ids[b]: i for i, (a, b) in enumerate(pairs)}
 
     def encode(self, word: str) -> list[int]:
         """Ids of a word that is not empty."""
-        bounds = [*range(len(word)), len(word) + len(self.end)]
-        word += self.end
-        bounds = self._scan(word, bounds) if len(word) <= SHORT else self._by_heap(word, bounds)
-        return [self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])]
+        parts = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.end]]
+        return self._scan(parts) if len(parts) <= SHORT else self._by_heap(parts)
 
-    def _scan(self, word: str, bounds: list[int]) -> list[int]:
-        def rank(i: int) -> int:
-            return self.ranks.get((word[bounds[i] : bounds[i + 1]], word[bounds[i + 1] : bounds[i + 2]]), _NONE)
-
-        ranks = [rank(i) for i in range(len(bounds) - 2)]
+    def _scan(self, parts: list[int]) -> list[int]:
+        get, size = self.ranks.get, self.size
+        ranks = [get(a * size + b, _NONE) for a, b in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < _NONE:
             i = ranks.index(least)
-            del bounds[i + 1], ranks[i]
+            del parts[i + 1], ranks[i]
+            part = parts[i] = self.merged[least]
             if i:
-                ranks[i - 1] = rank(i - 1)
+                ranks[i - 1] = get(parts[i - 1] * size + part, _NONE)
             if i < len(ranks):
-                ranks[i] = rank(i)
-        return bounds
+                ranks[i] = get(part * size + parts[i + 1], _NONE)
+        return parts
 
-    def _by_heap(self, word: str, bounds: list[int]) -> list[int]:
-        n = len(bounds) - 1
-        after, before, alive = [*range(1, n + 1), n], [*range(-1, n)], [True] * n
+    def _by_heap(self, parts: list[int]) -> list[int]:
+        n = len(parts)
+        after, before = [*range(1, n + 1)], [*range(-1, n)]
 
         def rank(i: int) -> int:
-            j = after[i]
-            return self.ranks.get((word[bounds[i] : bounds[j]], word[bounds[j] : bounds[after[j]]]), _NONE) if i >= 0 and j < n else _NONE
+            return self.ranks.get(parts[i] * self.size + parts[after[i]], _NONE) if i >= 0 and after[i] < n else _NONE
 
         heap = [(r, i) for i in range(n) if (r := rank(i)) < _NONE]
         heapq.heapify(heap)
         while heap:
             least, i = heapq.heappop(heap)
-            if not alive[i] or rank(i) != least:
+            if parts[i] < 0 or rank(i) != least:
                 continue
             gone = after[i]
-            alive[gone] = False
+            parts[i], parts[gone] = self.merged[least], -1
             after[i] = after[gone]
             before[after[i]] = i
             for k in (before[i], i):
                 if (r := rank(k)) < _NONE:
                     heapq.heappush(heap, (r, k))
-        return [b for b, own in zip(bounds, alive) if own] + [bounds[-1]]
+        return [x for x in parts if x >= 0]
 
 
 class PairMemo(Memo):
@@ -101,6 +99,8 @@ class PairMemo(Memo):
 
     def encode(self, text: str) -> list[int]:
         """Ids of a piece: strings of added tokens as such, then each word of the rest by its merges."""
+        if self.plain(text):
+            return self.merges.encode(text.translate(self.forms))
         ids: list[int] = []
         for part in self.split.split(text):
             if part in self.added:

@@ -53,9 +53,13 @@ class Memo:
         self.forms = {ord(c): "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal(c))) for c in " " + LETTERS}
         self._clear()
 
+    def plain(self, text: str) -> bool:
+        """Whether a piece is one word of letters that have fixed forms in the merge step."""
+        return text.lstrip(" ").isalpha() and text.rfind(" ") < 1 and all(map(self.forms.__contains__, map(ord, text)))
+
     def encode(self, text: str) -> list[int]:
-        """The ids of a piece. A plain word goes straight to the merge step; its letters have fixed forms there."""
-        if text.lstrip(" ").isalpha() and text.rfind(" ") < 1 and all(map(self.forms.__contains__, map(ord, text))):
+        """The ids of a piece. A plain word goes straight to the merge step."""
+        if self.plain(text):
             return [x.id for x in self.tokenizer.model.tokenize(text.translate(self.forms))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -34,8 +34,8 @@ def test_long_words_merge_as_short_ones_do():
     rng = random.Random(2)
     for n in range(1, 120):
         word = "".join(rng.choice("theinra") for _ in range(n))
-        bounds = list(range(n + 1))
-        assert merges._scan(word, bounds[:]) == merges._by_heap(word, bounds)
+        parts = [merges.ids[c] for c in word]
+        assert merges._scan(parts[:]) == merges._by_heap(parts)
 
 
 def test_decoding_keeps_other_columns_and_replaces_an_earlier_text(spark):
