@@ -2,11 +2,12 @@
 
 Lines are compared by their words, without case, digits or punctuation; a line
 without letters is compared as it is, except for spaces. Equal lines of any length
-are copies. From ten characters on, lines can also be nearly equal. Similar
-lines share most of their runs of a few letters, so they are likely to agree on the
-smallest hashes of those runs (MinHash). Each line has many keys of two or five
-such hashes; lines that share a key are candidates, and an edit distance settles
-each. An edit spoils more of a short line's runs, so short lines have shorter runs.
+are copies. Lines of about ten characters and more can also be nearly equal. A short line is
+cut into one piece more than the edits it may have, so one piece stays whole
+(pigeonhole blocks). Long lines that are similar share many of their runs of ten letters,
+so they are likely to agree on the smallest of several hashes of those (MinHash). Lines
+that share a piece or such a hash are candidates. Parity bits of their letter
+pairs rule most of them out, and an edit distance settles the rest.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagelake.llm.fingerprints import LOWER, NO_LETTER, SEPARATOR, line_spans, mix, sequence_fingerprints, span_fingerprints, word_spans
@@ -23,45 +24,105 @@ from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 
 PERCENT = 90
-KEYS = 28
-#: By length in characters (least, most): bytes in a run, and hashes in a key. Two similar lines always have one range in common.
-RUNS = ((10, 44, 2, 5), (40, 1 << 62, 8, 2))
-_ODD = mix(np.arange(1, 5 * KEYS + 1)).astype(np.uint32) | np.uint32(1)
+#: Lines of up to SHORT characters are found by pieces, those from LONG on by runs. Two similar lines are both short or both long.
+SHORT, LONG = 44, 40
+RUN, KEYS = 10, 20
+#: How wide a class is: of places, as a share of the line; of lengths, as a factor's logarithm.
+PLACES, LENGTHS = 0.25, 0.3
+_BASE = 0x9E3779B97F4A7C15
+BITS = ("b0", "b1", "b2", "b3")
+_ODD = mix(np.arange(1, KEYS + 1)).astype(np.uint32) | np.uint32(1)
+_SHIFT = mix(np.arange(KEYS + 1, 3 * KEYS + 1)).reshape(2, KEYS) / 2.0**64
+
+
+def _spread(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """start, start + 1, ... for each start, one after another, and where each begins."""
+    first = np.cumsum(counts) - counts
+    return np.repeat(starts - first, counts) + np.arange(counts.sum()), first
 
 
-def _min_hash_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, hashes: int) -> np.ndarray:
-    """KEYS keys for each span, each made of the least values of a few hashes over its runs of ``size`` bytes."""
-    counts = np.maximum(ends - starts - size + 1, 1)
-    first = np.cumsum(counts) - counts
-    runs = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    runs = runs[np.repeat(starts - first, counts) + np.arange(counts.sum())] & np.uint64((1 << 8 * size) - 1)
-    runs = (mix(runs) >> np.uint64(32)).astype(np.uint32)
-    keys, hashed = np.empty((len(starts), KEYS), np.uint64), np.empty_like(runs)
+def _run_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """KEYS keys for each span: the least hash over its runs of RUN bytes, with the classes of the run's place and the span's length.
+
+    The borders between classes differ from key to key, so a small change moves few keys over one.
+    """
+    counts = ends - starts - RUN + 1
+    at, first = _spread(starts, counts)
+    padded = np.append(data, np.zeros(RUN, np.uint8))
+    low, high = (np.ndarray(len(data), "<u8", padded[k:], strides=(1,)) for k in (0, RUN - 8))
+    runs = (mix(mix(low[at]) + high[at]) >> np.uint64(32)).astype(np.uint32)
+    place = ((at - np.repeat(starts, counts)) * 16 // np.repeat(counts, counts)).astype(np.uint32)
+    length, keys = np.log(ends - starts) / LENGTHS, np.empty((len(starts), KEYS), np.uint64)
     for i in range(KEYS):
-        key = np.full(len(starts), size * KEYS + i, np.uint64)
-        for odd in _ODD[i * hashes : (i + 1) * hashes]:
-            np.multiply(runs, odd, out=hashed)
-            key = mix(key) + np.minimum.reduceat(hashed, first)
-        keys[:, i] = mix(key)
+        least = np.minimum.reduceat((runs * _ODD[i] & np.uint32(0xFFFFFFF0)) | place, first)
+        near = np.floor((least & np.uint32(15)) / 16 / PLACES + _SHIFT[0, i]).astype(np.uint64)
+        about = np.floor(length + _SHIFT[1, i]).astype(np.uint64)
+        keys[:, i] = mix(mix((least >> np.uint32(4)).astype(np.uint64) + np.uint64(i << 32)) + near * np.uint64(1 << 32) + about)
     return keys
 
 
-def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: np.ndarray, wanted: np.ndarray) -> pa.Array:
-    """The keys of each wanted span as a list; the others have none."""
-    rows, keys = [np.zeros(0, np.int64)], [np.zeros((0, KEYS), np.uint64)]
-    for least, most, size, hashes in RUNS:
-        own = np.flatnonzero(wanted & (length >= least) & (length <= most))
-        if len(own):
-            rows.append(own)
-            keys.append(_min_hash_keys(data, starts[own], ends[own], size, hashes))
-    row = np.concatenate(rows)
-    values = np.concatenate(keys)[np.argsort(row, kind="stable")].ravel().view(np.int64)
-    ends = np.cumsum(np.bincount(row, minlength=len(starts)) * KEYS)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
-
+def _piece_keys(letters: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of lines with one length, a row of ``letters`` each; two lines within the edits allowed share one.
 
-def _describe(data: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
-    """Number, fingerprint, length and keys of each line that is not blank; lines that a block repeats have keys once."""
+    The longer line of a pair, of n characters with room for e edits, is cut into e + 1
+    pieces. One piece at least stands unedited in the other line, with no more edits
+    before it than there are pieces, and likewise after it; that limits its place.
+    """
+    powers = np.multiply.accumulate(np.full(SHORT, _BASE, np.uint64))
+    size, keys = letters.shape[1], []
+    for longer in range(size, SHORT + 1):
+        edits = longer * (100 - percent) // 100
+        if not edits or longer - size > edits:
+            continue
+        cuts = [longer * i // (edits + 1) for i in range(edits + 2)]
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            for moved in range(-i, i + 1):
+                if abs(size - longer - moved) <= edits - i and a + moved >= 0 and b + moved <= size:
+                    text = (letters[:, a + moved : b + moved] * powers[: b - a]).sum(axis=1, dtype=np.uint64)
+                    keys.append(mix(text + np.uint64(longer << 8 | i)))
+    return np.stack(keys, axis=1)
+
+
+def _parities(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """256 bits for each line: whether it has an even or odd number of the letter pairs of each kind. An edit changes four at most."""
+    at, first = _spread(begin, end - begin - 1)
+    kind = mix(mix(letters[at]) + letters[at + 1]) >> np.uint64(56)
+    one, word = np.uint64(1) << (kind & np.uint64(63)), kind >> np.uint64(6)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == k, one, np.uint64(0)), first) for k in range(len(BITS))], axis=1)
+
+
+def _search_keys(spaced: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray, percent: int) -> tuple[pa.Array, np.ndarray]:
+    """For each line of ``wanted`` its keys as a list, and its parity bits; the others have none."""
+    lead = np.flatnonzero(spaced & 0xC0 != 0x80)
+    letters, padded = spaced[lead].astype(np.uint64), np.append(spaced, np.zeros(3, np.uint8))
+    more = np.ones(len(lead), bool)
+    for k in range(1, 4):  # the further bytes of each character
+        byte = padded[lead + k]
+        more &= byte & 0xC0 == 0x80
+        letters = np.where(more, letters << np.uint64(8) | byte, letters)
+    first, last = np.searchsorted(lead, begin), np.searchsorted(lead, end)
+    length, rows, keys = last - first, [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    long = np.flatnonzero(wanted & (length >= LONG))
+    if len(long):
+        rows.append(np.repeat(long, KEYS))
+        keys.append(_run_keys(spaced, begin[long], end[long]).ravel())
+    short = wanted & (length <= SHORT) & ((length + 1) * (100 - percent) >= 100)
+    for size in np.unique(length[short]).tolist():
+        own = np.flatnonzero(short & (length == size))
+        found = _piece_keys(mix(letters[first[own][:, None] + np.arange(size)]), percent)
+        rows.append(np.repeat(own, found.shape[1]))
+        keys.append(found.ravel())
+    row, bits = np.concatenate(rows), np.zeros((len(begin), len(BITS)), np.uint64)
+    own = np.flatnonzero(wanted & (length > 1))
+    if len(own):
+        bits[own] = _parities(letters, first[own], last[own])
+    values = np.concatenate(keys)[np.argsort(row, kind="stable")].view(np.int64)
+    bounds = np.append(0, np.cumsum(np.bincount(row, minlength=len(begin))))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)), bits.view(np.int64)
+
+
+def _describe(data: np.ndarray, offsets: np.ndarray, percent: int) -> dict[str, object]:
+    """Number, fingerprint, length, parity bits and keys of each line that is not blank; lines that a block repeats have keys once."""
     line_start, _, _ = line_spans(data, offsets)
     letter = ~NO_LETTER[data]
     lettered = np.logical_or.reduceat(letter, line_start) if len(line_start) else np.zeros(0, bool)
@@ -84,8 +145,9 @@ def _describe(data: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
     fresh = np.zeros(len(prints), bool)
     fresh[np.unique(prints, return_index=True)[1]] = True
     number = newlines[starts[first]] - newlines[offsets[text[first]]]
-    keys = _keys(spaced, begin, end, length, fresh & lettered[line[first]])
-    return {"row": text[first], "line": number.astype(np.int32), "print": prints.view(np.int64), "length": length, "keys": keys}
+    keys, bits = _search_keys(spaced, begin, end, fresh & lettered[line[first]], percent)
+    own = {"row": text[first], "line": number.astype(np.int32), "print": prints.view(np.int64), "length": length}
+    return own | dict(zip(BITS, bits.T.copy())) | {"keys": keys}
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
@@ -105,16 +167,30 @@ def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: i
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Lines to leave out, as ``key`` of the text and packed line numbers."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    schema = "doc_id long, hash long, line int, print long, length long, keys array<long>"
-    lines = saved(per_block(keyed, "text", ["doc_id", "hash"], schema, _describe), "lines")
+    schema = f"doc_id long, hash long, line int, print long, length long, {' long, '.join(BITS)} long, keys array<long>"
+    lines = saved(per_block(keyed, "text", ["doc_id", "hash"], schema, lambda data, offsets: _describe(data, offsets, percent)), "lines")
     place = F.struct(F.col("doc_id").alias("id"), "hash", "line")
-    distinct = saved(lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")), "distinct_lines")
+    bits = [F.bit_or(b).alias(b) for b in BITS]  # zero where a block had the line before
+    distinct = saved(lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("length").alias("length"), *bits), "distinct_lines")
+
+    def possible(x: str, y: str) -> Column:
+        changed = " + ".join(f"bit_count({x}.{b} ^ {y}.{b})" for b in BITS)
+        return F.expr(f"{changed} <= 4 * floor(greatest({x}.about, {y}.about) * {100 - percent} / 100)")
+
+    about = distinct.select("print", F.col("length").alias("about"), *BITS)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(about.alias("x"), F.col("a") == F.col("x.print")).join(about.alias("y"), F.col("b") == F.col("y.print"))
+        return _verified(saved(both.where(possible("x", "y")).select("a", "b"), "possible_links"), docs, distinct, percent)
+
     rows = lines.select(F.explode("keys").alias("gram"), F.col("print").alias("set"), F.col("length").alias("about"))
     groups = linked_groups(
         inverted_lists(rows, order="about"),
         close=lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b),
         enough=lambda met, a, b: met > 0,
-        verify=lambda pairs: _verified(pairs, docs, distinct, percent),
+        verify=verify,
+        details=distinct.select(F.col("print").alias("set"), *BITS),
+        possible=possible,
     )
     several = distinct.join(groups.selectExpr("node print", "component"), "print", "left").where("n > 1 or component is not null")
     several = several.select("print", "first", F.coalesce("component", "print").alias("group"))

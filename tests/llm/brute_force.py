@@ -108,3 +108,35 @@ def variants(texts):
             root = form[root]
         out.append((w, form[w], root, uses[w], count[w], uses.get(form[w])))
     return out
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def lines_once(texts, percent=90):
+    """Each text without the lines that are like one of an earlier text or place, groups taken as a whole."""
+    plain = lambda line: " ".join(re.findall(r"[a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), line))) or "".join(line.split())
+    first = {}
+    for i, text in enumerate(texts):
+        for k, line in enumerate(text.split("\n")):
+            if plain(line):
+                first.setdefault(plain(line), (i, k))
+    group = {line: line for line in first}
+    ordered = sorted(first, key=first.get)
+    for i, x in enumerate(ordered):
+        for y in ordered[:i]:
+            most = max(len(x), len(y)) * (100 - percent) // 100
+            if most and abs(len(x) - len(y)) <= most and group[x] != group[y] and _edits(x, y) <= most:
+                old, new = group[x], group[y]
+                group = {line: new if g == old else g for line, g in group.items()}
+    kept = {}
+    for line in ordered:
+        kept.setdefault(group[line], first[line])
+    stays = lambda i, k, line: not plain(line) or kept[group[plain(line)]] == (i, k)
+    return ["\n".join(x for k, x in enumerate(t.split("\n")) if stays(i, k, x)) for i, t in enumerate(texts)]
