@@ -4,7 +4,7 @@ Lines are compared by their words, without case, digits or punctuation; a line
 without letters is compared as it is, except for spaces. Equal lines of any length
 are copies. Lines of about ten characters and more can also be nearly equal. A short line is
 cut into one piece more than the edits it may have, so one piece stays whole
-(pigeonhole blocks). Long lines that are similar share many of their runs of ten letters,
+(pigeonhole blocks). Long lines that are similar share many of their runs of twelve letters,
 so they are likely to agree on the smallest of several hashes of those (MinHash). Lines
 that share a piece or such a hash are candidates. Parity bits of their letter
 pairs rule most of them out, and an edit distance settles the rest.
@@ -26,9 +26,12 @@ from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
 PERCENT = 90
 #: Lines of up to SHORT characters are found by pieces, those from LONG on by runs. Two similar lines are both short or both long.
 SHORT, LONG = 44, 40
-RUN, KEYS = 10, 20
+RUN, KEYS = 12, 28
 #: How wide a class is: of places, as a share of the line; of lengths, as a factor's logarithm.
 PLACES, LENGTHS = 0.25, 0.3
+#: How many lines' places may be sent to all tasks at once, at 16 bytes each.
+PLACES_SENT = 4_000_000
+FEW_EDITS = 6
 _BASE = 0x9E3779B97F4A7C15
 BITS = ("b0", "b1", "b2", "b3")
 _ODD = mix(np.arange(1, KEYS + 1)).astype(np.uint32) | np.uint32(1)
@@ -154,14 +157,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: i
     """The pairs (a, b) of line fingerprints whose lines are alike by edit distance."""
     wanted = pairs.selectExpr("a print").union(pairs.selectExpr("b print")).distinct()
     holders = distinct.join(wanted, "print").select(F.struct("first.id", "first.hash").alias("key"), F.struct("first.line", "print").alias("line"))
-    holders = broadcast_if_small(saved(holders.groupBy("key").agg(F.collect_set("line").alias("lines")), "line_holders"))
-    texts = docs.select(text_key().alias("key"), "text").join(holders, "key").dropDuplicates(["key"])
+    holders = broadcast_if_small(saved(holders.groupBy("key").agg(F.collect_set("line").alias("lines")), "line_holders"), PLACES_SENT, "lines")
+    texts = docs.select(text_key().alias("key"), "text").join(holders, "key")
     found = texts.select(F.split("text", "\n").alias("all"), F.explode("lines").alias("line"))
     plain = F.trim(F.regexp_replace(F.lower(F.col("all")[F.col("line.line")]), r"[\x00-\x60\x7b-\x7f]+", " "))
-    lines = saved(found.select("line.print", plain.alias("words")), "candidate_lines")
+    lines = saved(found.select("line.print", plain.alias("words")).groupBy("print").agg(F.first("words").alias("words")), "candidate_lines")
     both = pairs.join(lines.selectExpr("print a", "words x"), "a").join(lines.selectExpr("print b", "words y"), "b")
     most = F.expr(f"int(greatest(length(x), length(y)) * {100 - percent} / 100)")
-    return both.withColumn("most", most).where("levenshtein(x, y, most) >= 0").select("a", "b")
+    # Most pairs are apart by one word or two; a low limit finds those with little work.
+    return both.withColumn("most", most).where(f"levenshtein(x, y, least(most, {FEW_EDITS})) >= 0 or levenshtein(x, y, most) >= 0").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -191,6 +195,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         verify=verify,
         details=distinct.select(F.col("print").alias("set"), *BITS),
         possible=possible,
+        first_links=2,
     )
     several = distinct.join(groups.selectExpr("node print", "component"), "print", "left").where("n > 1 or component is not null")
     several = several.select("print", "first", F.coalesce("component", "print").alias("group"))
@@ -224,7 +229,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns | {"n_lines": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
     own = docs.drop("n_lines", "n_removed")
-    gone = broadcast_if_small(repeated_lines(docs, percent)).withColumnRenamed("gone", "__gone").withColumnRenamed("key", "__key")
+    gone = broadcast_if_small(repeated_lines(docs, percent), PLACES_SENT, "gone").withColumnRenamed("gone", "__gone").withColumnRenamed("key", "__key")
     marked = own.withColumn("__key", text_key()).join(gone, "__key", "left").drop("__key")
     schema = own.schema.add("n_lines", "long").add("n_removed", "long")
     return marked.mapInArrow(cut, schema)

@@ -82,6 +82,7 @@ def linked_groups(
     verify: Callable[[DataFrame], DataFrame],
     details: DataFrame | None = None,
     possible: Callable[[str, str], Column] | None = None,
+    first_links: int = FIRST_LINKS,
 ) -> DataFrame:
     """Connected groups of items, as ``node`` and ``component``; items without links are absent.
 
@@ -89,7 +90,8 @@ def linked_groups(
     does so by the number of lists they share. Both must be symmetric in a and b.
     ``verify`` keeps the true links of a table of pairs (a, b). ``details`` may hold
     more columns about each ``set``; ``possible(x, y)`` rules out pairs by the details
-    and ``about`` of the rows aliased x and y.
+    and ``about`` of the rows aliased x and y. At first, each item is compared to
+    ``first_links`` others at the most.
     """
 
     def likely(pairs: DataFrame, most: int | None = None) -> DataFrame:
@@ -102,7 +104,7 @@ def linked_groups(
         return saved(counted.select("a", "b"), "likely_links")
 
     few = lists.selectExpr("set a", "hub b", "about n", "hub_about m").union(lists.where("previous <> hub").selectExpr("set a", "previous b", "about n", "previous_about m"))
-    links = saved(verify(likely(few.where((F.col("a") != F.col("b")) & close(F.col("n"), F.col("m"))), FIRST_LINKS)), "first_links")
+    links = saved(verify(likely(few.where((F.col("a") != F.col("b")) & close(F.col("n"), F.col("m"))), first_links)), "first_links")
     groups = saved(connected_components(links), "first_groups")
 
     member = lists.join(groups.selectExpr("node set", "component"), "set", "left").join(groups.selectExpr("node hub", "component hub_group"), "hub", "left")

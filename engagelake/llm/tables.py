@@ -32,11 +32,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_then_read(df.sparkSession, df, run_folder(df.sparkSession, name))
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, items: str | None = None) -> DataFrame:
     """Mark a saved table for broadcast when it has at most ``rows`` rows; else Spark shuffles it.
 
-    Meant for tables of a few numbers a row. The result of the join is the same.
+    Meant for tables of a few numbers a row. Where rows also hold an array, ``items``
+    names it, and its elements count too. The result of the join is the same.
     """
+    if items:
+        return F.broadcast(df) if (df.agg(F.sum(1 + F.size(items))).first()[0] or 0) <= rows else df
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 

@@ -95,14 +95,15 @@ def _fetch_column() -> Column:
     return F.concat_ws("-", F.col("run_id").cast("string"), F.col("target_media_id"))
 
 
-def land_events(landed: DataFrame, landing: str) -> None:
-    """Write landed rows as JSON under ``load_date=``/``fetch=`` folders.
+def land_events(landed: DataFrame, landing: str, unit: str = "fetch") -> None:
+    """Write landed rows as JSON, in a folder for each load date and ``unit`` within it.
 
-    Only the fetches present are replaced, so earlier loads stay and a re-landed
-    fetch never appears twice.
+    Only the units present are replaced, so earlier loads stay and nothing landed
+    again appears twice. A job that always lands whole runs takes ``run_id`` as its
+    unit, which makes far fewer folders than one for each fetch.
     """
-    out = landed.select(*LANDED_SCHEMA.fieldNames(), _fetch_column().alias("fetch"))
-    replace_partitions(out, landing, ["load_date", "fetch"], fmt="json", **JSON_OPTIONS)
+    own = [_fetch_column().alias("fetch")] if unit == "fetch" else []
+    replace_partitions(landed.select(*LANDED_SCHEMA.fieldNames(), *own), landing, ["load_date", unit], fmt="json", **JSON_OPTIONS)
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from engagelake.operators import audience, history
 from engagelake.operators import report as R
-from engagelake.plans.medallion import erase_visitors, medallion_rebuild
+from engagelake.plans.day_layers import add_batches, erase_visitors
+from engagelake.plans.medallion import medallion_rebuild
 from engagelake.plans.star import fact_in_days, star_from_layers, star_from_tables
 from engagelake.plans.storage import write_then_read
 from engagelake.session import configure, run_folder
@@ -65,6 +66,6 @@ def visitor_erasure(spark: SparkSession, tables: str, visitor_keys: list[str] |
     if visitor_keys is None:
         counts = landed.where("visitor_key IS NOT NULL").groupBy("visitor_key").count()
         visitor_keys = [r.visitor_key for r in counts.orderBy(F.desc("count"), "visitor_key").limit(1).collect()]
-    medallion_rebuild(spark, landed, root)
+    add_batches(spark, root, landed, F.col("load_date"))
     erase_visitors(spark, root, visitor_keys)
     return star_from_layers(spark, root).enriched

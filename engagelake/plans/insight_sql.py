@@ -92,3 +92,8 @@ DAILY_REFRESH_SQL = PAGE_CTES + """
 SELECT surrogate_key, media_id, visitor_id, date, play_count, play_rate, total_watch_time, watched_percent,
        title, channel, created_at, ip_address, country FROM enriched
 """
+
+#: The star of the daily refresh without the visitor who has most served events.
+REFRESH_WITH_ERASURES_SQL = DAILY_REFRESH_SQL.replace("WHERE event_time > TIMESTAMP '1970-01-01'", """WHERE (visitor_key IS NULL OR lower(visitor_key) <> (
+    SELECT lower(visitor_key) FROM timed WHERE visitor_key IS NOT NULL GROUP BY visitor_key ORDER BY count(*) DESC, visitor_key LIMIT 1))
+  AND event_time > TIMESTAMP '1970-01-01'""")

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from engagelake.operators import marks as M
 from engagelake.plans import ingest as I
-from engagelake.plans.medallion import medallion_rebuild
+from engagelake.plans.day_layers import add_batches, erase_visitors, finish_erasures, without_erased
 from engagelake.plans.star import star_from_layers
-from engagelake.plans.storage import append, read_parquet_or_empty, replace_partitions
+from engagelake.plans.storage import append, path_exists, read_parquet_or_empty, replace_partitions
 from engagelake.session import configure, run_folder
 from engagelake.sources import api_pages as P
 from engagelake.sources.tables import api_pages, title_lookups
@@ -46,15 +46,23 @@ def ingest_runs(spark: SparkSession, pages: DataFrame, lookups: DataFrame, root:
 
     rejected = I.ingest_errors(validated, timed).join(todo.select("response_id", "run_id"), "response_id")
     replace_partitions(rejected, place("rejected"), ["run_id"])
-    I.land_events(M.landing_rows(new, P.run_titles(lookups), starts), place("landing"))
+    landed = without_erased(spark, root, M.landing_rows(new, P.run_titles(lookups), starts))
+    I.land_events(landed, place("landing"), unit="run_id")
     append(commits.select("run_id", "media_id", "mark", F.current_timestamp().alias("committed_at")), place("marks"))
     append(todo.select("run_id").distinct(), place("runs"))
 
 
 def refresh(spark: SparkSession, pages: DataFrame, lookups: DataFrame, root: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Ingest the runs that are new under ``root`` and rebuild the star from all landed events; returns the enriched rows."""
+    """Ingest the runs that are new under ``root`` and refresh the days of the star they touch; returns the enriched rows."""
+    place = lambda name: os.path.join(root, name)
+    finish_erasures(spark, root)
     ingest_runs(spark, pages, lookups, root, lookback_days)
-    medallion_rebuild(spark, I.read_landing(spark, os.path.join(root, "landing")), root)
+    waiting = spark.read.schema(RUNS_SCHEMA).parquet(place("runs")).join(read_parquet_or_empty(spark, place("refined"), RUNS_SCHEMA), "run_id", "left_anti")
+    runs = [r.run_id for r in waiting.distinct().collect()]
+    if runs or not path_exists(spark, place("bronze")):
+        landed = I.read_landing(spark, place("landing")).where(F.col("run_id").isin(runs))
+        add_batches(spark, root, landed, F.col("run_id"))
+        append(spark.createDataFrame([(r,) for r in runs], RUNS_SCHEMA).coalesce(1), place("refined"))
     return star_from_layers(spark, root).enriched
 
 
@@ -62,3 +70,23 @@ def daily_refresh(spark: SparkSession, tables: str, root: str | None = None, loo
     """The daily job over all recorded fetch runs, in a new folder unless ``root`` names one."""
     configure(spark)
     return refresh(spark, api_pages(spark, tables), title_lookups(spark, tables), root or run_folder(spark, "daily_refresh"), lookback_days)
+
+
+def refresh_with_erasures(
+    spark: SparkSession, tables: str, visitor_keys: list[str] | None = None, after_run: int | None = None, root: str | None = None
+) -> DataFrame:
+    """Refresh up to a run, erase visitors, and go on: no later refresh brings them back.
+
+    By default the visitor with most served events is erased after half of the runs.
+    """
+    configure(spark)
+    root = root or run_folder(spark, "refresh_with_erasures")
+    pages, lookups = api_pages(spark, tables), title_lookups(spark, tables)
+    runs = [r.run_id for r in P.run_starts(pages).orderBy("run_start", "run_id").collect()]
+    if visitor_keys is None:
+        served = P.decode_pages(P.pagination_cutoff(P.page_validation(pages))).where("visitor_key is not null")
+        visitor_keys = [r.visitor_key for r in served.groupBy("visitor_key").count().orderBy(F.desc("count"), "visitor_key").limit(1).collect()]
+    last = runs.index(after_run) + 1 if after_run is not None else -(-len(runs) // 2)
+    refresh(spark, pages.where(F.col("run_id").isin(runs[:last])), lookups, root)
+    erase_visitors(spark, root, visitor_keys)
+    return refresh(spark, pages, lookups, root)

@@ -36,6 +36,11 @@ FACT_LAYER = (
     "total_watch_time long, watched_percent double, event_day date"
 )
 
+SILVER_LAYER = (
+    "surrogate_key string, media_id string, title string, visitor_id string, ip_address string, country string, "
+    "captured_timestamp string, watched_percent double, event_ts timestamp, silver_processed_at timestamp, extracted_at string"
+)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -78,7 +83,7 @@ def star_from_layers(spark: SparkSession, root: str) -> Star:
     fact's ``event_day`` partitions, instead of refining raw events again.
     """
     configure(spark)
-    silver = spark.read.parquet(os.path.join(root, "silver"))
+    silver = spark.read.schema(SILVER_LAYER).parquet(os.path.join(root, "silver"))
     media = spark.read.parquet(os.path.join(root, "dim_media"))
     visitors = spark.read.parquet(os.path.join(root, "dim_visitor"))
     fact = spark.read.schema(FACT_LAYER).parquet(os.path.join(root, "fact_media_engagement"))

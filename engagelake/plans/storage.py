@@ -14,12 +14,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job wrote itself during this run."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table, or an empty frame with ``schema`` if it was never written."""
     if path_exists(spark, path):

@@ -74,6 +74,7 @@ CASES = [
     (insight_jobs.dim_media_history, insight_sql.DIM_MEDIA_HISTORY_SQL),
     (insight_jobs.report_day_range, insight_sql.REPORT_DAY_RANGE_SQL),
     (insight_jobs.visitor_erasure, insight_sql.VISITOR_ERASURE_SQL),
+    (refresh.refresh_with_erasures, insight_sql.REFRESH_WITH_ERASURES_SQL),
     (refresh.daily_refresh, insight_sql.DAILY_REFRESH_SQL),
     (landing_jobs.medallion_from_files, ingest_sql.MEDALLION_FROM_FILES_SQL),
 ]
