@@ -40,7 +40,8 @@ IPV4_PATTERN = (
     r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\z"
 )
 
-FULL_DATE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[T\s]|$)"
+# A date, or a date and a time of day with or without an offset; nothing before or after.
+ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
 DECIMAL_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
@@ -52,10 +53,10 @@ def iso_instant(text: str | Column) -> Column:
     """ISO-8601 text to a timestamp; honours Z, numeric offsets and fractions.
 
     Empty or unreadable text gives NULL instead of an error (ANSI mode raises on
-    a plain cast), and so does a time without a full date.
+    a plain cast), and so do shortened dates or times and names of time zones.
     """
     text = col_or_null(text)
-    return F.when(text.cast("string").rlike(FULL_DATE), text.try_cast("timestamp"))
+    return F.when(text.cast("string").rlike(ISO_8601), text.try_cast("timestamp"))
 
 
 def lenient_double(text: str | Column) -> Column:
@@ -106,6 +107,19 @@ def json_array_text(doc: str | Column) -> Column:
     return F.from_json(_as_member(doc), "x array<string>", STRICT_JSON).getField("x")
 
 
+def json_elements(doc: str | Column) -> Column:
+    """As ``json_array_text``, but strings keep their quotes and null stays ``null``.
+
+    Elements that are objects need no second look. Only where a text may hold others is
+    it parsed once more, which may change the spacing and order of their members.
+    """
+    doc = col_or_null(doc)
+    plain = json_array_text(doc)
+    exact = F.transform(F.try_parse_json(doc).cast("array<variant>"), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
+    other = F.exists(plain, lambda e: e.isNull() | ~e.startswith("{")) | doc.rlike(r'"\s*[{\[]')
+    return F.when(other, F.coalesce(exact, plain)).otherwise(plain)
+
+
 def json_is_object(doc: str | Column) -> Column:
     """True when the whole text is exactly one strict JSON object."""
     doc = col_or_null(doc)

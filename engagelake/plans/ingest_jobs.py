@@ -69,19 +69,22 @@ def ingest_freshness(spark: SparkSession, tables: str) -> DataFrame:
     return M.ingest_freshness(api_pages(spark, tables), feed.marks, feed.timed, feed.new_events)
 
 
-def incremental_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Land the new events of the recorded pages in a fresh run folder."""
+def incremental_ingest(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Land the new events of the recorded pages under ``root``, or in a new folder."""
     configure(spark)
-    out = run_folder(spark, "incremental_ingest")
+    out = root or run_folder(spark, "incremental_ingest")
     return I.incremental_ingest(
         spark, api_pages(spark, tables), media_lookups(spark, tables), ingest_marks(spark, tables), out
     )
 
 
-def commit_marks(spark: SparkSession, tables: str) -> DataFrame:
-    """Land the new events, then return the marks this run appended to the history."""
+def commit_marks(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Land the new events under ``root``, then append their marks to the history there; returns these marks.
+
+    A fetch commits its mark once, however often the job is called.
+    """
     configure(spark)
-    out = run_folder(spark, "commit_marks")
+    out = root or run_folder(spark, "commit_marks")
     I.incremental_ingest(spark, api_pages(spark, tables), media_lookups(spark, tables), ingest_marks(spark, tables), out)
     return read_parquet_or_empty(spark, os.path.join(out, "marks"), I.MARKS_SCHEMA)
 

@@ -67,18 +67,18 @@ def filtered_records_csv(spark: SparkSession, tables: str, selection_id: int | N
     return read_csv(spark, path)
 
 
-def engagement_report(spark: SparkSession, tables: str, selection_id: int | None = None) -> DataFrame:
+def engagement_report(spark: SparkSession, tables: str, selection_id: int | None = None, root: str | None = None) -> DataFrame:
     """Every dashboard result for one saved selection (the lowest id by default).
 
     Writes daily trend, histogram, video performance, top countries, loyalty
-    split and the CSV export under a run folder; returns the KPI row. The
+    split and the CSV export under ``root``; returns the KPI row. The
     selection's rows are computed once and written to the shared folder, so the
     seven outputs read them back instead of recomputing the star, and a lost
     executor costs a re-read rather than the whole lineage.
     """
     star = star_from_tables(spark, tables)
     sels = chosen_selection(report_selections(spark, tables), selection_id)
-    root = run_folder(spark, "engagement_report")
+    root = root or run_folder(spark, "engagement_report")
     selected = R.selection_rows(star.enriched, sels)
     selected.write.mode("overwrite").parquet(os.path.join(root, "rows"))
     rows = spark.read.schema(selected.schema).parquet(os.path.join(root, "rows"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagelake.operators import audits
 from engagelake.operators.conform import conform_events as conform
@@ -10,7 +13,8 @@ from engagelake.operators.conform import public_silver
 from engagelake.operators.star import masked_visitors as mask
 from engagelake.operators.star import register_gold, star_integrity as integrity
 from engagelake.plans.star import star_from_tables
-from engagelake.session import configure
+from engagelake.plans.storage import write_then_read
+from engagelake.session import configure, run_folder
 from engagelake.sources.tables import landed_events
 
 
@@ -20,24 +24,30 @@ def conform_events(spark: SparkSession, tables: str) -> DataFrame:
     return conform(landed_events(spark, tables))
 
 
-def silver_events(spark: SparkSession, tables: str) -> DataFrame:
-    """One silver row per surrogate key, the latest delivery winning."""
-    return public_silver(star_from_tables(spark, tables).silver)
+def _stored(df: DataFrame, table: str, root: str | None, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a table under ``root``, or in a new folder if there is none, and read it back."""
+    return write_then_read(df.sparkSession, df, os.path.join(root or run_folder(df.sparkSession, table), table), partition_by)
+
+
+def silver_events(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Write ``silver``: one row per surrogate key, the latest delivery winning."""
+    return public_silver(_stored(star_from_tables(spark, tables).silver, "silver", root))
 
 
-def dim_media(spark: SparkSession, tables: str) -> DataFrame:
-    """Media dimension: title, channel and first-seen time per media id."""
-    return star_from_tables(spark, tables).dim_media
+def dim_media(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Write the media dimension: title, channel and first-seen time per media id."""
+    return _stored(star_from_tables(spark, tables).dim_media, "dim_media", root)
 
 
-def dim_visitor(spark: SparkSession, tables: str) -> DataFrame:
-    """Visitor dimension: IP address and country of each visitor's earliest event."""
-    return star_from_tables(spark, tables).dim_visitor
+def dim_visitor(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Write the visitor dimension: IP address and country of each visitor's earliest event."""
+    return _stored(star_from_tables(spark, tables).dim_visitor, "dim_visitor", root)
 
 
-def fact_media_engagement(spark: SparkSession, tables: str) -> DataFrame:
-    """Event-grain fact: one row per silver event with its keys, time and measures."""
-    return star_from_tables(spark, tables).fact
+def fact_media_engagement(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Write the fact by event day: one row per silver event with its keys, time and measures."""
+    fact = star_from_tables(spark, tables).fact.withColumn("event_day", F.to_date("date"))
+    return _stored(fact, "fact_media_engagement", root, ["event_day"]).drop("event_day")
 
 
 def enriched_engagement(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagelake.functions.columns import EPOCH_TEXT, STRICT_JSON, UNKNOWN_TITLE, iso_instant, json_array_text, json_is_object
+from engagelake.functions.columns import EPOCH_TEXT, STRICT_JSON, UNKNOWN_TITLE, iso_instant, json_array_text, json_elements, json_is_object
 
 PAGE_SIZE = 100
 JSON_CONTENT_TYPE = "application/json"
@@ -30,7 +30,7 @@ def page_validation(pages: DataFrame) -> DataFrame:
     length = F.size(json_array_text("body"))
     length = F.when(F.col("body").isNotNull(), length)
     length = F.when(length >= 0, length)
-    status_ok = F.col("status") == 200
+    status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
     reason = (
         F.when(~status_ok, F.lit("status"))
         .when(~ctype_ok, F.lit("content_type"))
@@ -88,7 +88,7 @@ def decode_pages(kept: DataFrame) -> DataFrame:
         "page",
         "ended_cleanly",
         "requested_at",
-        F.posexplode(json_array_text("body")).alias("_pos", "raw_event"),
+        F.posexplode(json_elements("body")).alias("_pos", "raw_event"),
     )
     parsed = elems.withColumn("_e", F.from_json("raw_event", EVENT_SCHEMA, STRICT_JSON))
     return parsed.select(

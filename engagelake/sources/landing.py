@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelake.functions.columns import STRICT_JSON, is_json, json_array_text, json_is_object
+from engagelake.functions.columns import STRICT_JSON, is_json, json_array_text, json_elements, json_is_object
 from engagelake.plans.storage import path_exists
 
 LANDED_TEXT_FIELDS = (
@@ -57,8 +57,8 @@ def _blank(text: Column) -> Column:
 
 def _document_events(content: Column) -> Column:
     """Event texts of a document: the array's elements or the wrapper's events."""
-    wrapped = F.from_json(content, "events array<string>").getField("events")
-    return F.coalesce(json_array_text(content), F.when(json_is_object(content), wrapped))
+    wrapped = F.when(F.from_json(content, "events array<string>").getField("events").isNotNull(), F.get_json_object(content, "$.events"))
+    return F.coalesce(json_elements(content), F.when(json_is_object(content), json_elements(wrapped)))
 
 
 def _lines(content: Column) -> Column:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from engagelake.plans import day_layers, insight_jobs, refresh
+from engagelake.plans import day_layers, ingest_jobs, insight_jobs, landing_jobs, refresh, report_export, star_jobs
 from engagelake.plans.day_layers import add_batches, erase_visitors
 from engagelake.plans.ingest import read_landing
 from engagelake.plans.star import build_star, fact_in_days, star_from_layers
@@ -116,3 +116,22 @@ def test_erased_visitors_stay_out_whichever_run_the_erasure_follows(spark, data_
     assert _rows(refresh.refresh_with_erasures(spark, sf, after_run=runs[0], root=os.path.join(scratch, "first"))) == halfway
     assert _rows(refresh.refresh_with_erasures(spark, sf, root=os.path.join(scratch, "half"))) == halfway
     assert len(halfway) < refresh.daily_refresh(spark, sf, os.path.join(scratch, "all")).count()
+
+
+def test_jobs_replace_their_tables_under_the_root_they_are_given(spark, data_root, scratch):
+    sf = os.path.join(data_root, "sf0.001")
+    jobs = {
+        "silver": star_jobs.silver_events,
+        "dim_media": star_jobs.dim_media,
+        "dim_visitor": star_jobs.dim_visitor,
+        "fact_media_engagement": star_jobs.fact_media_engagement,
+        "quarantine": landing_jobs.landing_quarantine,
+        "marks": ingest_jobs.commit_marks,
+    }
+    for table, job in jobs.items():
+        rows = job(spark, sf, root=scratch).count()
+        again = job(spark, sf, root=scratch)
+        assert rows == again.count() == spark.read.parquet(os.path.join(scratch, table)).count() >= (table != "quarantine"), table
+    assert star_from_layers(spark, scratch).enriched.count() == spark.read.parquet(os.path.join(scratch, "silver")).count()
+    report_export.engagement_report(spark, sf, root=scratch)
+    assert {"daily_trend", "watch_histogram", "video_performance", "top_countries", "loyalty_split", "records_csv", "kpis"} <= set(os.listdir(scratch))
