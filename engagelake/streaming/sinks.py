@@ -9,16 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from engagelake.plans.storage import path_exists, replace_partitions
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a prior attempt."""
-    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+def write_batch(df: DataFrame, batch_id: int, path: str, within: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a prior attempt.
+
+    ``within`` names columns whose partitions hold those of the batches.
+    """
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, [*within, "batch_id"])
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -30,9 +33,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, before: int
     if before is not None:
         df = df.filter(F.col("batch_id") < F.lit(before))
     return df
-
-
-def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most recent batch's row for each key of an update log."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return updates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")

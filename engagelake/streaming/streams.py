@@ -6,28 +6,29 @@ Sinks are idempotent per batch (see ``sinks``). ``trigger_once`` runs the
 query over everything available and stops, which is how a scheduled job or a
 test drives it; ``None`` keeps it running on the default trigger.
 
-Lateness: landed events can arrive months after they happened (backfills), so
-the play counts deduplicate keys exactly with state kept for every key seen
-rather than with a watermark that would drop very late rows. That state grows
-with the data, so those streams keep it in RocksDB on local disk unless the
-session already names a state store provider.
+Lateness: landed events can arrive months after they happened (backfills), so a
+watermark would drop some. The streams hold no operator state either, which would
+grow with all keys ever seen: what is known lies in tables by event time, and a
+batch reads only the parts that its own events belong to.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from engagelake.functions.columns import utc_day
+from engagelake.functions.columns import iso_instant, utc_day
 from engagelake.operators import marks as M
-from engagelake.operators.conform import CONFORMED_COLUMNS, CONFORMED_SCHEMA, best_per_key, conform_events, silver_events
+from engagelake.operators.conform import conform_events, public_silver
+from engagelake.plans.day_layers import add_batches
+from engagelake.plans.star import star_from_layers
 from engagelake.sources import api_pages as P
 from engagelake.sources.landing import files_from_text, landing_quarantine, landing_scan
-from engagelake.streaming.sinks import latest_per_key, read_batches, write_batch
+from engagelake.streaming.sinks import read_batches, write_batch
 
 # A file stream ignores files this much older than the newest it has seen. A
 # century before any of them, no file is too old to arrive.
@@ -43,28 +44,13 @@ class StreamPaths:
     checkpoint: str
 
 
-def _start(df: DataFrame, handler, paths: StreamPaths, trigger_once: bool, mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
+def _start(df: DataFrame, handler, paths: StreamPaths, trigger_once: bool) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk rather than in the JVM heap.
-
-    The play-count streams remember every key they have seen, which grows with
-    the data. A provider the session already names explicitly is left alone
-    (a checkpoint must keep the provider it was created with).
-    """
-    if not spark.conf.get(STATE_PROVIDER_CONF, None):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; raise its error if it failed."""
     query.awaitTermination()
@@ -126,64 +112,70 @@ def silver_stream_upsert(
     max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Maintain silver from arriving landed events, upserting by surrogate key.
+    """Maintain the star from arriving landed events, its silver rows updated by surrogate key.
 
-    Each batch appends its best row per key to the silver change log under its
-    batch id; ``read_silver`` resolves the log by the silver order, which is
+    A batch replaces the event days that it brings events for. The silver order is
     total, so batch boundaries, redeliveries and replayed batches change nothing.
     """
     stream = _landed_stream(spark, paths.source, schema, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(best_per_key(conform_events(batch)), batch_id, f"{paths.output}/silver_log")
+        add_batches(batch.sparkSession, paths.output, batch, F.lit(batch_id))
 
     return _start(stream, handle, paths, trigger_once)
 
 
 def read_silver(spark: SparkSession, output: str) -> DataFrame:
-    """Current silver rows: the preferred logged row of every key."""
-    log = read_batches(spark, f"{output}/silver_log", CONFORMED_SCHEMA).select(*CONFORMED_COLUMNS)
-    return silver_events(log).drop("silver_processed_at", "extracted_at")
+    """Current silver rows."""
+    return public_silver(star_from_layers(spark, output).silver, with_processed_at=False)
 
 
-def _plays_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None) -> DataFrame:
-    conformed = conform_events(_landed_stream(spark, source, schema, max_files))
-    keyed = conformed.select("surrogate_key", "media_id", "captured_timestamp")
-    dated = keyed.withColumn("event_ts", F.col("captured_timestamp").try_cast("timestamp")).filter(
-        F.col("event_ts").isNotNull()
-    )
-    return dated.dropDuplicates(["surrogate_key"])
+SEEN_SCHEMA = StructType().add("surrogate_key", "string").add("media_id", "string").add("event_ts", "timestamp").add("event_day", "date").add("event_month", "string")
 
 
-def daily_plays_stream(
-    spark: SparkSession, paths: StreamPaths, schema: StructType, max_files_per_trigger: int | None = None, trigger_once: bool = True
+def new_plays(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The dated plays of a batch whose key no earlier batch brought, also added to the table of ``seen`` keys.
+
+    A key holds its event's time, so its earlier deliveries can only be among the
+    keys of the same event day. These lie in one folder a month, which keeps files few.
+    """
+    spark = batch.sparkSession
+    plays = conform_events(batch).select("surrogate_key", "media_id", iso_instant("captured_timestamp").alias("event_ts"))
+    plays = plays.where("event_ts is not null").dropDuplicates(["surrogate_key"]).withColumn("event_day", utc_day("event_ts"))
+    plays = plays.withColumn("event_month", F.date_format("event_ts", "yyyy-MM"))
+    days = [r.event_day for r in plays.select("event_day").distinct().collect()]
+    here = F.col("event_month").isin(sorted({f"{d:%Y-%m}" for d in days})) & F.col("event_day").isin(days)
+    known = read_batches(spark, seen, SEEN_SCHEMA, before=batch_id).where(here)
+    fresh = plays.join(known.select("event_day", "surrogate_key"), ["event_day", "surrogate_key"], "left_anti")
+    write_batch(fresh.select(SEEN_SCHEMA.names), batch_id, seen, ["event_month"])
+    return read_batches(spark, seen, SEEN_SCHEMA).where((F.col("batch_id") == batch_id) & here).drop("batch_id")
+
+
+def _counting_stream(
+    spark: SparkSession, paths: StreamPaths, schema: StructType, max_files: int | None, trigger_once: bool, name: str, by: list[Column]
 ) -> StreamingQuery:
-    """Plays (distinct surrogate keys) per UTC event day, updated per batch."""
-    use_disk_state(spark)
-    counts = _plays_stream(spark, paths.source, schema, max_files_per_trigger).groupBy(
-        utc_day("event_ts").alias("day")
-    ).agg(F.count(F.lit(1)).alias("plays"))
+    """Write how many new plays each batch adds to each group."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, f"{paths.output}/daily_plays")
+        fresh = new_plays(batch, batch_id, f"{paths.output}/seen")
+        write_batch(fresh.groupBy(*by).agg(F.count(F.lit(1)).alias("plays")), batch_id, f"{paths.output}/{name}")
 
-    return _start(counts, handle, paths, trigger_once, mode="update")
+    return _start(_landed_stream(spark, paths.source, schema, max_files), handle, paths, trigger_once)
 
 
-def hourly_media_plays_stream(
+def daily_plays_stream(
     spark: SparkSession, paths: StreamPaths, schema: StructType, max_files_per_trigger: int | None = None, trigger_once: bool = True
 ) -> StreamingQuery:
-    """Plays per media id per UTC hour window, updated per batch."""
-    use_disk_state(spark)
-    plays = _plays_stream(spark, paths.source, schema, max_files_per_trigger).filter(F.col("media_id").isNotNull())
-    counts = plays.groupBy("media_id", F.window("event_ts", "1 hour").getField("start").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("plays")
-    )
+    """Plays (distinct surrogate keys) per UTC event day, added to by each batch."""
+    return _counting_stream(spark, paths, schema, max_files_per_trigger, trigger_once, "daily_plays", [F.col("event_day").alias("day")])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, f"{paths.output}/hourly_media_plays")
 
-    return _start(counts, handle, paths, trigger_once, mode="update")
+def hourly_media_plays_stream(
+    spark: SparkSession, paths: StreamPaths, schema: StructType, max_files_per_trigger: int | None = None, trigger_once: bool = True
+) -> StreamingQuery:
+    """Plays per media id per UTC hour, added to by each batch."""
+    by = [F.col("media_id"), F.date_trunc("hour", "event_ts").alias("window_start")]
+    return _counting_stream(spark, paths, schema, max_files_per_trigger, trigger_once, "hourly_media_plays", by)
 
 
 DAILY_PLAYS_SCHEMA = StructType().add("day", "date").add("plays", "long")
@@ -207,14 +199,14 @@ LANDED_PAGE_SCHEMA = (
 
 
 def read_daily_plays(spark: SparkSession, output: str) -> DataFrame:
-    """Final per-day plays: each day's latest update."""
-    return latest_per_key(read_batches(spark, f"{output}/daily_plays", DAILY_PLAYS_SCHEMA), ["day"])
+    """Plays per day over all batches."""
+    return read_batches(spark, f"{output}/daily_plays", DAILY_PLAYS_SCHEMA).groupBy("day").agg(F.sum("plays").alias("plays"))
 
 
 def read_hourly_media_plays(spark: SparkSession, output: str) -> DataFrame:
-    """Final per-media, per-hour plays: each window's latest update."""
-    updates = read_batches(spark, f"{output}/hourly_media_plays", HOURLY_PLAYS_SCHEMA)
-    return latest_per_key(updates, ["media_id", "window_start"])
+    """Plays per media id and hour over all batches; events without a media id are left out."""
+    added = read_batches(spark, f"{output}/hourly_media_plays", HOURLY_PLAYS_SCHEMA).where("media_id is not null")
+    return added.groupBy("media_id", "window_start").agg(F.sum("plays").alias("plays"))
 
 
 def read_page_landing(spark: SparkSession, output: str) -> DataFrame:

@@ -62,6 +62,16 @@ def test_daily_plays_count_redeliveries_once_and_late_rows(spark, scratch):
     S.run_to_end(S.daily_plays_stream(spark, paths, LANDED))
     got = {str(r.day): r.plays for r in S.read_daily_plays(spark, paths.output).collect()}
     assert got == {"2024-01-01": 2, "2024-01-02": 1, "2023-01-01": 1}
+    assert not os.path.exists(os.path.join(paths.checkpoint, "state"))
+
+
+def test_a_batch_run_again_adds_its_plays_once(spark, scratch):
+    seen = os.path.join(scratch, "seen")
+    first, second = (spark.createDataFrame(rows, LANDED) for rows in (FIRST, SECOND))
+    assert S.new_plays(first, 0, seen).count() == 3
+    for _ in range(2):
+        assert [str(r.event_day) for r in S.new_plays(second, 1, seen).collect()] == ["2023-01-01"]
+    assert spark.read.parquet(seen).count() == 4
 
 
 def test_hourly_media_plays(spark, scratch):
