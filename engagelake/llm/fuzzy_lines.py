@@ -196,6 +196,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         details=distinct.select(F.col("print").alias("set"), *BITS),
         possible=possible,
         first_links=2,
+        first_met=3,
     )
     several = distinct.join(groups.selectExpr("node print", "component"), "print", "left").where("n > 1 or component is not null")
     several = several.select("print", "first", F.coalesce("component", "print").alias("group"))

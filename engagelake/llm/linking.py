@@ -83,6 +83,7 @@ def linked_groups(
     details: DataFrame | None = None,
     possible: Callable[[str, str], Column] | None = None,
     first_links: int = FIRST_LINKS,
+    first_met: int = 1,
 ) -> DataFrame:
     """Connected groups of items, as ``node`` and ``component``; items without links are absent.
 
@@ -91,7 +92,7 @@ def linked_groups(
     ``verify`` keeps the true links of a table of pairs (a, b). ``details`` may hold
     more columns about each ``set``; ``possible(x, y)`` rules out pairs by the details
     and ``about`` of the rows aliased x and y. At first, each item is compared to
-    ``first_links`` others at the most.
+    ``first_links`` others at the most, each in ``first_met`` lists or more.
     """
 
     def likely(pairs: DataFrame, most: int | None = None) -> DataFrame:
@@ -99,6 +100,7 @@ def linked_groups(
         # First comparisons know only some of the lists that a pair shares.
         counted = counted.where(enough(F.col("met") * (4 if most else 1), F.col("n"), F.col("m")))
         if most:  # the first comparisons only save later ones
+            counted = counted.where(F.col("met") >= first_met)
             best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("met")).alias("met"), "b"))), 1, most)
             counted = counted.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
         return saved(counted.select("a", "b"), "likely_links")
