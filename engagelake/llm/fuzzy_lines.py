@@ -6,8 +6,8 @@ are copies. Lines of about ten characters and more can also be nearly equal. A s
 cut into one piece more than the edits it may have, so one piece stays whole
 (pigeonhole blocks). Long lines that are similar share many of their runs of twelve letters,
 so they are likely to agree on the smallest of several hashes of those (MinHash). Lines
-that share a piece or such a hash are candidates. Parity bits of their letter
-pairs rule most of them out, and an edit distance settles the rest.
+that share a piece or such a hash are candidates. A sketch of 256 bits for each line rules
+most of them out, and an edit distance settles the rest.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from engagelake.llm.edit_distance import within_edits
 from engagelake.llm.fingerprints import LOWER, NO_LETTER, SEPARATOR, line_spans, mix, sequence_fingerprints, span_fingerprints, word_spans
 from engagelake.llm.linking import inverted_lists, linked_groups
 from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
@@ -31,10 +32,12 @@ RUN, KEYS = 12, 28
 PLACES, LENGTHS = 0.25, 0.3
 #: How many lines' places may be sent to all tasks at once, at 16 bytes each.
 PLACES_SENT = 4_000_000
-FEW_EDITS = 6
+#: The sketch of a long line: for each of PARTS groups of its runs of GRAM letters, four bits of the least hash.
+GRAM, PARTS = 5, 64
 _BASE = 0x9E3779B97F4A7C15
 BITS = ("b0", "b1", "b2", "b3")
 _ODD = mix(np.arange(1, KEYS + 1)).astype(np.uint32) | np.uint32(1)
+_FACTORS = mix(np.arange(1, GRAM + 1)) | np.uint64(1)
 _SHIFT = mix(np.arange(KEYS + 1, 3 * KEYS + 1)).reshape(2, KEYS) / 2.0**64
 
 
@@ -94,8 +97,40 @@ def _parities(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     return np.stack([np.bitwise_xor.reduceat(np.where(word == k, one, np.uint64(0)), first) for k in range(len(BITS))], axis=1)
 
 
-def _search_keys(spaced: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray, percent: int) -> tuple[pa.Array, np.ndarray]:
-    """For each line of ``wanted`` its keys as a list, and its parity bits; the others have none."""
+def _least_hashes(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """256 bits for each line: four of the least hash in each of PARTS groups of its runs. Like lines agree in many groups."""
+    table = np.full(len(begin) * PARTS, 0xFFFFFFFF, np.uint32)
+    at, _ = _spread(begin, end - begin - GRAM + 1)
+    runs = mix(sum(letters[at + i] * _FACTORS[i] for i in range(GRAM)))
+    group = np.repeat(np.arange(len(begin)) * PARTS, end - begin - GRAM + 1) + (runs >> np.uint64(58)).astype(np.int64)
+    np.minimum.at(table, group, runs.astype(np.uint32))
+    four = (mix(table) >> np.uint64(60)).reshape(len(begin), len(BITS), 16)
+    return (four << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+
+
+def _least_agreement(percent: int) -> int:
+    """In how many groups two long lines agree at least, if ``percent`` percent of their letters are the same.
+
+    With edits at random places about one pair in a thousand agrees in fewer.
+    """
+    whole = (percent / 100) ** GRAM
+    chance = (1 + 15 * whole / (2 - whole)) / 16
+    return int(PARTS * chance - 3.3 * (PARTS * chance * (1 - chance)) ** 0.5)
+
+
+def may_be_alike(x: str, y: str, percent: int) -> Column:
+    """Whether the sketches of rows x and y, with ``about`` characters each, leave room for the similarity."""
+    apart = [f"({x}.{b} ^ {y}.{b})" for b in BITS]
+    changed = " + ".join(f"bit_count({b})" for b in apart)
+    halves = [f"({b} | shiftright({b}, 1))" for b in apart]
+    differ = " + ".join(f"bit_count(({b} | shiftright({b}, 2)) & {0x1111111111111111}L)" for b in halves)
+    shorter, longer = f"least({x}.about, {y}.about)", f"greatest({x}.about, {y}.about)"
+    short = f"{changed} <= 4 * floor({longer} * {100 - percent} / 100)"
+    return F.expr(f"case when {longer} <= {SHORT} then {short} when {shorter} > {SHORT} then {differ} <= {PARTS - _least_agreement(percent)} else true end")
+
+
+def _letters(spaced: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The characters of ``spaced`` as numbers, and where each line begins and ends among them."""
     lead = np.flatnonzero(spaced & 0xC0 != 0x80)
     letters, padded = spaced[lead].astype(np.uint64), np.append(spaced, np.zeros(3, np.uint8))
     more = np.ones(len(lead), bool)
@@ -103,7 +138,26 @@ def _search_keys(spaced: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted:
         byte = padded[lead + k]
         more &= byte & 0xC0 == 0x80
         letters = np.where(more, letters << np.uint64(8) | byte, letters)
-    first, last = np.searchsorted(lead, begin), np.searchsorted(lead, end)
+    return letters, np.searchsorted(lead, begin), np.searchsorted(lead, end)
+
+
+def _sketches(spaced: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The sketch of each line of ``wanted``; the others have zeros."""
+    letters, first, last = _letters(spaced, begin, end)
+    bits = np.zeros((len(begin), len(BITS)), np.uint64)
+    for own, sketch in ((last - first <= SHORT, _parities), (last - first > SHORT, _least_hashes)):
+        own = np.flatnonzero(wanted & own & (last - first > 1))
+        if len(own):
+            bits[own] = sketch(letters, first[own], last[own])
+    return bits.view(np.int64)
+
+
+def _search_keys(spaced: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the lines of ``wanted``, and which line each belongs to.
+
+    48 bits of a key are enough: lines that share one by chance are told apart later.
+    """
+    letters, first, last = _letters(spaced, begin, end)
     length, rows, keys = last - first, [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     long = np.flatnonzero(wanted & (length >= LONG))
     if len(long):
@@ -115,17 +169,14 @@ def _search_keys(spaced: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted:
         found = _piece_keys(mix(letters[first[own][:, None] + np.arange(size)]), percent)
         rows.append(np.repeat(own, found.shape[1]))
         keys.append(found.ravel())
-    row, bits = np.concatenate(rows), np.zeros((len(begin), len(BITS)), np.uint64)
-    own = np.flatnonzero(wanted & (length > 1))
-    if len(own):
-        bits[own] = _parities(letters, first[own], last[own])
-    values = np.concatenate(keys)[np.argsort(row, kind="stable")].view(np.int64)
-    bounds = np.append(0, np.cumsum(np.bincount(row, minlength=len(begin))))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)), bits.view(np.int64)
+    return (np.concatenate(keys) & np.uint64(0xFFFFFFFFFFFF0000)).view(np.int64), np.concatenate(rows)
+
 
+def _describe(data: np.ndarray, offsets: np.ndarray, percent: int | None = None) -> dict[str, object]:
+    """Number, fingerprint, length and sketch of each line that is not blank, or with ``percent`` its search keys.
 
-def _describe(data: np.ndarray, offsets: np.ndarray, percent: int) -> dict[str, object]:
-    """Number, fingerprint, length, parity bits and keys of each line that is not blank; lines that a block repeats have keys once."""
+    Of lines that a block repeats, only the first has a sketch and keys.
+    """
     line_start, _, _ = line_spans(data, offsets)
     letter = ~NO_LETTER[data]
     lettered = np.logical_or.reduceat(letter, line_start) if len(line_start) else np.zeros(0, bool)
@@ -148,9 +199,12 @@ def _describe(data: np.ndarray, offsets: np.ndarray, percent: int) -> dict[str,
     fresh = np.zeros(len(prints), bool)
     fresh[np.unique(prints, return_index=True)[1]] = True
     number = newlines[starts[first]] - newlines[offsets[text[first]]]
-    keys, bits = _search_keys(spaced, begin, end, fresh & lettered[line[first]], percent)
+    fresh &= lettered[line[first]]
+    if percent is not None:
+        keys, of = _search_keys(spaced, begin, end, fresh, percent)
+        return {"row": text[first][of], "gram": keys, "set": prints[of].view(np.int64), "about": length[of]}
     own = {"row": text[first], "line": number.astype(np.int32), "print": prints.view(np.int64), "length": length}
-    return own | dict(zip(BITS, bits.T.copy())) | {"keys": keys}
+    return own | dict(zip(BITS, _sketches(spaced, begin, end, fresh).T.copy()))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
@@ -163,23 +217,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, percent: i
     plain = F.trim(F.regexp_replace(F.lower(F.col("all")[F.col("line.line")]), r"[\x00-\x60\x7b-\x7f]+", " "))
     lines = saved(found.select("line.print", plain.alias("words")).groupBy("print").agg(F.first("words").alias("words")), "candidate_lines")
     both = pairs.join(lines.selectExpr("print a", "words x"), "a").join(lines.selectExpr("print b", "words y"), "b")
-    most = F.expr(f"int(greatest(length(x), length(y)) * {100 - percent} / 100)")
-    # Most pairs are apart by one word or two; a low limit finds those with little work.
-    return both.withColumn("most", most).where(f"levenshtein(x, y, least(most, {FEW_EDITS})) >= 0 or levenshtein(x, y, most) >= 0").select("a", "b")
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            xs, ys = batch.column("x").to_pylist(), batch.column("y").to_pylist()
+            most = np.array([max(len(x), len(y)) * (100 - percent) // 100 for x, y in zip(xs, ys, strict=True)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(within_edits(xs, ys, most)))
+
+    return both.select("a", "b", "x", "y").mapInArrow(alike, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Lines to leave out, as ``key`` of the text and packed line numbers."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    schema = f"doc_id long, hash long, line int, print long, length long, {' long, '.join(BITS)} long, keys array<long>"
-    lines = saved(per_block(keyed, "text", ["doc_id", "hash"], schema, lambda data, offsets: _describe(data, offsets, percent)), "lines")
+    schema = f"doc_id long, hash long, line int, print long, length long, {' long, '.join(BITS)} long"
+    lines = saved(per_block(keyed, "text", ["doc_id", "hash"], schema, _describe), "lines")
     place = F.struct(F.col("doc_id").alias("id"), "hash", "line")
     bits = [F.bit_or(b).alias(b) for b in BITS]  # zero where a block had the line before
     distinct = saved(lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("length").alias("length"), *bits), "distinct_lines")
 
     def possible(x: str, y: str) -> Column:
-        changed = " + ".join(f"bit_count({x}.{b} ^ {y}.{b})" for b in BITS)
-        return F.expr(f"{changed} <= 4 * floor(greatest({x}.about, {y}.about) * {100 - percent} / 100)")
+        return may_be_alike(x, y, percent)
 
     about = distinct.select("print", F.col("length").alias("about"), *BITS)
 
@@ -187,7 +245,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         both = pairs.join(about.alias("x"), F.col("a") == F.col("x.print")).join(about.alias("y"), F.col("b") == F.col("y.print"))
         return _verified(saved(both.where(possible("x", "y")).select("a", "b"), "possible_links"), docs, distinct, percent)
 
-    rows = lines.select(F.explode("keys").alias("gram"), F.col("print").alias("set"), F.col("length").alias("about"))
+    # Keys take far more room than lines, so they go straight into the lists.
+    rows = per_block(docs, "text", [], "gram long, set long, about long", lambda data, offsets: _describe(data, offsets, percent))
     groups = linked_groups(
         inverted_lists(rows, order="about"),
         close=lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b),
