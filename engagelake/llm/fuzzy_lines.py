@@ -111,7 +111,8 @@ def _least_hashes(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np
 def _least_agreement(percent: int) -> int:
     """In how many groups two long lines agree at least, if ``percent`` percent of their letters are the same.
 
-    With edits at random places about one pair in a thousand agrees in fewer.
+    With edits at random places hardly any pair agrees in fewer, but for lines that mostly
+    repeat themselves: each edit gives those runs that they did not have.
     """
     whole = (percent / 100) ** GRAM
     chance = (1 + 15 * whole / (2 - whole)) / 16

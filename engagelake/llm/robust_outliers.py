@@ -1,7 +1,7 @@
 """Quality rules: plain limits, then robust multivariate outliers per language and source.
 
-The minimum covariance determinant takes the half of a group's documents that lie
-closest together and measures all others by that half's mean and covariance. It
+The minimum covariance determinant takes the three quarters of a group's documents that
+lie closest together and measures all by the mean and covariance of those. It
 is refined in concentration steps; each is one aggregation over all documents, so
 a group of any size costs a few numbers a task.
 """
