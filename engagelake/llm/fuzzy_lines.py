@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from engagelake.llm.edit_distance import within_edits
 from engagelake.llm.fingerprints import LOWER, NO_LETTER, SEPARATOR, line_spans, mix, sequence_fingerprints, span_fingerprints, word_spans
 from engagelake.llm.linking import inverted_lists, linked_groups
-from engagelake.llm.tables import broadcast_if_small, per_block, saved, text_key
+from engagelake.llm.tables import broadcast_if_small, per_block, saved, set_aside, text_key
 
 PERCENT = 90
 #: Lines of up to SHORT characters are found by pieces, those from LONG on by runs. Two similar lines are both short or both long.
@@ -301,8 +301,9 @@ def with_lines_once(docs: DataFrame) -> DataFrame:
 
     All columns stay; ``n_chars``, if there is one, counts the text that is left.
     """
-    kept = drop_repeated_lines(docs).where(r"n_removed = 0 or rlike(text, '[^\\x20\\x09-\\x0D]')")
-    if "n_chars" in docs.columns:
+    kept = drop_repeated_lines(set_aside(docs, ["doc_id", "text"])).where(r"n_removed = 0 or rlike(text, '[^\\x20\\x09-\\x0D]')")
+    columns = {c: F.col(c if c in ("doc_id", "text") else f"others.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
-    return kept.select(docs.columns)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    return kept.select(*[value.alias(c) for c, value in columns.items()])

@@ -43,6 +43,11 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, items: str | N
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def set_aside(docs: DataFrame, used: Iterable[str]) -> DataFrame:
+    """The ``used`` columns, and all others within ``others``, where an operator's own columns can't overwrite them."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("others"))
+
+
 def text_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A key that joins a row's results back to it. Null ids and texts match themselves; repeated rows share a key."""
     return F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("hash"))

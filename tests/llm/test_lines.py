@@ -45,3 +45,11 @@ def test_long_lines_with_scattered_typos(spark):
     docs = spark.createDataFrame([(0, "\n".join(lines)), (1, "\n".join(edited))], "doc_id long, text string")
     removed = [r.n_removed for r in fuzzy_lines.drop_repeated_lines(docs).orderBy("doc_id").collect()]
     assert removed[0] == 0 and removed[1] >= 285
+
+
+def test_columns_named_like_the_counts_stay(spark):
+    rows = [(1, "a line that is there twice\nand one", 7, "x", 33), (2, "A line that is there twice!\nmore", 8, None, 32), (3, "and one", 9, "z", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, n_lines string, n_chars int")
+    found = fuzzy_lines.with_lines_once(docs)
+    assert found.columns == docs.columns
+    assert [tuple(r) for r in found.orderBy("doc_id").collect()] == [rows[0], (2, "more", 8, None, 4)]
