@@ -79,7 +79,8 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"key": pa.array([k for own in keys for k in own], pa.int64())} | {n: batch.column(n).take(row) for n in ("word", "n")})
 
     signed = words.select("word", "n").mapInArrow(sign, "key long, word string, n long")
-    x, y = signed.alias("x"), signed.alias("y")
+    # Spark takes the signatures to be as few as the words and would send them all through the driver.
+    x, y = signed.alias("x"), signed.hint("merge").alias("y")
     near = F.expr("x.key = y.key and x.word < y.word and abs(length(x.word) - length(y.word)) <= 1 and levenshtein(x.word, y.word, 1) = 1")
     pairs = x.join(y, near).select(F.struct("x.word", "x.n").alias("a"), F.struct("y.word", "y.n").alias("b")).distinct()
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))

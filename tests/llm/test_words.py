@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from engagelake.llm import byte_pairs, periodic_runs, spelling_variants
 from engagelake.llm.fingerprints import mix
+from engagelake.llm.tables import saved
 from engagelake.llm.token_counts import tokenizer_path
 
 
@@ -91,3 +92,8 @@ def test_variants_of_made_up_words(spark, odd_docs, odd_rows, no_docs):
     assert len({root for _, _, root, *_ in expected}) < len(expected)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert spelling_variants.spelling_variants(no_docs).count() == 0
+
+
+def test_signatures_are_never_sent_through_the_driver(spark):
+    words = saved(spark.range(300).selectExpr("concat('word', id) word", "id n"), "words")
+    assert "Broadcast" not in spelling_variants.near_words(words)._jdf.queryExecution().executedPlan().toString()
