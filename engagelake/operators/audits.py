@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagelake.functions.columns import iso_instant, surrogate_key, utc_day
@@ -29,21 +29,15 @@ def redelivery_report(landed: DataFrame) -> DataFrame:
     """Per load date: rows, distinct keys, keys first seen on an earlier load date,
     and rows that exactly repeat another row of the table.
 
-    Keys: one aggregate per key gathers its first load date and its (few)
-    distinct load dates, so only one shuffle by key is needed. Repeats: see
-    ``exact_repeats``.
+    Each key's load dates meet in one shuffle, as 16 bytes a key and a date. Repeats:
+    see ``exact_repeats``.
     """
-    key = surrogate_key("target_media_id", "visitor_key", "received_at")
-    per_key = landed.select(key.alias("k"), "load_date").groupBy("k").agg(
-        F.min("load_date").alias("first"), F.collect_set("load_date").alias("dates")
-    )
-    key_counts = (
-        per_key.select("first", F.explode("dates").alias("load_date"))
-        .groupBy("load_date")
-        .agg(
-            F.count(F.lit(1)).alias("keys"),
-            F.count_if(F.col("load_date") > F.col("first")).cast("long").alias("redelivered_keys"),
-        )
+    key = F.unhex(surrogate_key("target_media_id", "visitor_key", "received_at"))
+    dates = landed.select(key.alias("k"), "load_date").repartition("k").distinct()
+    first = F.min("load_date").over(Window.partitionBy("k"))
+    key_counts = dates.withColumn("first", first).groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("load_date") > F.col("first")).cast("long").alias("redelivered_keys"),
     )
     row_counts = exact_repeats(landed)
     out = row_counts.join(key_counts, "load_date", "left")
@@ -60,26 +54,13 @@ def exact_repeats(landed: DataFrame) -> DataFrame:
     """Per load date: rows, and rows minus distinct rows (every column equal,
     NULLs equal).
 
-    Grouping whole rows would shuffle the raw table at full width. Instead rows
-    are first counted per (load date, 64-bit hash of the row): a hash seen once
-    is certainly a unique row. Only hash groups with two or more rows, that is
-    true repeats or rare collisions, are compared column by column, so the wide
-    shuffle carries just those rows and the count stays exact.
+    Grouping whole rows would shuffle the raw table at full width, and so would a join
+    that fetches the rows of repeated hashes. Instead rows are counted by the SHA-256
+    digest of all their columns, which differs wherever a column does.
     """
-    h = F.xxhash64(*[F.col(c) for c in landed.columns]).alias("_h")
-    hashed = landed.select("load_date", h)
-    per_hash = hashed.groupBy("load_date", "_h").agg(F.count(F.lit(1)).alias("n"))
-    candidates = per_hash.filter(F.col("n") >= 2).select("load_date", "_h")
-    rows = per_hash.groupBy("load_date").agg(F.sum("n").cast("long").alias("rows"))
-    suspects = landed.select("*", h).join(candidates, ["load_date", "_h"], "left_semi")
-    distinct = (
-        suspects.groupBy(*landed.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("load_date")
-        .agg(F.sum(F.col("n") - 1).cast("long").alias("repeated_rows"))
-    )
-    out = rows.join(distinct, "load_date", "left")
-    return out.select("load_date", "rows", F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"))
+    whole = F.to_json(F.struct(*landed.columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    per_row = landed.select("load_date", F.unhex(F.sha2(whole, 256)).alias("_h")).groupBy("load_date", "_h").agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy("load_date").agg(F.sum("n").cast("long").alias("rows"), F.sum(F.col("n") - 1).cast("long").alias("repeated_rows"))
 
 
 def shared_titles(media: DataFrame) -> DataFrame:

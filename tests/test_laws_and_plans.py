@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from engagelake.operators import report as R
+from engagelake.operators.audits import exact_repeats
 from engagelake.operators.conform import conform_events, merge_silver, public_silver, silver_events
 from engagelake.plans import report_jobs
 from engagelake.plans.star import build_star
@@ -130,3 +131,10 @@ def test_masked_addresses_never_keep_a_last_octet(spark, data_root):
     assert masked.count() == plain.count()
     values = [r.ip_address for r in masked.collect()]
     assert all(v is None or (v.endswith(".0") and v.count(".") == 3) for v in values)
+
+
+def test_exact_repeats_count_every_column_without_moving_whole_rows(spark):
+    rows = [("2024-01-01", None, "b"), ("2024-01-01", None, "b"), ("2024-01-01", "", "b"), ("2024-01-01", "b", None), ("2024-01-02", None, "b")]
+    found = exact_repeats(spark.createDataFrame(rows, "load_date string, ip string, country string"))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [("2024-01-01", 4, 1), ("2024-01-02", 1, 0)]
