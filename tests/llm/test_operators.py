@@ -210,7 +210,7 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     texts = [" ".join(np.insert(rng.choice(words, 60), 30, rng.choice(["vile", "scum"])) if y else rng.choice(words, 60)) for y in labels]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     known = spark.createDataFrame([(i, int(labels[i])) for i in range(1000)], "doc_id long, toxic int")
-    model = toxicity.train(*toxicity.labelled_sample(docs, known))
+    model = toxicity.train(toxicity.labelled_texts(docs, known))
     new = toxicity.score_toxicity(docs, model).where("doc_id >= 1000").orderBy("doc_id").collect()
     assert np.mean([r.predicted == y for r, y in zip(new, labels[1000:], strict=True)]) > 0.95
     scored = toxicity.score_toxicity(odd_docs, model)
@@ -218,7 +218,19 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     named = odd_docs.withColumns({"score": F.lit("own"), "rejected": F.lit(3)})
     kept = toxicity.without_toxic(named, model)
     assert kept.columns == named.columns and kept.where("score = 'own' and rejected = 3").count() == scored.where("not rejected").count()
-    assert toxicity.score_toxicity(no_docs, toxicity.train(*toxicity.labelled_sample(no_docs, known))).count() == 0
+    assert toxicity.score_toxicity(no_docs, toxicity.train(toxicity.labelled_texts(no_docs, known))).count() == 0
+
+
+def test_toxicity_is_learnt_from_every_group_of_texts(spark, monkeypatch):
+    # Invented texts; each of the made-up words "bad0" to "bad39" stands for abuse and is in few texts.
+    monkeypatch.setattr(toxicity, "GROUP_TEXTS", 400)
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join([*rng.choice([f"w{k}" for k in range(90)], 20), *([f"bad{i // 3 % 40}"] if i % 3 == 0 else [])]), "en", int(i % 3 == 0)) for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    texts = toxicity.labelled_texts(docs, docs.select("doc_id", "toxic"))
+    assert texts.count() == 2400
+    scored = toxicity.score_toxicity(docs, toxicity.train(texts))
+    assert scored.where("predicted = toxic").count() > 2300
 
 
 def test_components_reach_the_least_node(spark):
