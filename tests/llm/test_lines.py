@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import brute_force
 
 from engagelake.llm import fuzzy_lines
+from engagelake.llm.tables import saved
+from engagelake.plans.storage import FREE_SHUFFLES
 
 
 def test_lines_within_the_edits_allowed_are_one_group(spark):
@@ -53,3 +56,17 @@ def test_columns_named_like_the_counts_stay(spark):
     found = fuzzy_lines.with_lines_once(docs)
     assert found.columns == docs.columns
     assert [tuple(r) for r in found.orderBy("doc_id").collect()] == [rows[0], (2, "more", 8, None, 4)]
+
+
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    """Files of finished shuffles would otherwise add up over the steps of a job."""
+    folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = folder.getAllFiles().size()
+    kept = spark.conf.get(FREE_SHUFFLES)
+    rows = saved(spark.range(1000).repartition(7, "id"), "numbers")
+    for _ in range(50):
+        if folder.getAllFiles().size() <= before:
+            break
+        time.sleep(0.1)
+    assert folder.getAllFiles().size() <= before
+    assert rows.count() == 1000 and spark.conf.get(FREE_SHUFFLES) == kept
