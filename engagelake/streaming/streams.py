@@ -141,12 +141,13 @@ def new_plays(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """
     spark = batch.sparkSession
     plays = conform_events(batch).select("surrogate_key", "media_id", iso_instant("captured_timestamp").alias("event_ts"))
-    plays = plays.where("event_ts is not null").dropDuplicates(["surrogate_key"]).withColumn("event_day", utc_day("event_ts"))
+    plays = plays.where("event_ts is not null").withColumn("event_day", utc_day("event_ts"))
     plays = plays.withColumn("event_month", F.date_format("event_ts", "yyyy-MM"))
     days = [r.event_day for r in plays.select("event_day").distinct().collect()]
     here = F.col("event_month").isin(sorted({f"{d:%Y-%m}" for d in days})) & F.col("event_day").isin(days)
     known = read_batches(spark, seen, SEEN_SCHEMA, before=batch_id).where(here)
-    fresh = plays.join(known.select("event_day", "surrogate_key"), ["event_day", "surrogate_key"], "left_anti")
+    # By the key alone, so that both steps share one shuffle of the batch.
+    fresh = plays.dropDuplicates(["surrogate_key"]).join(known.select("surrogate_key"), "surrogate_key", "left_anti")
     write_batch(fresh.select(SEEN_SCHEMA.names), batch_id, seen, ["event_month"])
     return read_batches(spark, seen, SEEN_SCHEMA).where((F.col("batch_id") == batch_id) & here).drop("batch_id")
 
