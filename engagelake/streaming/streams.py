@@ -62,13 +62,14 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def bronze_stream_append(
-    spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None, trigger_once: bool = True
+    spark: SparkSession, paths: StreamPaths, max_bytes_per_trigger: int | None = None, trigger_once: bool = True
 ) -> StreamingQuery:
     """Append arriving landing files to bronze, quarantining unparseable text.
 
     Files are read whole (arrays cannot be split) in arrival order. Each batch
     writes its events to ``<output>/bronze`` and its unparseable units to
-    ``<output>/quarantine``; ``file_path`` is the lineage.
+    ``<output>/quarantine``; ``file_path`` is the lineage. Landing files are small and
+    many, so a batch is limited by their bytes: each batch has a cost of its own.
     """
     reader = (
         spark.readStream.format("text")
@@ -76,8 +77,8 @@ def bronze_stream_append(
         .option("recursiveFileLookup", True)
         .option("maxFileAge", MAX_FILE_AGE)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     raw = reader.load(paths.source).select("value", "_metadata")
     root = paths.source
 

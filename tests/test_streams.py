@@ -136,3 +136,20 @@ def test_page_stream_carries_marks_across_batches(spark, scratch):
     landed = sorted((r.run_id, r.event_key) for r in S.read_page_landing(spark, paths.output).collect())
     # Run 2 starts from run 1's mark (day 3), so only its day-4 event lands.
     assert landed == [(1, "e1"), (1, "e2"), (2, "e3")]
+
+
+def test_many_small_landing_files_share_a_batch(spark, scratch):
+    paths = _paths(scratch)
+    folder = os.path.join(paths.source, "load_date=2024-01-02")
+    os.makedirs(folder)
+    for i in range(60):  # made-up files of one event each
+        with open(os.path.join(folder, f"f{i}.json"), "w") as f:
+            f.write(json.dumps([{"event_key": f"e{i}"}]))
+    batches = lambda output: {name for name in os.listdir(os.path.join(output, "bronze")) if name.startswith("batch_id=")}
+    S.run_to_end(S.bronze_stream_append(spark, paths, 1 << 20))
+    assert len(batches(paths.output)) == 1
+    again = S.StreamPaths(paths.source, os.path.join(scratch, "out2"), os.path.join(scratch, "ck2"))
+    S.run_to_end(S.bronze_stream_append(spark, again, 900))
+    assert len(batches(again.output)) > 1
+    for output in (paths.output, again.output):
+        assert spark.read.parquet(os.path.join(output, "bronze")).select("file_path").distinct().count() == 60
