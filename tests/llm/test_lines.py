@@ -7,9 +7,13 @@ import time
 
 import brute_force
 
-from engagelake.llm import fuzzy_lines
-from engagelake.llm.tables import saved
-from engagelake.plans.storage import FREE_SHUFFLES
+from engagelake.llm import fuzzy_lines, linking
+from engagelake.llm.tables import discard, saved
+from engagelake.plans.storage import FREE_SHUFFLES, path_exists
+
+
+def table_folder(table):
+    return table._jdf.queryExecution().analyzed().collectLeaves().head().relation().location().rootPaths().head().toString()
 
 
 def test_lines_within_the_edits_allowed_are_one_group(spark):
@@ -70,3 +74,24 @@ def test_shuffle_files_go_once_a_table_is_written(spark):
         time.sleep(0.1)
     assert folder.getAllFiles().size() <= before
     assert rows.count() == 1000 and spark.conf.get(FREE_SHUFFLES) == kept
+
+
+def test_used_up_tables_are_removed(spark, monkeypatch):
+    """Large tables of a job would otherwise add up on the shared disk; tables that a job was given stay."""
+    written = {}
+
+    def noted(df, name):
+        written.setdefault(name, []).append(saved(df, name))
+        return written[name][-1]
+
+    monkeypatch.setattr(linking, "saved", noted)
+    monkeypatch.setattr(fuzzy_lines, "saved", noted)
+    texts = ["one line that two texts have\nand another", "One line that two texts had\nmore of it", "something else"]
+    docs = saved(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "given")
+    assert [r.n_removed for r in fuzzy_lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 0]
+    for name in ("shared_lists", "list_members", "open_lists", "lines", "distinct_lines"):
+        for table in written[name]:
+            assert not path_exists(spark, table_folder(table)), name
+    other = docs.select("*")
+    discard(other)
+    assert docs.count() == 3
