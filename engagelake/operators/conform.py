@@ -134,15 +134,15 @@ def with_event_ts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_ts", iso_instant("captured_timestamp"))
 
 
-def silver_events(conformed: DataFrame, processed_at: Column | None = None) -> DataFrame:
+def silver_events(conformed: DataFrame, processed_at: Column | None = None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Deduplicated silver rows with ``event_ts`` and ``silver_processed_at``.
 
-    ``extracted_at`` stays as the last column; use ``public_silver`` for the
-    published column set.
+    ``extracted_at`` stays after the silver columns, then the ``extra_keys``; use
+    ``public_silver`` for the published column set.
     """
-    best = with_event_ts(best_per_key(conformed))
+    best = with_event_ts(best_per_key(conformed, extra_keys))
     stamp = processed_at if processed_at is not None else F.current_timestamp()
-    return best.select(*SILVER_COLUMNS, stamp.alias("silver_processed_at"), "extracted_at")
+    return best.select(*SILVER_COLUMNS, stamp.alias("silver_processed_at"), "extracted_at", *extra_keys)
 
 
 def public_silver(silver: DataFrame, with_processed_at: bool = True) -> DataFrame:

@@ -30,6 +30,8 @@ HASHES = T.StructType([T.StructField("visitor_hash", T.StringType())])
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The folder name that Spark gives a partition without a value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+#: About how many rows of a day one task refines.
+ROWS_TOGETHER = 1_000_000
 
 
 def _in_days(days: Iterable[dt.date | None]) -> Column:
@@ -46,9 +48,18 @@ def _empty(spark: SparkSession, path: str, partitions: Iterable[dict[str, object
             replace_table(spark.createDataFrame([], T.StructType([f for f in schema if f.name not in values])), folder, fmt)
 
 
-def _bronze(spark: SparkSession, root: str) -> DataFrame:
+def _month(day: str = "event_day") -> Column:
+    return F.date_format(day, "yyyy-MM")
+
+
+def _bronze(spark: SparkSession, root: str, days: Iterable[dt.date | None] | None = None) -> DataFrame:
+    """Stored bronze rows, of some event days or all. One folder holds a month of a batch: a day of a late batch may have one row."""
     stored = spark.read.parquet(os.path.join(root, "bronze"))
-    return stored.withColumn("event_day", F.col("event_day").cast("date")).withColumn("batch", F.col("batch").cast("string"))
+    stored = stored.withColumn("event_month", F.col("event_month").cast("string")).withColumn("batch", F.col("batch").cast("string"))
+    if days is None:
+        return stored
+    months = sorted({f"{d:%Y-%m}" for d in days if d is not None})
+    return stored.where((F.col("event_month").isin(months) | F.col("event_month").isNull()) & _in_days(days))
 
 
 def refine_days(spark: SparkSession, root: str, days: set[dt.date | None]) -> None:
@@ -56,37 +67,48 @@ def refine_days(spark: SparkSession, root: str, days: set[dt.date | None]) -> No
     if not days:
         return
     place = lambda name: os.path.join(root, name)
-    bronze = _bronze(spark, root).where(_in_days(days))
-    gone = [{"event_day": d} for d in days - {r.event_day for r in bronze.select("event_day").distinct().collect()}]
+    bronze = _bronze(spark, root, days)
+    rows_of = {r.event_day: r.n for r in bronze.groupBy("event_day").agg(F.count("*").alias("n")).collect()}
+    gone = [{"event_day": d} for d in days - rows_of.keys()]
 
-    def replace_days(rows: DataFrame, name: str) -> DataFrame:
-        replace_partitions(rows, place(name), ["event_day"])
+    def replace_days(rows: DataFrame, name: str, move: bool = True) -> DataFrame:
+        replace_partitions(rows, place(name), ["event_day"], move=move)
         _empty(spark, place(name), gone, rows.schema)
         return spark.read.schema(rows.schema).parquet(place(name))
 
-    silver = silver_events(conform_events(bronze)).withColumn("event_day", utc_day("event_ts"))
-    silver = replace_days(silver, "silver").where(_in_days(days))
-    replace_days(fact_media_engagement(silver).withColumn("event_day", utc_day("date")), "fact_media_engagement")
-    for name, key, values, dimension in (
-        ("media_days", "media_id", ("title",), dim_media),
-        ("visitor_days", "visitor_id", ("ip_address", "country"), dim_visitor),
+    def by_day(rows: DataFrame, key: str) -> DataFrame:
+        """Bring rows of one key to the task that writes their day, so that they move once."""
+        parts = -(-max(rows_of.values(), default=1) // ROWS_TOGETHER)
+        return rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts))).repartition("event_day", "part")
+
+    conformed = by_day(conform_events(bronze, carry=("event_day",)), "surrogate_key")
+    silver = silver_events(conformed, extra_keys=("event_day", "part")).drop("part")
+    silver = replace_days(silver, "silver", move=False).where(_in_days(days))
+    replace_days(fact_media_engagement(silver).withColumn("event_day", utc_day("date")), "fact_media_engagement", move=False)
+    # A day has few media ids, whose events combine before they move, but nearly as many visitors as events.
+    for name, key, values, dimension, many in (
+        ("media_days", "media_id", ("title",), dim_media, False),
+        ("visitor_days", "visitor_id", ("ip_address", "country"), dim_visitor, True),
     ):
+        rows = silver.select("event_day", key, *values, "event_ts", "surrogate_key")
+        rows, keys = (by_day(rows, key), ["event_day", "part", key]) if many else (rows, ["event_day", key])
         first = F.min_by(F.struct(*values, "event_ts", "surrogate_key"), first_event_order()).alias("first")
-        daily = silver.groupBy("event_day", key).agg(first).select(key, "first.*", "event_day")
-        replace_table(dimension(replace_days(daily, name)), place(f"dim_{key.removesuffix('_id')}"))
+        daily = rows.groupBy(*keys).agg(first).select(key, "first.*", "event_day")
+        replace_table(dimension(replace_days(daily, name, move=not many)), place(f"dim_{key.removesuffix('_id')}"))
 
 
-def add_batches(spark: SparkSession, root: str, landed: DataFrame, batch: Column) -> None:
+def add_batches(spark: SparkSession, root: str, landed: DataFrame, batch: Column, move: bool = True) -> None:
     """Add landed rows to bronze under their batch, and refresh the days they belong to.
 
-    A batch added again replaces itself, so a stopped call is simply made again.
+    A batch added again replaces itself, so a stopped call is simply made again. Rows
+    of a single batch need not ``move``: each task then writes a file for each month.
     """
     rows = landed.withColumn("bronze_ingested_at", F.current_timestamp())
-    rows = rows.withColumn("event_day", utc_day(iso_instant("received_at"))).withColumn("batch", batch.cast("string"))
+    rows = rows.withColumn("event_day", utc_day(iso_instant("received_at"))).withColumn("event_month", _month()).withColumn("batch", batch.cast("string"))
     path = os.path.join(root, "bronze")
     if not path_exists(spark, path):  # so that an empty first batch leaves readable tables
-        replace_table(rows.drop("event_day", "batch").limit(0), os.path.join(path, f"event_day={NO_VALUE}", "batch=0"))
-    replace_partitions(rows, path, ["event_day", "batch"])
+        replace_table(rows.drop("event_month", "batch").limit(0), os.path.join(path, f"event_month={NO_VALUE}", "batch=0"))
+    replace_partitions(rows, path, ["event_month", "batch"], move=move)
     refine_days(spark, root, {r.event_day for r in rows.select("event_day").distinct().collect()} | {None})
 
 
@@ -139,19 +161,19 @@ def finish_erasures(spark: SparkSession, root: str) -> None:
         kept = _once(landing.join(F.broadcast(hit), by, "left_semi").where(~theirs), os.path.join(work, "landing"))
         _replace_kept(kept, hit, place("landing"), by, "json", **I.JSON_OPTIONS)
     if path_exists(spark, place("bronze")):
-        by = ["event_day", "batch"]
+        by = ["event_month", "batch"]
         bronze = _bronze(spark, root)
-        hit = _once(bronze.where(theirs).select(*by).distinct(), os.path.join(work, "bronze_places"))
-        days = {r.event_day for r in hit.select("event_day").distinct().collect()}
-        same = bronze["event_day"].eqNullSafe(hit["event_day"]) & (bronze["batch"] == hit["batch"])
-        kept = _once(bronze.where(_in_days(days) & ~theirs).join(F.broadcast(hit), same, "left_semi"), os.path.join(work, "bronze"))
-        _replace_kept(kept, hit, place("bronze"), by)
+        found = _once(bronze.where(theirs).select(*by, "event_day").distinct(), os.path.join(work, "bronze_places"))
+        days, hit = {r.event_day for r in found.select("event_day").distinct().collect()}, found.select(*by).distinct()
+        same = bronze["event_month"].eqNullSafe(hit["event_month"]) & (bronze["batch"] == hit["batch"])
+        kept = _once(bronze.where(~theirs).join(F.broadcast(hit), same, "left_semi"), os.path.join(work, "bronze"))
+        _replace_kept(kept, hit, place("bronze"), by, move=False)  # rows are read as they lie, by month and batch
         refine_days(spark, root, days)
     append(open_.coalesce(1), place("erasures_done"))
 
 
-def _replace_kept(kept: DataFrame, hit: DataFrame, path: str, by: list[str], fmt: str = "parquet", **options: str) -> None:
+def _replace_kept(kept: DataFrame, hit: DataFrame, path: str, by: list[str], fmt: str = "parquet", move: bool = True, **options: str) -> None:
     """Put the kept rows in place of the partitions they come from; those with none left become empty."""
     left = {tuple(r) for r in kept.select(*by).distinct().collect()}
-    replace_partitions(kept, path, by, fmt, **options)
+    replace_partitions(kept, path, by, fmt, move, **options)
     _empty(kept.sparkSession, path, [r.asDict() for r in hit.collect() if tuple(r) not in left], kept.schema, fmt)

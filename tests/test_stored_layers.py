@@ -135,3 +135,16 @@ def test_jobs_replace_their_tables_under_the_root_they_are_given(spark, data_roo
     assert star_from_layers(spark, scratch).enriched.count() == spark.read.parquet(os.path.join(scratch, "silver")).count()
     report_export.engagement_report(spark, sf, root=scratch)
     assert {"daily_trend", "watch_histogram", "video_performance", "top_countries", "loyalty_split", "records_csv", "kpis"} <= set(os.listdir(scratch))
+
+
+def test_late_events_of_a_batch_share_a_folder_a_month(spark, scratch):
+    """A folder for each day would leave an erasure many with the visitor's events alone."""
+    columns = "target_media_id string, media_name string, visitor_key string, ip string, country string, received_at string, percent_viewed string, extracted_at string, load_date string"
+    event = lambda day, visitor: ("m1", "A", visitor, "1.1.1.1", "US", f"2024-01-{day:02}T10:00:00Z", "10", "2024-03-01T02:00:00Z", "2024-03-01")
+    landed = spark.createDataFrame([event(day, "late") for day in range(1, 25)] + [event(25, "stays")], columns)  # made-up events
+    add_batches(spark, scratch, landed, F.col("load_date"))
+    folders = {name for name in os.listdir(os.path.join(scratch, "bronze")) if name.startswith("event_")}
+    assert len(folders - {f"event_month={day_layers.NO_VALUE}"}) == 1
+    erase_visitors(spark, scratch, ["LATE"])
+    assert [r.visitor_id for r in star_from_layers(spark, scratch).enriched.collect()] == ["stays"]
+    assert spark.read.parquet(os.path.join(scratch, "bronze")).count() == 1
