@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from engagelake.plans.storage import path_exists, replace_partitions
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str, within: Sequence[str] = ()) -> None:
+def write_batch(df: DataFrame, batch_id: int, path: str, within: Sequence[str] = (), move: bool = True) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>``, replacing a prior attempt.
 
-    ``within`` names columns whose partitions hold those of the batches.
+    ``within`` names columns whose partitions hold those of the batches. Without
+    ``move``, each task writes its own rows, in a file for each partition they belong to.
     """
-    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, [*within, "batch_id"])
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, [*within, "batch_id"], move=move)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:

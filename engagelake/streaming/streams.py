@@ -99,10 +99,11 @@ def read_bronze(spark: SparkSession, output: str, schema: StructType) -> DataFra
 # Silver from landed events ------------------------------------------------------------
 
 
-def _landed_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+def _arriving(spark: SparkSession, source: str, schema: StructType, max_bytes_per_trigger: int | None) -> DataFrame:
+    """Arriving Parquet files. A batch is limited by their bytes: by their number, small files would make many batches."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source)
 
 
@@ -110,7 +111,7 @@ def silver_stream_upsert(
     spark: SparkSession,
     paths: StreamPaths,
     schema: StructType,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Maintain the star from arriving landed events, its silver rows updated by surrogate key.
@@ -118,7 +119,7 @@ def silver_stream_upsert(
     A batch replaces the event days that it brings events for. The silver order is
     total, so batch boundaries, redeliveries and replayed batches change nothing.
     """
-    stream = _landed_stream(spark, paths.source, schema, max_files_per_trigger)
+    stream = _arriving(spark, paths.source, schema, max_bytes_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         add_batches(batch.sparkSession, paths.output, batch, F.lit(batch_id))
@@ -131,7 +132,7 @@ def read_silver(spark: SparkSession, output: str) -> DataFrame:
     return public_silver(star_from_layers(spark, output).silver, with_processed_at=False)
 
 
-SEEN_SCHEMA = StructType().add("surrogate_key", "string").add("media_id", "string").add("event_ts", "timestamp").add("event_day", "date").add("event_month", "string")
+SEEN_SCHEMA = StructType().add("surrogate_key", "binary").add("media_id", "string").add("event_ts", "timestamp").add("event_day", "date").add("event_month", "string")
 
 
 def new_plays(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
@@ -139,22 +140,23 @@ def new_plays(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
 
     A key holds its event's time, so its earlier deliveries can only be among the
     keys of the same event day. These lie in one folder a month, which keeps files few.
+    Keys are kept as bytes, half as long as their text.
     """
     spark = batch.sparkSession
-    plays = conform_events(batch).select("surrogate_key", "media_id", iso_instant("captured_timestamp").alias("event_ts"))
-    plays = plays.where("event_ts is not null").withColumn("event_day", utc_day("event_ts"))
-    plays = plays.withColumn("event_month", F.date_format("event_ts", "yyyy-MM"))
-    days = [r.event_day for r in plays.select("event_day").distinct().collect()]
+    plays = conform_events(batch).select(F.unhex("surrogate_key").alias("surrogate_key"), "media_id", iso_instant("captured_timestamp").alias("event_ts"))
+    plays = plays.where("event_ts is not null")
+    days = [r.event_day for r in plays.select(utc_day("event_ts").alias("event_day")).distinct().collect()]
     here = F.col("event_month").isin(sorted({f"{d:%Y-%m}" for d in days})) & F.col("event_day").isin(days)
     known = read_batches(spark, seen, SEEN_SCHEMA, before=batch_id).where(here)
     # By the key alone, so that both steps share one shuffle of the batch.
     fresh = plays.dropDuplicates(["surrogate_key"]).join(known.select("surrogate_key"), "surrogate_key", "left_anti")
-    write_batch(fresh.select(SEEN_SCHEMA.names), batch_id, seen, ["event_month"])
+    fresh = fresh.withColumn("event_day", utc_day("event_ts")).withColumn("event_month", F.date_format("event_ts", "yyyy-MM"))
+    write_batch(fresh.select(SEEN_SCHEMA.names), batch_id, seen, ["event_month"], move=False)
     return read_batches(spark, seen, SEEN_SCHEMA).where((F.col("batch_id") == batch_id) & here).drop("batch_id")
 
 
 def _counting_stream(
-    spark: SparkSession, paths: StreamPaths, schema: StructType, max_files: int | None, trigger_once: bool, name: str, by: list[Column]
+    spark: SparkSession, paths: StreamPaths, schema: StructType, max_bytes: int | None, trigger_once: bool, name: str, by: list[Column]
 ) -> StreamingQuery:
     """Write how many new plays each batch adds to each group."""
 
@@ -162,22 +164,22 @@ def _counting_stream(
         fresh = new_plays(batch, batch_id, f"{paths.output}/seen")
         write_batch(fresh.groupBy(*by).agg(F.count(F.lit(1)).alias("plays")), batch_id, f"{paths.output}/{name}")
 
-    return _start(_landed_stream(spark, paths.source, schema, max_files), handle, paths, trigger_once)
+    return _start(_arriving(spark, paths.source, schema, max_bytes), handle, paths, trigger_once)
 
 
 def daily_plays_stream(
-    spark: SparkSession, paths: StreamPaths, schema: StructType, max_files_per_trigger: int | None = None, trigger_once: bool = True
+    spark: SparkSession, paths: StreamPaths, schema: StructType, max_bytes_per_trigger: int | None = None, trigger_once: bool = True
 ) -> StreamingQuery:
     """Plays (distinct surrogate keys) per UTC event day, added to by each batch."""
-    return _counting_stream(spark, paths, schema, max_files_per_trigger, trigger_once, "daily_plays", [F.col("event_day").alias("day")])
+    return _counting_stream(spark, paths, schema, max_bytes_per_trigger, trigger_once, "daily_plays", [F.col("event_day").alias("day")])
 
 
 def hourly_media_plays_stream(
-    spark: SparkSession, paths: StreamPaths, schema: StructType, max_files_per_trigger: int | None = None, trigger_once: bool = True
+    spark: SparkSession, paths: StreamPaths, schema: StructType, max_bytes_per_trigger: int | None = None, trigger_once: bool = True
 ) -> StreamingQuery:
     """Plays per media id per UTC hour, added to by each batch."""
     by = [F.col("media_id"), F.date_trunc("hour", "event_ts").alias("window_start")]
-    return _counting_stream(spark, paths, schema, max_files_per_trigger, trigger_once, "hourly_media_plays", by)
+    return _counting_stream(spark, paths, schema, max_bytes_per_trigger, trigger_once, "hourly_media_plays", by)
 
 
 DAILY_PLAYS_SCHEMA = StructType().add("day", "date").add("plays", "long")

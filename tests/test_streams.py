@@ -153,3 +153,23 @@ def test_many_small_landing_files_share_a_batch(spark, scratch):
     assert len(batches(again.output)) > 1
     for output in (paths.output, again.output):
         assert spark.read.parquet(os.path.join(output, "bronze")).select("file_path").distinct().count() == 60
+
+
+def _batches(table):
+    return {name for _, folders, _ in os.walk(table) for name in folders if name.startswith(("batch_id=", "batch="))}
+
+
+def test_keys_of_seen_plays_are_kept_as_bytes(spark, scratch):
+    """They are moved and stored for every event, and their text is twice as long."""
+    seen = os.path.join(scratch, "seen")
+    S.new_plays(spark.createDataFrame(FIRST, LANDED), 0, seen).count()
+    assert {len(r.surrogate_key) for r in spark.read.parquet(seen).collect()} == {16}
+
+
+def test_small_files_of_plays_share_a_batch(spark, scratch):
+    paths = _paths(scratch)
+    for i, row in enumerate(FIRST + SECOND):
+        _arrive(spark, [row], paths.source, f"a{i}")
+    S.run_to_end(S.hourly_media_plays_stream(spark, paths, LANDED, max_bytes_per_trigger=1 << 20))
+    assert len(_batches(os.path.join(paths.output, "seen"))) == 1
+    assert sum(r.plays for r in S.read_hourly_media_plays(spark, paths.output).collect()) == 4
