@@ -122,7 +122,7 @@ def silver_stream_upsert(
     stream = _arriving(spark, paths.source, schema, max_bytes_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add_batches(batch.sparkSession, paths.output, batch, F.lit(batch_id))
+        add_batches(batch.sparkSession, paths.output, batch, F.lit(batch_id), move=False)
 
     return _start(stream, handle, paths, trigger_once)
 

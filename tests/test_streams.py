@@ -173,3 +173,12 @@ def test_small_files_of_plays_share_a_batch(spark, scratch):
     S.run_to_end(S.hourly_media_plays_stream(spark, paths, LANDED, max_bytes_per_trigger=1 << 20))
     assert len(_batches(os.path.join(paths.output, "seen"))) == 1
     assert sum(r.plays for r in S.read_hourly_media_plays(spark, paths.output).collect()) == 4
+
+
+def test_small_files_of_events_refresh_silver_once(spark, scratch):
+    paths = _paths(scratch)
+    for i, row in enumerate(FIRST + SECOND):
+        _arrive(spark, [row], paths.source, f"a{i}")
+    S.run_to_end(S.silver_stream_upsert(spark, paths, LANDED, max_bytes_per_trigger=1 << 20))
+    assert len(_batches(os.path.join(paths.output, "bronze"))) == 1
+    assert S.read_silver(spark, paths.output).count() == 5
