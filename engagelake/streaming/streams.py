@@ -227,7 +227,7 @@ def page_ingest_stream(
     schema: StructType,
     lookups: DataFrame,
     history: DataFrame,
-    max_files_per_trigger: int | None = 1,
+    max_bytes_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Ingest arriving API pages, carrying per-media marks across micro-batches.
@@ -236,25 +236,22 @@ def page_ingest_stream(
     batches, replays its runs in start order, writes landed events to
     ``<output>/landing`` and then its marks to ``<output>/marks``, both under its
     batch id. A replayed batch reads only earlier batches' marks, so it lands
-    the same rows again and replaces them.
+    the same rows again and replaces them. The pages of a run must arrive in one file.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(paths.source)
+    stream = _arriving(spark, paths.source, schema, max_bytes_per_trigger)
     titles = P.media_titles(lookups)
     marks_schema = StructType().add("run_id", "long").add("media_id", "string").add("mark", "timestamp")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.persist()
         earlier = read_batches(spark, f"{paths.output}/marks", marks_schema, before=batch_id).select(
             "media_id", "mark"
         )
         state = history.select("media_id", "mark").unionByName(earlier)
-        validated = P.page_validation(pages)
-        kept = P.pagination_cutoff(validated)
+        # Reading JSON costs most, so each page is checked once and decoded once.
+        pages = P.page_validation(batch).persist()
+        kept = P.pagination_cutoff(pages)
         starts = P.run_starts(pages)
-        timed = P.event_time_resolution(P.decode_pages(kept))
+        timed = P.event_time_resolution(P.decode_pages(kept)).drop("raw_event").persist()
         fetches = kept.select("run_id", "media_id", "ended_cleanly").distinct().join(starts, "run_id")
         landed, commits = M.replay_runs(timed, fetches, M.current_marks(pages, state))
         rows = M.attach_titles(landed, titles).select(
@@ -263,6 +260,7 @@ def page_ingest_stream(
         )
         write_batch(rows, batch_id, f"{paths.output}/landing")
         write_batch(commits.select("run_id", "media_id", "mark"), batch_id, f"{paths.output}/marks")
+        timed.unpersist()
         pages.unpersist()
 
     return _start(stream, handle, paths, trigger_once)

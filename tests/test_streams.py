@@ -182,3 +182,18 @@ def test_small_files_of_events_refresh_silver_once(spark, scratch):
     S.run_to_end(S.silver_stream_upsert(spark, paths, LANDED, max_bytes_per_trigger=1 << 20))
     assert len(_batches(os.path.join(paths.output, "bronze"))) == 1
     assert S.read_silver(spark, paths.output).count() == 5
+
+
+def test_runs_that_share_a_batch_use_the_marks_of_earlier_ones(spark, scratch):
+    paths = _paths(scratch)
+    schema = "response_id long, run_id long, media_id string, page int, requested_at timestamp, status int, content_type string, body string"
+    for run in range(1, 6):  # made-up pages: run n serves the events of days n and n + 1
+        body = json.dumps([{"event_key": f"e{d}", "received_at": f"2024-01-0{d}T00:00:00Z"} for d in (run, run + 1)])
+        page = spark.createDataFrame([(run, run, "m", 1, None, 200, "application/json", body)], schema)
+        page.withColumn("requested_at", F.lit(f"2024-01-1{run}").cast("timestamp")).coalesce(1).write.parquet(os.path.join(paths.source, f"run{run}"))
+    lookups = spark.createDataFrame([("m", 200, "application/json", '{"name": "T"}')], "media_id string, status int, content_type string, body string")
+    history = spark.createDataFrame([], "run_id long, media_id string, mark timestamp")
+    S.run_to_end(S.page_ingest_stream(spark, paths, page.schema, lookups, history, max_bytes_per_trigger=1 << 20))
+    assert len(_batches(os.path.join(paths.output, "landing"))) == 1
+    landed = sorted((r.run_id, r.event_key) for r in S.read_page_landing(spark, paths.output).collect())
+    assert landed == [(1, "e1"), (1, "e2"), (2, "e3"), (3, "e4"), (4, "e5"), (5, "e6")]
