@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from engagelake.llm import decontamination, fuzzy_lines, jaccard_join, packing, personal_data, repeated_passages, robust_outliers, token_counts, toxicity, url_rules
 from engagelake.llm.components import connected_components
+from engagelake.llm.tables import per_block
 from engagelake.llm.token_counts import tokenizer_path
 
 
@@ -92,6 +93,13 @@ def test_packing_is_an_exact_round_trip(odd_docs, odd_rows, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_python_tasks_get_texts_in_small_batches(spark):
+    """A batch is held several times at once, so long texts must not add up in it."""
+    docs = spark.range(40, numPartitions=1).select("id", F.repeat(F.lit("word "), 200_000).alias("text"))
+    met = per_block(docs, "text", ["id"], "id long, texts long", lambda data, offsets: {"texts": np.full(len(offsets) - 1, len(data) // 1_000_000)}, limit=1 << 30)
+    assert max(r.texts for r in met.collect()) <= 8 and met.count() == 40
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_best_fit_takes_the_tightest_open_sequence(seed):
     lengths = np.random.default_rng(seed).integers(1, 65, 300)
