@@ -6,6 +6,7 @@ import random
 import time
 
 import brute_force
+import numpy as np
 
 from engagelake.llm import fuzzy_lines, linking
 from engagelake.llm.tables import discard, saved
@@ -54,6 +55,28 @@ def test_long_lines_with_scattered_typos(spark):
     assert removed[0] == 0 and removed[1] >= 285
 
 
+def test_few_search_keys_find_edited_lines():
+    """Search keys are most of what a job moves, so a line has few; a tenth of its letters may still change."""
+    rng = random.Random(10)
+    lines = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.choice([60, 150, 400]))) for _ in range(500)]
+    edits = {"replaced": lambda c: rng.choice("aeiou"), "deleted": lambda c: ""}
+
+    def keys(texts):
+        data = "".join(texts).encode()
+        found = fuzzy_lines._describe(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)]), 90)
+        assert np.bincount(found["row"]).max() <= 14
+        return set(zip(found["row"].tolist(), found["gram"].tolist()))
+
+    for kind, change in edits.items():
+        edited = []
+        for line in lines:
+            letters = list(line)
+            for at in rng.sample(range(len(line)), len(line) // 10):
+                letters[at] = change(letters[at])
+            edited.append("".join(letters))
+        assert len({row for row, _ in keys(lines) & keys(edited)}) >= 450, kind
+
+
 def test_columns_named_like_the_counts_stay(spark):
     rows = [(1, "a line that is there twice\nand one", 7, "x", 33), (2, "A line that is there twice!\nmore", 8, None, 32), (3, "and one", 9, "z", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, n_lines string, n_chars int")
